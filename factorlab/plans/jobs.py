@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN
+from factorlab.operators.assignment import assignment_load, balanced_assignment, continue_assignment
+from factorlab.operators.upsert import merge_latest
+from factorlab.plans.build import build_study_results
+from factorlab.sources.exports import clean_exports, scan_exports
+from factorlab.storage import job_folder, run_folder, write_table
 from factorlab.operators.treatment import participant_treatment
 from factorlab.plans import cells, distributions, exercises, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
@@ -240,3 +245,83 @@ def participants_by_cell_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.cell_summary(*_s_u(spark, data_dir))
+
+
+# Stored tables ---------------------------------------------------------------
+
+def sessions_load_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S written as a table in a fresh run folder, read back."""
+    return write_table(sessions_table(spark, data_dir), f"{run_folder(spark, 'sessions')}/sessions")
+
+
+def survey_load_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """U written as a table in a fresh run folder, read back."""
+    return write_table(survey_table(spark, data_dir), f"{run_folder(spark, 'survey')}/survey")
+
+
+def survey_quarantine_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined responses written as their own table, read back."""
+    return write_table(survey_quarantine_load(spark, data_dir), f"{run_folder(spark, 'survey')}/quarantine")
+
+
+def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_exports(read_table(spark, data_dir, "export_files"))
+
+
+def export_sessions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean export rows written as a table in a fresh run folder, read back."""
+    rows = clean_exports(scan_exports(read_table(spark, data_dir, "export_files")), catalog_table(spark, data_dir))
+    return write_table(rows, f"{run_folder(spark, 'export_sessions')}/sessions")
+
+
+def study_results_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis written to a fresh run folder; one row per written table."""
+    run = run_folder(spark, "study_results")
+    return build_study_results(read_table(spark, data_dir, "judge_sessions"),
+                               read_table(spark, data_dir, "sus_responses"),
+                               read_table(spark, data_dir, "exercise_configs"),
+                               f"{run}/results", f"{run}/work")
+
+
+# Assignment ------------------------------------------------------------------
+
+ASSIGNMENT_SEED = "0"
+
+
+def balanced_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balanced_assignment(read_table(spark, data_dir, "enrollments"),
+                               read_table(spark, data_dir, "exercise_variants"), ASSIGNMENT_SEED)
+
+
+def assignment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    variants = read_table(spark, data_dir, "exercise_variants")
+    assigned = balanced_assignment(read_table(spark, data_dir, "enrollments"), variants, ASSIGNMENT_SEED)
+    return assignment_load(assigned, variants)
+
+
+def continue_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts assigned into a store kept per input folder, so a rerun resumes."""
+    return continue_assignment(read_table(spark, data_dir, "enrollments"),
+                               read_table(spark, data_dir, "exercise_variants"),
+                               job_folder(spark, "continue_assignment", data_dir), ASSIGNMENT_SEED)
+
+
+# Upsert ----------------------------------------------------------------------
+
+UPSERT_KEYS = ("participant_id", "problem_id")
+UPSERT_ORDER = ("logged_at", "ingested_at")
+
+
+def sessions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge S into a stored table keyed on (participant_id, problem_id), one batch
+    per calendar quarter of ingestion, in ingestion order."""
+    s = sessions_table(spark, data_dir).drop("cell_order")
+    table = job_folder(spark, "sessions_upsert_latest", data_dir)
+    quarter = F.concat_ws("-Q", F.year("ingested_at").cast("string"), F.quarter("ingested_at").cast("string"))
+    quarters = [r[0] for r in s.select(quarter.alias("q")).distinct().orderBy("q").collect()]
+    current = merge_latest(s.limit(0), table, "empty", UPSERT_KEYS, UPSERT_ORDER)
+    for q in quarters:
+        current = merge_latest(s.where(quarter == F.lit(q)), table, f"ingested {q}", UPSERT_KEYS, UPSERT_ORDER)
+    cols = ["participant_id", "problem_id", "hide_tests", "show_tries", "try_timer", "attempts", "solved", "cell",
+            "problem_name", "logged_at", "ingested_at", "versions"]
+    return current.select(*cols)

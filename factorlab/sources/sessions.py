@@ -30,7 +30,7 @@ def normalize_columns(raw: DataFrame, design: Design = DEFAULT_DESIGN, source: s
     """
     renames, missing = {}, []
     for clean, spellings in KEY_SPELLINGS.items():
-        found = [s for s in spellings if s in raw.columns]
+        found = [s for s in (*spellings, clean) if s in raw.columns]
         if not found:
             missing.append("/".join(spellings))
         elif found[0] != clean:
