@@ -48,8 +48,9 @@ def truncated_count(c: Column | str) -> Column:
     """A count parsed from text: a finite decimal truncated toward zero, negatives
     kept; junk, NULL or a value beyond the bigint range gives 0.  Never NULL."""
     value = parse_decimal(c)
-    truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    return F.coalesce(truncated.try_cast("bigint"), F.lit(0).cast("bigint"))
+    in_range = F.abs(value) < F.lit(9.2e18)
+    truncated = F.when(in_range & (value >= 0), F.floor(value)).when(in_range, F.ceil(value))
+    return F.coalesce(truncated.cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def parse_whole_number(c: Column | str) -> Column:
