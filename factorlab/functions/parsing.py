@@ -1,6 +1,8 @@
 """Parsing of flag and number text as exported by the judge and the survey form.
 
 All parsing is native Column arithmetic so it runs inside whole-stage codegen.
+Each input column is stripped once and tested with at most one regular
+expression, so the cost per row stays small on very large logs.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ TRUE_TEXTS = ("true", "1", "t", "yes")
 # (or a bare fraction), optional exponent.  Words like NaN or inf never match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +26,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs and line breaks included)."""
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def parse_flag(c: Column | str) -> Column:
@@ -33,24 +36,29 @@ def parse_flag(c: Column | str) -> Column:
 
     A plain cast is not used: Spark reads "y" as true, which is not a true text here.
     """
-    folded = F.lower(F.regexp_replace(_col(c).cast("string"), r"\s", ""))
+    folded = F.lower(F.translate(_col(c).cast("string"), WHITE_SPACE, ""))
     return F.coalesce(folded.isin(*TRUE_TEXTS), F.lit(False))
 
 
+def _decimal_double(c: Column | str) -> Column:
+    text = strip_text(c)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """The stripped text as a double if it is a finite decimal literal, else NULL."""
-    text = strip_text(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = _decimal_double(c)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def truncated_count(c: Column | str) -> Column:
     """A count parsed from text: a finite decimal truncated toward zero, negatives
-    kept; junk, NULL or a value beyond the bigint range gives 0.  Never NULL."""
-    value = parse_decimal(c)
-    in_range = F.abs(value) < F.lit(9.2e18)
-    truncated = F.when(in_range & (value >= 0), F.floor(value)).when(in_range, F.ceil(value))
-    return F.coalesce(truncated.cast("bigint"), F.lit(0).cast("bigint"))
+    kept; junk, NULL or a value beyond the bigint range gives 0.  Never NULL.
+
+    Casting a double to bigint truncates toward zero; try_cast gives NULL for
+    infinite or out-of-range values.
+    """
+    return F.coalesce(_decimal_double(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -26,21 +26,34 @@ from factorlab.sources.tables import read_table
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_catalog(read_table(spark, data_dir, "exercise_configs"))
+    """The catalog, cached: it is a small dimension (one row per exercise) that
+    every named analysis sizes, broadcasts and joins, and Spark reuses the cached
+    rows for every later plan over the same config files."""
+    return load_catalog(read_table(spark, data_dir, "exercise_configs")).cache()
 
 
-def sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_table(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
+    """S; names=False skips the catalog lookup for analyses that never use exercise names."""
     raw = read_table(spark, data_dir, "judge_sessions")
+    if not names:
+        return clean_sessions(raw, None, DEFAULT_DESIGN, "judge_sessions", names=False)
     return clean_sessions(raw, catalog_table(spark, data_dir), DEFAULT_DESIGN, "judge_sessions")
 
 
+def _s_c(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """S with names and the catalog it was named from (one catalog plan for both)."""
+    catalog = catalog_table(spark, data_dir)
+    raw = read_table(spark, data_dir, "judge_sessions")
+    return clean_sessions(raw, catalog, DEFAULT_DESIGN, "judge_sessions"), catalog
+
+
 def survey_table(spark: SparkSession, data_dir: str, sessions: DataFrame | None = None) -> DataFrame:
-    s = sessions_table(spark, data_dir) if sessions is None else sessions
+    s = sessions_table(spark, data_dir, names=False) if sessions is None else sessions
     return load_survey(read_table(spark, data_dir, "sus_responses"), s)
 
 
 def _s_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = sessions_table(spark, data_dir)
+    s = sessions_table(spark, data_dir, names=False)
     return s, survey_table(spark, data_dir, s)
 
 
@@ -65,63 +78,63 @@ def survey_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey_quarantine(read_table(spark, data_dir, "sus_responses"), sessions_table(spark, data_dir))
+    return survey_quarantine(read_table(spark, data_dir, "sus_responses"), sessions_table(spark, data_dir, names=False))
 
 
 def participant_treatment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participant_treatment(sessions_table(spark, data_dir))
+    return participant_treatment(sessions_table(spark, data_dir, names=False))
 
 
 # Cells ---------------------------------------------------------------------
 
 def attempts_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.attempts_by_cell(sessions_table(spark, data_dir))
+    return cells.attempts_by_cell(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_and_solve_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.attempts_and_solve_rate(sessions_table(spark, data_dir))
+    return cells.attempts_and_solve_rate(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_and_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.attempts_and_effort(sessions_table(spark, data_dir))
+    return cells.attempts_and_effort(sessions_table(spark, data_dir, names=False))
 
 
 def effort_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.effort_by_cell(sessions_table(spark, data_dir))
+    return cells.effort_by_cell(sessions_table(spark, data_dir, names=False))
 
 
 def solve_rate_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.solve_rate_by_cell(sessions_table(spark, data_dir))
+    return cells.solve_rate_by_cell(sessions_table(spark, data_dir, names=False))
 
 
 def solve_vs_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.solve_vs_attempts(sessions_table(spark, data_dir))
+    return cells.solve_vs_attempts(sessions_table(spark, data_dir, names=False))
 
 
 def participants_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.participants_by_cell(sessions_table(spark, data_dir))
+    return cells.participants_by_cell(sessions_table(spark, data_dir, names=False))
 
 
 def cells_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.cells_present(sessions_table(spark, data_dir))
+    return cells.cells_present(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_main_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.attempts_main_effects(sessions_table(spark, data_dir))
+    return cells.attempts_main_effects(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.attempts_interactions(sessions_table(spark, data_dir))
+    return cells.attempts_interactions(sessions_table(spark, data_dir, names=False))
 
 
 # Distributions -------------------------------------------------------------
 
 def attempts_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.attempts_distribution(sessions_table(spark, data_dir))
+    return distributions.attempts_distribution(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.attempts_outliers(sessions_table(spark, data_dir))
+    return distributions.attempts_outliers(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_outliers_by_problem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +142,7 @@ def attempts_outliers_by_problem(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def attempts_by_problem(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.attempts_by_problem(sessions_table(spark, data_dir), catalog_table(spark, data_dir))
+    return distributions.attempts_by_problem(*_s_c(spark, data_dir))
 
 
 def attempts_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +198,7 @@ def sus_per_effort(spark: SparkSession, data_dir: str) -> DataFrame:
 # Participants --------------------------------------------------------------
 
 def participant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.participant_metrics(sessions_table(spark, data_dir))
+    return participants.participant_metrics(sessions_table(spark, data_dir, names=False))
 
 
 def attempts_vs_sus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +226,7 @@ def participant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_treatment_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.mixed_treatment_participants(sessions_table(spark, data_dir))
+    return participants.mixed_treatment_participants(sessions_table(spark, data_dir, names=False))
 
 
 # Exercises and overview ----------------------------------------------------
@@ -224,7 +237,7 @@ def exercise_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exercise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exercises.exercise_summary(sessions_table(spark, data_dir), catalog_table(spark, data_dir))
+    return exercises.exercise_summary(*_s_c(spark, data_dir))
 
 
 def attempts_by_cell_and_problem(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +253,7 @@ def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def participants_by_cell_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overview.participants_by_cell_approx(sessions_table(spark, data_dir))
+    return overview.participants_by_cell_approx(sessions_table(spark, data_dir, names=False))
 
 
 def cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,15 @@ def problem_name_column(has_catalog: bool) -> F.Column:
 
 def clean_sessions(raw: DataFrame, catalog: DataFrame | None = None,
                    design: Design = DEFAULT_DESIGN, source: str = "sessions",
-                   extra: tuple[str, ...] = ("logged_at", "ingested_at")) -> DataFrame:
+                   extra: tuple[str, ...] = ("logged_at", "ingested_at"), names: bool = True) -> DataFrame:
     """Type and label raw session rows; no row is dropped or merged.
 
     Flags are parsed with parse_flag, attempts with truncated_count; cell and
     cell_order follow the design; problem_name comes from the catalog (joined
     many-to-one on the exact id, broadcast when small) or is the humanised id.
     Columns listed in `extra` pass through when present (NULL otherwise).
+    names=False leaves out problem_name (and the catalog lookup) for analyses
+    that only group by cell or participant.
     """
     df = normalize_columns(raw, design, source)
     typed = {f: parse_flag(f) for f in (*design.factors, "solved")}
@@ -69,6 +71,9 @@ def clean_sessions(raw: DataFrame, catalog: DataFrame | None = None,
         *[(F.col(c) if c in df.columns else F.lit(None).cast("timestamp")).alias(c) for c in extra],
     )
     df = df.withColumn("cell", cell_label(design)).withColumn("cell_order", cell_order("cell", design))
+    if not names:
+        return df.select("participant_id", "problem_id", *design.factors, "attempts", "solved", "cell",
+                         "cell_order", *extra)
     has_catalog = False
     if catalog is not None:
         titles = catalog.select("problem_id", F.col("problem_name").alias("catalog_title"))
