@@ -18,7 +18,7 @@ from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
 from factorlab.storage import job_folder, run_folder, write_table
 from factorlab.operators.treatment import participant_treatment
-from factorlab.plans import cells, distributions, exercises, overview, participants, survey
+from factorlab.plans import cells, cohorts, distributions, exercises, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, sessions_both_dialects
 from factorlab.sources.survey import load_survey, survey_quarantine
@@ -338,3 +338,18 @@ def sessions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["participant_id", "problem_id", "hide_tests", "show_tries", "try_timer", "attempts", "solved", "cell",
             "problem_name", "logged_at", "ingested_at", "versions"]
     return current.select(*cols)
+
+
+# Sections, lateness and timing ----------------------------------------------
+
+def attempts_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.attempts_by_section(sessions_table(spark, data_dir, names=False),
+                                       read_table(spark, data_dir, "enrollments"))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.late_arrival_profile(sessions_table(spark, data_dir, names=False))
+
+
+def response_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.response_timing(survey_table(spark, data_dir))

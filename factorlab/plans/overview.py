@@ -16,10 +16,9 @@ def study_overview(sessions: DataFrame, survey: DataFrame) -> DataFrame:
     mean score over responses."""
     s = sessions.agg(F.count_distinct("participant_id").alias("participants"),
                      F.count_if(F.col("attempts") > 0).alias("attempted_rows"))
-    u = survey.agg(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))
-    return s.select("participants", "attempted_rows",
-                    u.select("responses").scalar().alias("responses"),
-                    u.select("mean_sus").scalar().alias("mean_sus"))
+    u = survey.agg(F.struct(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))).scalar()
+    return s.select("participants", "attempted_rows", u.getField("responses").alias("responses"),
+                    u.getField("mean_sus").alias("mean_sus"))
 
 
 def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:

@@ -49,14 +49,9 @@ def effort_points(sessions: DataFrame, survey: DataFrame) -> DataFrame:
 
 
 def _scatter(points: DataFrame) -> DataFrame:
-    fit = linear_fit(points, "x", "sus")
-    return points.select(
-        "cell", "x", "sus",
-        fit.select("slope").scalar().alias("slope"),
-        fit.select("intercept").scalar().alias("intercept"),
-        fit.select("n_points").scalar().alias("n_points"),
-        fit.select("max_x").scalar().alias("max_x"),
-    )
+    fit = linear_fit(points, "x", "sus").select(F.struct("slope", "intercept", "n_points", "max_x")).scalar()
+    return points.select("cell", "x", "sus", *[fit.getField(c).alias(c) for c in
+                                                ("slope", "intercept", "n_points", "max_x")])
 
 
 def attempts_vs_sus(sessions: DataFrame, survey: DataFrame) -> DataFrame:

@@ -97,3 +97,43 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, test_data_root, name):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     if "judge_sessions" in optimized or "logged_at" in optimized:
         assert "logged_at" not in plan or name == "sessions_load"
+
+
+def test_browser_dates_and_response_timing(spark):
+    from factorlab.plans.cohorts import browser_timestamp, response_timing
+    rows = [
+        ("---", 0, "Fri Jun 05 2026 00:02:24 GMT+0000 (Coordinated Universal Time)",
+         "Fri Jun 05 2026 00:04:42 GMT+0000 (Coordinated Universal Time)"),
+        ("---", 0, "Fri Jun 05 2026 08:12:19 GMT-0600 (hora estándar central)",
+         "Fri Jun 05 2026 14:16:19 GMT+0000 (Coordinated Universal Time)"),
+        ("---", 0, "Fri Jun 05 2026 08:12:19 GMT-0600 (hora estándar central)",
+         "Fri Jun 05 2026 08:16:50 GMT+0000 (Coordinated Universal Time)"),
+        ("---", 0, "Fri Jun 05 2026 08:12:19 GMT+0000 (Coordinated Universal Time)", None),
+        ("O--", 1, "not a date", "Fri Jun 05 2026 08:16:50 GMT+0000 (x)"),
+    ]
+    df = spark.createDataFrame(rows, "cell string, cell_order int, entry_time string, submit_time string")
+    stamps = [r[0] for r in df.select(browser_timestamp("entry_time").cast("string")).collect()]
+    assert stamps[:2] == ["2026-06-05 00:02:24", "2026-06-05 14:12:19"] and stamps[4] is None
+    got = {r.cell: r for r in response_timing(df).collect()}
+    a = got["---"]
+    assert (a.responses, a.timed, a.inconsistent) == (4, 2, 1)
+    assert a.mean_minutes == pytest.approx((2.3 + 4.0) / 2)
+    assert a.median_minutes in (2.3, 4.0) and a.p90_minutes == 4.0
+    assert (got["O--"].timed, got["O--"].mean_minutes) == (0, None)
+
+
+def test_attempts_by_section_matches_row_level(spark):
+    from factorlab.plans.cohorts import attempts_by_section
+    rows = [(1000007, "---", 0, a) for a in (1, 2, 2, 3, 9, 1, 1)] + [(1, "---", 0, 4), (1, "O--", 1, 2),
+                                                                     (2, "---", 0, 5), (3, "OCE", 7, 0),
+                                                                     (None, "---", 0, 7)]
+    s = spark.createDataFrame(rows, "participant_id bigint, cell string, cell_order int, attempts bigint")
+    roster = spark.createDataFrame([(1, "01"), (2, "02"), (3, "01")], "participant_id bigint, section string")
+    got = {(r.section, r.cell): r for r in attempts_by_section(s, roster).collect()}
+    assert set(got) == {(None, "---"), ("01", "---"), ("01", "O--"), ("02", "---")}
+    demo = got[(None, "---")]
+    v = np.array([1, 2, 2, 3, 9, 1, 1], dtype=float)
+    assert (demo.participants, demo.n) == (1, 7)
+    assert demo.mean_attempts == pytest.approx(v.mean())
+    assert demo.ci95 == pytest.approx(1.96 * v.std(ddof=1) / math.sqrt(7))
+    assert (got[("01", "O--")].n, got[("01", "O--")].ci95) == (1, 0.0)
