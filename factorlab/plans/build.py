@@ -4,75 +4,110 @@ analysis as its own table."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorlab.design import DEFAULT_SCALE
 from factorlab.plans import cells, distributions, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, normalize_columns
-from factorlab.sources.survey import load_survey, _responses
-from factorlab.design import DEFAULT_SCALE
+from factorlab.sources.survey import _responses, load_survey
 from factorlab.storage import write_table
 
-Analysis = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-# Every analysis written by the build, in the order of the study report;
-# each takes (sessions, survey, catalog).
+@dataclass(frozen=True)
+class Shared:
+    """Stored inputs and intermediates every analysis of the build reads.
+
+    sessions (S) and survey (U) are the clean tables; measures has one row per
+    cell, cell_counts and name_counts one row per (group, attempts value), and
+    metrics one row per participant, so only a handful of passes touch S.
+    """
+
+    sessions: DataFrame
+    survey: DataFrame
+    catalog: DataFrame
+    measures: DataFrame
+    cell_counts: DataFrame
+    name_counts: DataFrame
+    metrics: DataFrame
+
+
+Analysis = Callable[[Shared], DataFrame]
+
+# Every analysis written by the build, in the order of the study report.
 ANALYSES: dict[str, Analysis] = {
-    "study_overview": lambda s, u, c: overview.study_overview(s, u),
-    "participants_by_cell": lambda s, u, c: cells.participants_by_cell(s),
-    "attempts_by_cell": lambda s, u, c: cells.attempts_by_cell(s),
-    "attempts_main_effects": lambda s, u, c: cells.attempts_main_effects(s),
-    "attempts_distribution": lambda s, u, c: distributions.attempts_distribution(s),
-    "attempts_outliers": lambda s, u, c: distributions.attempts_outliers(s),
-    "attempts_by_problem": lambda s, u, c: distributions.attempts_by_problem(s, c),
-    "attempts_interactions": lambda s, u, c: cells.attempts_interactions(s),
-    "solve_rate_by_cell": lambda s, u, c: cells.solve_rate_by_cell(s),
-    "solve_vs_attempts": lambda s, u, c: cells.solve_vs_attempts(s),
-    "attempts_and_solve_rate": lambda s, u, c: cells.attempts_and_solve_rate(s),
-    "effort_by_cell": lambda s, u, c: cells.effort_by_cell(s),
-    "sus_by_cell": lambda s, u, c: survey.sus_by_cell(u),
-    "sus_main_effects": lambda s, u, c: survey.sus_main_effects(u),
-    "sus_distribution": lambda s, u, c: distributions.sus_distribution(u),
-    "sus_scores_by_cell": lambda s, u, c: distributions.sus_scores_by_cell(u),
-    "sus_density": lambda s, u, c: distributions.sus_density(u),
-    "sus_classification": lambda s, u, c: survey.sus_classification(u),
-    "sus_item_means": lambda s, u, c: survey.sus_item_means(u),
-    "attempts_and_sus": lambda s, u, c: survey.attempts_and_sus(s, u),
-    "attempts_vs_sus": lambda s, u, c: participants.attempts_vs_sus(s, u),
-    "attempts_vs_sus_line": lambda s, u, c: participants.attempts_vs_sus_line(s, u),
-    "effort_vs_sus": lambda s, u, c: participants.effort_vs_sus(s, u),
-    "effort_vs_sus_line": lambda s, u, c: participants.effort_vs_sus_line(s, u),
-    "attempts_and_effort": lambda s, u, c: cells.attempts_and_effort(s),
-    "attempts_outliers_by_problem": lambda s, u, c: distributions.attempts_outliers_by_problem(s),
-    "sus_per_attempt": lambda s, u, c: survey.sus_per_attempt(s, u),
-    "sus_per_effort": lambda s, u, c: survey.sus_per_effort(s, u),
-    "sus_trend_panels": lambda s, u, c: participants.sus_trend_panels(s, u),
+    "study_overview": lambda x: overview.study_overview(x.sessions, x.survey),
+    "participants_by_cell": lambda x: cells.participants_by_cell(measures=x.measures),
+    "attempts_by_cell": lambda x: cells.attempts_by_cell(measures=x.measures),
+    "attempts_main_effects": lambda x: cells.attempts_main_effects(measures=x.measures),
+    "attempts_distribution": lambda x: distributions.attempts_distribution(counts=x.cell_counts),
+    "attempts_outliers": lambda x: distributions.attempts_outliers(counts=x.cell_counts),
+    "attempts_by_problem": lambda x: distributions.attempts_by_problem(None, x.catalog, counts=x.name_counts),
+    "attempts_interactions": lambda x: cells.attempts_interactions(measures=x.measures),
+    "solve_rate_by_cell": lambda x: cells.solve_rate_by_cell(measures=x.measures),
+    "solve_vs_attempts": lambda x: cells.solve_vs_attempts(measures=x.measures),
+    "attempts_and_solve_rate": lambda x: cells.attempts_and_solve_rate(measures=x.measures),
+    "effort_by_cell": lambda x: cells.effort_by_cell(measures=x.measures),
+    "sus_by_cell": lambda x: survey.sus_by_cell(x.survey),
+    "sus_main_effects": lambda x: survey.sus_main_effects(x.survey),
+    "sus_distribution": lambda x: distributions.sus_distribution(x.survey),
+    "sus_scores_by_cell": lambda x: distributions.sus_scores_by_cell(x.survey),
+    "sus_density": lambda x: distributions.sus_density(x.survey),
+    "sus_classification": lambda x: survey.sus_classification(x.survey),
+    "sus_item_means": lambda x: survey.sus_item_means(x.survey),
+    "attempts_and_sus": lambda x: survey.attempts_and_sus(None, x.survey, measures=x.measures),
+    "attempts_vs_sus": lambda x: participants.attempts_vs_sus(None, x.survey, metrics=x.metrics),
+    "attempts_vs_sus_line": lambda x: participants.attempts_vs_sus_line(None, x.survey, metrics=x.metrics),
+    "effort_vs_sus": lambda x: participants.effort_vs_sus(None, x.survey, metrics=x.metrics),
+    "effort_vs_sus_line": lambda x: participants.effort_vs_sus_line(None, x.survey, metrics=x.metrics),
+    "attempts_and_effort": lambda x: cells.attempts_and_effort(measures=x.measures),
+    "attempts_outliers_by_problem": lambda x: distributions.attempts_outliers_by_problem(counts=x.name_counts),
+    "sus_per_attempt": lambda x: survey.sus_per_attempt(None, x.survey, measures=x.measures),
+    "sus_per_effort": lambda x: survey.sus_per_effort(None, x.survey, measures=x.measures),
+    "sus_trend_panels": lambda x: participants.sus_trend_panels(None, x.survey, metrics=x.metrics),
 }
 
 
+def prepare_shared(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame, work_dir: str) -> Shared:
+    """Build and store the catalog, S, U and the shared intermediates under work_dir.
+
+    Each is written once and read back, which cuts the lineage: later analyses
+    start from stored rows, and a lost executor costs only the step it was on.
+    """
+    work = work_dir.rstrip("/")
+    catalog = write_table(load_catalog(configs), f"{work}/catalog")
+    s = write_table(clean_sessions(sessions_raw, catalog), f"{work}/sessions")
+    u = write_table(load_survey(survey_raw, s), f"{work}/survey")
+    return Shared(
+        sessions=s, survey=u, catalog=catalog,
+        measures=write_table(cells.cell_measures(s), f"{work}/cell_measures"),
+        cell_counts=write_table(distributions.attempt_counts(s, ("cell", "cell_order")), f"{work}/cell_counts"),
+        name_counts=write_table(distributions.attempt_counts(s, ("problem_name",)), f"{work}/name_counts"),
+        metrics=write_table(participants.participant_metrics(s), f"{work}/participant_metrics"),
+    )
+
+
 def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame,
                         out_dir: str, work_dir: str) -> DataFrame:
     """Write every analysis to `<out_dir>/<analysis>` (replacing earlier output)
     and return (analysis, row_count) per written table.
 
     Required input columns are checked before anything is read or written.  The
-    catalog, the clean sessions S and the scored survey U are computed once and
-    stored under work_dir, so every analysis starts from the stored tables (no
-    recomputation, and a lost executor only costs the current analysis).
+    catalog, the clean sessions S, the scored survey U and the shared per-cell,
+    per-value and per-participant intermediates are computed once (see
+    prepare_shared); each analysis then reads those small stored tables.
     """
     normalize_columns(sessions_raw, source="sessions")
     _responses(survey_raw, DEFAULT_SCALE)
     spark = sessions_raw.sparkSession
-    work = work_dir.rstrip("/")
-    catalog = write_table(load_catalog(configs), f"{work}/catalog")
-    s = write_table(clean_sessions(sessions_raw, catalog), f"{work}/sessions")
-    u = write_table(load_survey(survey_raw, s), f"{work}/survey")
+    shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir)
     counts = []
     for name, analysis in ANALYSES.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        analysis(s, u, catalog).write.mode("overwrite").parquet(path)
+        analysis(shared).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "analysis string, row_count bigint").select(
         "analysis", F.col("row_count").cast("bigint"))

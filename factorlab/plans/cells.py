@@ -24,8 +24,14 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
 
     rows: S rows; n, mean_attempts, ci95, attempts_n, solved_attempted and
     participants_attempted are over D; solved_all and participants_all over S.
+    s and ss are the exact sum and sum of squares of attempts over D (decimals),
+    from which pooled means and intervals over several cells are rebuilt.
+
+    The result has one row per cell, so it can be stored once and shared by every
+    per-cell and per-factor analysis instead of scanning S for each.
     """
     a = F.when(F.col("attempts") > 0, F.col("attempts"))
+    exact = a.cast("decimal(38,0)")
     n = F.count(a)
     return sessions.groupBy("cell", "cell_order").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -33,6 +39,8 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
         F.avg(a.cast("double")).alias("mean_attempts"),
         F.coalesce(F.lit(Z95) * F.stddev_samp(a.cast("double")) / F.sqrt(n), F.lit(0.0)).alias("ci95"),
         F.sum(a).alias("attempts_n"),
+        F.sum(exact).alias("s"),
+        F.sum(exact * exact).alias("ss"),
         F.count_if((F.col("attempts") > 0) & F.col("solved")).alias("solved_attempted"),
         F.count_if(F.col("solved")).alias("solved_all"),
         F.count_distinct(F.when(F.col("attempts") > 0, F.col("participant_id"))).alias("participants_attempted"),
@@ -40,8 +48,17 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _attempted_cells(sessions: DataFrame, design: Design) -> DataFrame:
-    m = cell_measures(sessions).where(F.col("n") > 0)
+def measures_of(sessions: DataFrame | None, measures: DataFrame | None) -> DataFrame:
+    """The given per-cell measures, or those of `sessions`."""
+    if measures is not None:
+        return measures
+    if sessions is None:
+        raise ValueError("pass the sessions or their cell measures")
+    return cell_measures(sessions)
+
+
+def _attempted_cells(measures: DataFrame, design: Design) -> DataFrame:
+    m = measures.where(F.col("n") > 0)
     return (m.withColumn("position", rank_column("mean_attempts"))
              .withColumn("control_mean", value_of_key("mean_attempts", "cell", design.control)))
 
@@ -49,37 +66,41 @@ def _attempted_cells(sessions: DataFrame, design: Design) -> DataFrame:
 FLAGSHIP = ["cell", "position", "n", "mean_attempts", "ci95", "control_mean"]
 
 
-def attempts_by_cell(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def attempts_by_cell(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                     measures: DataFrame | None = None) -> DataFrame:
     """Mean attempts per cell over D with a 95% interval, ranked ascending (means
     rounded to 9 places, ties by cell order), beside the control cell's mean and
     the number of distinct participants behind each cell."""
-    m = _attempted_cells(sessions, design)
+    m = _attempted_cells(measures_of(sessions, measures), design)
     return m.select(*FLAGSHIP, F.col("participants_attempted").alias("participants"))
 
 
-def attempts_and_solve_rate(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def attempts_and_solve_rate(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                            measures: DataFrame | None = None) -> DataFrame:
     """The flagship table plus the percent solved over all rows of each cell
     (unattempted rows included) and the control cell's percent."""
-    m = _attempted_cells(sessions, design).withColumn(
+    m = _attempted_cells(measures_of(sessions, measures), design).withColumn(
         "solve_pct", 100.0 * F.col("solved_all") / F.col("rows"))
     return m.select(*FLAGSHIP, "solve_pct",
                     value_of_key("solve_pct", "cell", design.control).alias("control_solve_pct"))
 
 
-def attempts_and_effort(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def attempts_and_effort(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                        measures: DataFrame | None = None) -> DataFrame:
     """The flagship table plus attempts per solve (sum of attempts / solved rows over
     D; +infinity when nothing was solved) and the control cell's value."""
     aps = F.when(F.col("solved_attempted") > 0, F.col("attempts_n") / F.col("solved_attempted")) \
         .otherwise(F.lit(float("inf")))
-    m = _attempted_cells(sessions, design).withColumn("attempts_per_solve", aps)
+    m = _attempted_cells(measures_of(sessions, measures), design).withColumn("attempts_per_solve", aps)
     return m.select(*FLAGSHIP, "attempts_per_solve",
                     value_of_key("attempts_per_solve", "cell", design.control).alias("control_per_solve"))
 
 
-def effort_by_cell(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def effort_by_cell(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                   measures: DataFrame | None = None) -> DataFrame:
     """Solved rows, total attempts and their ratio per cell over D; the ratio is
     NULL when nothing was solved and such cells rank last."""
-    m = cell_measures(sessions).where(F.col("n") > 0).select(
+    m = measures_of(sessions, measures).where(F.col("n") > 0).select(
         "cell", "cell_order",
         F.col("solved_attempted").alias("solved_n"),
         F.col("attempts_n").cast("bigint").alias("attempts_n"),
@@ -89,19 +110,19 @@ def effort_by_cell(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> Data
                     "solved_n", "attempts_n", "attempts_per_solve")
 
 
-def solve_rate_by_cell(sessions: DataFrame) -> DataFrame:
+def solve_rate_by_cell(sessions: DataFrame | None = None, measures: DataFrame | None = None) -> DataFrame:
     """Percent of D rows solved per cell, ranked ascending."""
-    m = cell_measures(sessions).where(F.col("n") > 0).select(
+    m = measures_of(sessions, measures).where(F.col("n") > 0).select(
         "cell", "cell_order", "n", F.col("solved_attempted").alias("solved"),
         (100.0 * F.col("solved_attempted") / F.col("n")).alias("solve_pct"))
     return m.select("cell", rank_column("solve_pct").alias("position"), "n", "solved", "solve_pct")
 
 
-def solve_vs_attempts(sessions: DataFrame) -> DataFrame:
+def solve_vs_attempts(sessions: DataFrame | None = None, measures: DataFrame | None = None) -> DataFrame:
     """Per attempted cell: mean attempts over D against percent solved over all S
     rows, with the across-cell medians and whether the cell is in the better
     quadrant (no more attempts and no lower solve rate than the medians)."""
-    m = cell_measures(sessions).where(F.col("n") > 0).select(
+    m = measures_of(sessions, measures).where(F.col("n") > 0).select(
         "cell", "cell_order", "rows", "mean_attempts",
         (100.0 * F.col("solved_all") / F.col("rows")).alias("solve_pct"))
     everything = Window.partitionBy()
@@ -112,10 +133,10 @@ def solve_vs_attempts(sessions: DataFrame) -> DataFrame:
                     "median_attempts", "median_solve_pct", better.alias("better"))
 
 
-def participants_by_cell(sessions: DataFrame) -> DataFrame:
+def participants_by_cell(sessions: DataFrame | None = None, measures: DataFrame | None = None) -> DataFrame:
     """Distinct participants and rows per cell over all S rows; a participant with
     mixed flags counts in each of their cells."""
-    return cell_measures(sessions).select(
+    return measures_of(sessions, measures).select(
         "cell", "cell_order", F.col("participants_all").alias("participants"), F.col("rows").alias("sessions"))
 
 
@@ -149,24 +170,55 @@ def main_effects(df: DataFrame, value: str, design: Design, mean_name: str) -> D
     )
 
 
-def attempts_main_effects(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
-    """Main effect of each factor on attempts over D (rows pooled, not cell means)."""
-    d = sessions.where(F.col("attempts") > 0)
-    return main_effects(d, "attempts", design, "mean_attempts")
+def _pooled_ci(n: str = "n", s: str = "s", ss: str = "ss") -> list:
+    """Mean and 95% half-width rebuilt from exact count, sum and sum of squares."""
+    nd = F.col(n).cast("double")
+    var = (F.col(n).cast("decimal(38,0)") * F.col(ss) - F.col(s) * F.col(s)).cast("double") / (nd * (nd - 1))
+    return [
+        (F.col(s).cast("double") / nd).alias("mean"),
+        F.when(F.col(n) > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / nd)).otherwise(F.lit(0.0)).alias("ci"),
+    ]
+
+
+def _cell_flag(design: Design, i: int):
+    """Whether factor i is on in the cell label."""
+    return F.substring("cell", i + 1, 1) == F.lit(design.letters[i])
+
+
+def attempts_main_effects(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                          measures: DataFrame | None = None) -> DataFrame:
+    """Main effect of each factor on attempts over D (rows pooled, not cell means).
+
+    Pooled from the per-cell exact moments, so it needs no pass over S of its own;
+    always 2 rows per factor (an empty level gives n 0, mean 0 and interval 0).
+    """
+    m = measures_of(sessions, measures).where(F.col("n") > 0)
+    levels = [F.struct(F.lit(letter).alias("factor"), _cell_flag(design, i).alias("level"))
+              for i, letter in enumerate(design.letters)]
+    long = m.select("n", "s", "ss", F.explode(F.array(*levels)).alias("_f")).select("_f.*", "n", "s", "ss")
+    agg = long.groupBy("factor", "level").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
+    agg = agg.select("factor", "level", "n", *_pooled_ci())
+    out = factor_levels(m.sparkSession, design).join(agg, ["factor", "level"], "left")
+    return out.select(
+        "factor", "factor_order", "level",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("mean", F.lit(0.0)).alias("mean_attempts"),
+        F.coalesce("ci", F.lit(0.0)).alias("ci95"),
+    )
 
 
-def attempts_interactions(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def attempts_interactions(sessions: DataFrame | None = None, design: Design = DEFAULT_DESIGN,
+                          measures: DataFrame | None = None) -> DataFrame:
     """Mean attempts over D for the four on/off states of each factor pair, pooled
     over the remaining factors; always 4 rows per pair, NULL mean when empty."""
-    d = sessions.where(F.col("attempts") > 0)
-    letter = dict(zip(design.factors, design.letters))
-    pairs = [F.struct(F.lit(f"{letter[a]}x{letter[b]}").alias("pair"), F.col(a).alias("first_on"),
-                      F.col(b).alias("second_on"))
-             for a, b in combinations(design.factors, 2)]
-    long = d.select("attempts", F.explode(F.array(*pairs)).alias("_p")).select("_p.*", "attempts")
+    m = measures_of(sessions, measures).where(F.col("n") > 0)
+    pairs = [F.struct(F.lit(f"{design.letters[i]}x{design.letters[j]}").alias("pair"),
+                      _cell_flag(design, i).alias("first_on"), _cell_flag(design, j).alias("second_on"))
+             for i, j in combinations(range(len(design.letters)), 2)]
+    long = m.select("n", "s", F.explode(F.array(*pairs)).alias("_p")).select("_p.*", "n", "s")
     agg = long.groupBy("pair", "first_on", "second_on").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("attempts").cast("double")).alias("mean_attempts"))
-    states = factor_pair_states(d.sparkSession, design)
+        F.sum("n").alias("n"), (F.sum("s").cast("double") / F.sum("n")).alias("mean_attempts"))
+    states = factor_pair_states(m.sparkSession, design)
     out = states.join(agg, ["pair", "first_on", "second_on"], "left")
     return out.select("pair", "first_on", "second_on",
                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean_attempts")

@@ -12,29 +12,42 @@ from factorlab.operators.stats import box_stats, kernel_density, outlier_values,
 BOX = ["n", "mean", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
 
 
-def _attempt_counts(sessions: DataFrame, key: str) -> DataFrame:
-    d = sessions.where((F.col("attempts") > 0) & F.col(key).isNotNull())
-    return value_counts(d, [key], "attempts")
+def attempt_counts(sessions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows of D per (keys, attempts) with non-null keys: the compact table every
+    attempts distribution is computed from, small enough to store and share."""
+    d = sessions.where(F.col("attempts") > 0)
+    for k in keys:
+        d = d.where(F.col(k).isNotNull())
+    return value_counts(d, list(keys), "attempts")
+
+
+def _counts(sessions, counts, keys):
+    if counts is not None:
+        return counts
+    if sessions is None:
+        raise ValueError("pass the sessions or their attempt counts")
+    return attempt_counts(sessions, keys)
 
 
-def attempts_distribution(sessions: DataFrame) -> DataFrame:
-    """Type-7 box statistics of attempts per cell over D."""
-    counts = (sessions.where(F.col("attempts") > 0)
-              .groupBy("cell", "cell_order", "attempts").agg(F.count(F.lit(1)).alias("cnt")))
-    return box_stats(counts, ["cell", "cell_order"], "attempts").select("cell", "cell_order", *BOX)
+def attempts_distribution(sessions: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """Type-7 box statistics of attempts per cell over D (counts: attempt_counts by
+    cell and cell_order)."""
+    c = _counts(sessions, counts, ("cell", "cell_order"))
+    return box_stats(c, ["cell", "cell_order"], "attempts").select("cell", "cell_order", *BOX)
 
 
-def attempts_outliers(sessions: DataFrame) -> DataFrame:
+def attempts_outliers(sessions: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Attempt values beyond each cell's 1.5 IQR fences, with their row counts."""
-    return outlier_values(_attempt_counts(sessions, "cell"), ["cell"], "attempts")
+    c = _counts(sessions, counts, ("cell", "cell_order")).drop("cell_order")
+    return outlier_values(c, ["cell"], "attempts")
 
 
-def attempts_outliers_by_problem(sessions: DataFrame) -> DataFrame:
+def attempts_outliers_by_problem(sessions: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Attempt values beyond each exercise name's 1.5 IQR fences, with row counts."""
-    return outlier_values(_attempt_counts(sessions, "problem_name"), ["problem_name"], "attempts")
+    return outlier_values(_counts(sessions, counts, ("problem_name",)), ["problem_name"], "attempts")
 
 
-def attempts_by_problem(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
+def attempts_by_problem(sessions: DataFrame | None, catalog: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Box statistics of attempts per exercise name over D (ids sharing a name are
     merged), plus catalogued names without attempts (n 0, NULL statistics).
 
@@ -43,7 +56,7 @@ def attempts_by_problem(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     is the largest upper whisker over all names.  The ordering window spans one
     row per exercise name, a dimension-sized table.
     """
-    stats = box_stats(_attempt_counts(sessions, "problem_name"), ["problem_name"], "attempts")
+    stats = box_stats(_counts(sessions, counts, ("problem_name",)), ["problem_name"], "attempts")
     names = catalog.groupBy(F.col("problem_name")).agg(F.min("catalog_order").alias("catalog_order"))
     j = stats.join(names, "problem_name", "full")
     j = j.withColumn("in_catalog", F.col("catalog_order").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions.scoring import sus_band
-from factorlab.plans.cells import cell_measures
+from factorlab.plans.cells import measures_of
 from factorlab.plans.survey import sus_cells
 from factorlab.design import DEFAULT_SCALE, Scale
 
@@ -60,10 +60,11 @@ def participants_by_cell_approx(sessions: DataFrame, rsd: float = 0.01) -> DataF
                          "sessions", "participants")
 
 
-def cell_summary(sessions: DataFrame, survey: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
+def cell_summary(sessions: DataFrame | None, survey: DataFrame, scale: Scale = DEFAULT_SCALE,
+                 measures: DataFrame | None = None) -> DataFrame:
     """One wide row per cell present in S or U with every per-cell measure;
     missing measures are NULL and missing counts 0."""
-    m = cell_measures(sessions).select(
+    m = measures_of(sessions, measures).select(
         "cell", "cell_order", F.col("participants_all").alias("participants"),
         "n", F.when(F.col("n") > 0, F.col("mean_attempts")).alias("mean_attempts"),
         F.when(F.col("n") > 0, F.col("ci95")).alias("ci95"),

@@ -36,16 +36,25 @@ def _points(survey: DataFrame, metrics: DataFrame, x: str) -> DataFrame:
     return survey.select("participant_id", "cell", "sus").join(m, "participant_id", "inner")
 
 
-def attempts_points(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def metrics_of(sessions: DataFrame | None, metrics: DataFrame | None) -> DataFrame:
+    """The given participant metrics, or those of `sessions`."""
+    if metrics is not None:
+        return metrics
+    if sessions is None:
+        raise ValueError("pass the sessions or their participant metrics")
+    return participant_metrics(sessions)
+
+
+def attempts_points(sessions: DataFrame | None, survey: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """(participant_id, cell, sus, x = participant's mean attempts) per response."""
-    return _points(survey, participant_metrics(sessions), "mean_attempts")
+    return _points(survey, metrics_of(sessions, metrics), "mean_attempts")
 
 
-def effort_points(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def effort_points(sessions: DataFrame | None, survey: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """(participant_id, cell, sus, x = attempts per solve) per response; participants
     with no solved attempted row are excluded."""
-    metrics = participant_metrics(sessions).where(F.col("solved_n") > 0)
-    return _points(survey, metrics, "attempts_per_solve")
+    m = metrics_of(sessions, metrics).where(F.col("solved_n") > 0)
+    return _points(survey, m, "attempts_per_solve")
 
 
 def _scatter(points: DataFrame) -> DataFrame:
@@ -54,32 +63,34 @@ def _scatter(points: DataFrame) -> DataFrame:
                                                 ("slope", "intercept", "n_points", "max_x")])
 
 
-def attempts_vs_sus(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def attempts_vs_sus(sessions: DataFrame | None, survey: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """One point per scored response of a participant with attempted rows: mean
     attempts against score, with the least-squares line over all points (repeated
     responses each count; NULL with 2 points or fewer or constant x)."""
-    return _scatter(attempts_points(sessions, survey))
+    return _scatter(attempts_points(sessions, survey, metrics))
 
 
-def effort_vs_sus(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def effort_vs_sus(sessions: DataFrame | None, survey: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """As attempts_vs_sus with attempts per solve as x."""
-    return _scatter(effort_points(sessions, survey))
+    return _scatter(effort_points(sessions, survey, metrics))
 
 
-def attempts_vs_sus_line(sessions: DataFrame, survey: DataFrame, points: int = 50) -> DataFrame:
+def attempts_vs_sus_line(sessions: DataFrame | None, survey: DataFrame, points: int = 50,
+                         metrics: DataFrame | None = None) -> DataFrame:
     """The fitted line of score on mean attempts, sampled at 50 points."""
-    return trend_line(linear_fit(attempts_points(sessions, survey), "x", "sus"), points)
+    return trend_line(linear_fit(attempts_points(sessions, survey, metrics), "x", "sus"), points)
 
 
-def effort_vs_sus_line(sessions: DataFrame, survey: DataFrame, points: int = 50) -> DataFrame:
+def effort_vs_sus_line(sessions: DataFrame | None, survey: DataFrame, points: int = 50,
+                       metrics: DataFrame | None = None) -> DataFrame:
     """The fitted line of score on attempts per solve, sampled at 50 points."""
-    return trend_line(linear_fit(effort_points(sessions, survey), "x", "sus"), points)
+    return trend_line(linear_fit(effort_points(sessions, survey, metrics), "x", "sus"), points)
 
 
-def sus_trend_panels(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def sus_trend_panels(sessions: DataFrame | None, survey: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
     """Both trend fits side by side: points, distinct participants, slope and
     intercept per panel, and the largest x over both panels."""
-    metrics = participant_metrics(sessions).select("participant_id", "mean_attempts", "attempts_per_solve",
+    metrics = metrics_of(sessions, metrics).select("participant_id", "mean_attempts", "attempts_per_solve",
                                                    "solved_n")
     pts = survey.select("participant_id", "sus").join(metrics, "participant_id", "inner")
     panels = F.array(

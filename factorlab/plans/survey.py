@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 from factorlab.functions.scoring import sus_band, sus_band_order
 from factorlab.operators.stats import mean_ci_aggs, rank_column
-from factorlab.plans.cells import FLAGSHIP, _attempted_cells, cell_measures, main_effects
+from factorlab.plans.cells import FLAGSHIP, _attempted_cells, main_effects, measures_of
 
 
 def sus_cells(survey: DataFrame) -> DataFrame:
@@ -67,30 +67,32 @@ def sus_item_means(survey: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame
         "cell", "_i.item", F.col("_i.item_no").cast("int").alias("item_no"), "n", "_i.mean_answer")
 
 
-def attempts_and_sus(sessions: DataFrame, survey: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def attempts_and_sus(sessions: DataFrame | None, survey: DataFrame, design: Design = DEFAULT_DESIGN,
+                     measures: DataFrame | None = None) -> DataFrame:
     """The flagship attempts table with each cell's score mean and interval; a cell
     without responses gets sus_n 0, a NULL mean and interval 0."""
-    a = _attempted_cells(sessions, design).select(*FLAGSHIP)
+    a = _attempted_cells(measures_of(sessions, measures), design).select(*FLAGSHIP)
     s = sus_cells(survey).select("cell", F.col("n").alias("sus_n"), "mean_sus", F.col("ci95").alias("sus_ci95"))
     out = a.join(s, "cell", "left")
     return out.select(*FLAGSHIP, F.coalesce("sus_n", F.lit(0)).cast("bigint").alias("sus_n"), "mean_sus",
                       F.coalesce("sus_ci95", F.lit(0.0)).alias("sus_ci95"))
 
 
-def sus_per_attempt(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def sus_per_attempt(sessions: DataFrame | None, survey: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Mean score divided by mean attempts for cells present in both U and D."""
-    a = cell_measures(sessions).where(F.col("n") > 0).select("cell", "cell_order", "mean_attempts")
+    a = measures_of(sessions, measures).where(F.col("n") > 0).select("cell", "cell_order", "mean_attempts")
     s = sus_cells(survey).select("cell", "mean_sus")
     j = a.join(s, "cell", "inner").withColumn("sus_per_attempt", F.col("mean_sus") / F.col("mean_attempts"))
     return j.select("cell", rank_column("sus_per_attempt").alias("position"), "mean_sus", "mean_attempts",
                     "sus_per_attempt")
 
 
-def sus_per_effort(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def sus_per_effort(sessions: DataFrame | None, survey: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Mean score divided by attempts per solve for cells in both U and D.  A cell
     that solved nothing has infinite attempts per solve, so its ratio is 0.0 and it
     is kept (its attempts_per_solve is reported as NULL)."""
-    a = cell_measures(sessions).where(F.col("n") > 0).select("cell", "cell_order", "attempts_n", "solved_attempted")
+    a = measures_of(sessions, measures).where(F.col("n") > 0).select("cell", "cell_order", "attempts_n",
+                                                                      "solved_attempted")
     s = sus_cells(survey).select("cell", "mean_sus")
     j = a.join(s, "cell", "inner")
     aps = F.try_divide(F.col("attempts_n").cast("double"), F.col("solved_attempted"))

@@ -189,3 +189,25 @@ def test_trend_fits(study):
     line = participants.attempts_vs_sus_line(s, u).orderBy("point").collect()
     assert len(line) == 50 and line[0].x == 1.5 and line[-1].x == 16.5
     assert line[-1].y == pytest.approx(79.557057 - 2.244745 * 16.5, abs=1e-4)
+
+
+def test_study_build_tables_equal_the_queries(spark, study, scratch_dir):
+    from factorlab.plans.build import ANALYSES, build_study_results
+    raw_s = _frame(spark, SESSIONS).withColumn("user", F.col("user").cast("bigint"))
+    raw_u = _frame(spark, SURVEY).withColumn("user", F.col("user").cast("bigint"))
+    configs = spark.createDataFrame([("g/config.json", b'{"id":"max-list","title":"Largest"}')],
+                                    "file_path string, body binary")
+    out = f"{scratch_dir}/results"
+    first = {r.analysis: r.row_count for r in build_study_results(raw_s, raw_u, configs, out, f"{scratch_dir}/w1")
+             .collect()}
+    again = {r.analysis: r.row_count for r in build_study_results(raw_s, raw_u, configs, out, f"{scratch_dir}/w2")
+             .collect()}
+    assert first == again and set(first) == set(ANALYSES)
+    s, u = study
+    assert first["attempts_by_cell"] == 3 and first["attempts_main_effects"] == 6
+    stored = sorted(map(tuple, spark.read.parquet(f"{out}/attempts_main_effects").collect()))
+    direct = sorted(map(tuple, cells.attempts_main_effects(s).collect()))
+    assert [r[:4] for r in stored] == [r[:4] for r in direct]
+    for a, b in zip(stored, direct):
+        assert a[4] == pytest.approx(b[4]) and a[5] == pytest.approx(b[5])
+    assert spark.read.parquet(f"{out}/attempts_by_problem").count() == first["attempts_by_problem"]
