@@ -45,7 +45,9 @@ def problem_name_column(has_catalog: bool) -> F.Column:
     """Catalog title, else the humanised id; the raw id when there is no catalog."""
     if not has_catalog:
         return F.col("problem_id")
-    return F.coalesce(F.col("catalog_title"), humanize_id("problem_id"))
+    title = F.col("catalog_title")
+    # CASE WHEN keeps the humanising lazy: only rows without a title pay for it.
+    return F.when(title.isNull(), humanize_id("problem_id")).otherwise(title)
 
 
 def clean_sessions(raw: DataFrame, catalog: DataFrame | None = None,
