@@ -95,3 +95,30 @@ def test_missing_columns_fail_before_reading(spark):
     message = str(err.value)
     for name in ("problem/problem_id", "hide_tests", "show_tries", "try_timer", "solved"):
         assert name in message
+
+
+def test_file_tree_readers(spark, scratch_dir):
+    import os
+
+    from factorlab.sources.files import read_file_table
+    # Made-up catalog tree and uploads for the test.
+    tree = {
+        "ejercicios/a/x/config.json": b'{"id":"sum-two","title":"Add two"}',
+        "ejercicios/a-b/config.json": b'{"id":"sum-two","title":"Later"}',
+        "ejercicios/e/config.json": b'{"id":"never_used"}',
+        "ejercicios/e/notes.txt": b"not a config",
+        "subidas/s1/u.csv": (HEADER + "\n1,p,1,0,0,2,1,sección\n").encode("latin-1"),
+        "subidas/s2/v.csv": ("﻿" + HEADER + "\r\n2,q,0,0,0,1,0,x\r\n").encode("utf-8"),
+    }
+    for rel, body in tree.items():
+        path = os.path.join(scratch_dir, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(body)
+    configs = read_file_table(spark, os.path.join(scratch_dir, "ejercicios"), "config.json")
+    got = {r.problem_id: (r.problem_name, r.exercise_path) for r in load_catalog(configs).collect()}
+    assert got == {"sum-two": ("Add two", "a/x"), "never_used": ("Never Used", "e")}
+    uploads = read_file_table(spark, os.path.join(scratch_dir, "subidas"), "*.csv")
+    rows = {r.file_path: r for r in scan_exports(uploads).collect()}
+    assert set(rows) == {"s1/u.csv", "s2/v.csv"}
+    assert rows["s1/u.csv"].note == "sección" and rows["s2/v.csv"].participant_text == "2"
