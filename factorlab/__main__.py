@@ -1,6 +1,6 @@
 """Command line: build every analysis of a study.
 
-    spark-submit -m factorlab build <data_dir> <out_dir>
+    spark-submit factorlab/__main__.py build <data_dir> <out_dir>
     python -m factorlab build <data_dir> <out_dir>
 
 data_dir holds the raw tables as <table>.parquet; each analysis is written to

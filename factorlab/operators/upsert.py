@@ -18,21 +18,21 @@ from pyspark.sql import functions as F
 from factorlab.storage import read_if_exists
 
 
-def _latest(spark: SparkSession, table: str) -> tuple[int | None, list[str]]:
+def _latest_version(spark: SparkSession, table: str) -> tuple[int | None, DataFrame | None]:
+    """The latest committed version and its batch log (batch ids stay in Spark)."""
     log = read_if_exists(spark, f"{table}/batches")
     if log is None:
-        return None, []
-    row = log.agg(F.max("version")).first()
-    if row[0] is None:
-        return None, []
-    version = int(row[0])
-    ids = [r[0] for r in log.where(F.col("version") == version).select("batch_id").collect()]
-    return version, ids
+        return None, None
+    latest = log.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None, None
+    version = int(latest)
+    return version, log.where(F.col("version") == version).select("batch_id")
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The rows of the latest committed version, or None before the first merge."""
-    version, _ = _latest(spark, table)
+    version, _ = _latest_version(spark, table)
     if version is None:
         return None
     return spark.read.parquet(f"{table}/data/version={version}")
@@ -66,8 +66,8 @@ def merge_latest(updates: DataFrame, table: str, batch_id: str, keys: Sequence[s
     are split into batches, and merging an already committed batch id is a no-op.
     """
     spark = updates.sparkSession
-    version, applied = _latest(spark, table)
-    if batch_id in applied:
+    version, applied = _latest_version(spark, table)
+    if applied is not None and not applied.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
         return spark.read.parquet(f"{table}/data/version={version}")
     fresh = latest_per_key(updates, keys, order)
     if version is not None:
@@ -75,6 +75,8 @@ def merge_latest(updates: DataFrame, table: str, batch_id: str, keys: Sequence[s
         fresh = latest_per_key(old.unionByName(fresh), keys, order)
     nxt = 0 if version is None else version + 1
     fresh.write.mode("overwrite").parquet(f"{table}/data/version={nxt}")
-    log = spark.createDataFrame([(b,) for b in (*applied, batch_id)], "batch_id string")
+    log = spark.createDataFrame([(batch_id,)], "batch_id string")
+    if applied is not None:
+        log = applied.unionByName(log)
     log.write.mode("overwrite").parquet(f"{table}/batches/version={nxt}")
     return spark.read.parquet(f"{table}/data/version={nxt}")
