@@ -10,7 +10,9 @@ from factorlab.plans import jobs
 from factorlab.plans.oracle import reference_sql
 
 # Jobs whose function name differs from the analysis name.
-JOB_NAMES = {"participant_treatment": "participant_treatment_job", "survey_quarantine": "survey_quarantine_load"}
+JOB_NAMES = {"participant_treatment": "participant_treatment_job", "survey_quarantine": "survey_quarantine_load",
+             "balanced_assignment": "balanced_assignment_job", "assignment_load": "assignment_load_job",
+             "continue_assignment": "continue_assignment_job"}
 
 SQL = reference_sql()
 
