@@ -13,7 +13,7 @@ from factorlab.design import DEFAULT_SCALE
 from factorlab.plans import cells, distributions, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, normalize_columns
-from factorlab.sources.survey import _responses, load_survey
+from factorlab.sources.survey import load_survey, survey_responses
 from factorlab.storage import write_table
 
 
@@ -101,7 +101,7 @@ def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs:
     prepare_shared); each analysis then reads those small stored tables.
     """
     normalize_columns(sessions_raw, source="sessions")
-    _responses(survey_raw, DEFAULT_SCALE)
+    survey_responses(survey_raw, DEFAULT_SCALE)
     spark = sessions_raw.sparkSession
     shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir)
     counts = []

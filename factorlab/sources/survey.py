@@ -14,7 +14,9 @@ from factorlab.sources.tables import require_columns
 PASS_THROUGH = ("grupo", "entry_time", "submit_time")
 
 
-def _responses(raw: DataFrame, scale: Scale) -> DataFrame:
+def survey_responses(raw: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
+    """The raw responses with the participant column named participant_id (from
+    user or carnet); fails with the missing names before reading any row."""
     if "participant_id" not in raw.columns and "user" in raw.columns:
         raw = raw.withColumnRenamed("user", "participant_id")
     elif "participant_id" not in raw.columns and "carnet" in raw.columns:
@@ -28,7 +30,7 @@ def parse_items(raw: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
 
     Values outside the answer range are kept; `submitted` is not consulted.
     """
-    raw = _responses(raw, scale)
+    raw = survey_responses(raw, scale)
     keep = [F.col(c).cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c)
             for c in PASS_THROUGH]
     items = [parse_decimal(q).alias(q) for q in scale.items]

@@ -211,3 +211,19 @@ def test_study_build_tables_equal_the_queries(spark, study, scratch_dir):
     for a, b in zip(stored, direct):
         assert a[4] == pytest.approx(b[4]) and a[5] == pytest.approx(b[5])
     assert spark.read.parquet(f"{out}/attempts_by_problem").count() == first["attempts_by_problem"]
+
+
+def test_study_build_fails_before_writing_on_missing_columns(spark, scratch_dir):
+    import os
+
+    from factorlab.plans.build import build_study_results
+    from factorlab.sources.tables import MissingColumnsError
+    raw_s = _frame(spark, SESSIONS).drop("solved")
+    raw_u = _frame(spark, SURVEY)
+    configs = spark.createDataFrame([], "file_path string, body binary")
+    with pytest.raises(MissingColumnsError, match="solved"):
+        build_study_results(raw_s, raw_u, configs, f"{scratch_dir}/out", f"{scratch_dir}/work")
+    with pytest.raises(MissingColumnsError, match="q7"):
+        build_study_results(_frame(spark, SESSIONS), raw_u.drop("q7"), configs, f"{scratch_dir}/out",
+                            f"{scratch_dir}/work")
+    assert not os.path.exists(f"{scratch_dir}/out") and not os.path.exists(f"{scratch_dir}/work")
