@@ -67,3 +67,24 @@ def attempts_by_cell_and_problem(sessions: DataFrame) -> DataFrame:
         F.count_distinct("participant_id").alias("participants"),
         F.count_if("solved").alias("solved"),
     )
+
+
+def legacy_overlap(both: DataFrame) -> DataFrame:
+    """(participant, exercise) pairs present in both exports, with each source's
+    rows and cells and whether the cells agree (both sources show exactly one and
+    the same cell), a check to run before merging the older export.
+
+    both is the output of sources.sessions.sessions_both_dialects.  The sets of
+    cells per pair hold at most 2^k labels, so collecting them is bounded.
+    """
+    keyed = both.where(F.col("participant_id").isNotNull() & F.col("problem_id").isNotNull())
+    per_source = keyed.groupBy("participant_id", "problem_id").agg(
+        F.count_if(F.col("source") == "judge").alias("judge_rows"),
+        F.count_if(F.col("source") == "legacy").alias("legacy_rows"),
+        F.array_sort(F.collect_set(F.when(F.col("source") == "judge", F.col("cell")))).alias("judge_cells"),
+        F.array_sort(F.collect_set(F.when(F.col("source") == "legacy", F.col("cell")))).alias("legacy_cells"),
+    )
+    overlap = per_source.where((F.col("judge_rows") > 0) & (F.col("legacy_rows") > 0))
+    agree = (F.size("judge_cells") == 1) & (F.col("judge_cells") == F.col("legacy_cells"))
+    return overlap.select("participant_id", "problem_id", "judge_rows", "legacy_rows", "judge_cells",
+                          "legacy_cells", agree.alias("cells_agree"))

@@ -353,3 +353,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.response_timing(survey_table(spark, data_dir))
+
+
+def legacy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exercises.legacy_overlap(sessions_both_dialects(read_table(spark, data_dir, "judge_sessions"),
+                                                           read_table(spark, data_dir, "legacy_sessions"),
+                                                           catalog_table(spark, data_dir)))

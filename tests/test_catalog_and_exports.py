@@ -122,3 +122,22 @@ def test_file_tree_readers(spark, scratch_dir):
     rows = {r.file_path: r for r in scan_exports(uploads).collect()}
     assert set(rows) == {"s1/u.csv", "s2/v.csv"}
     assert rows["s1/u.csv"].note == "sección" and rows["s2/v.csv"].participant_text == "2"
+
+
+def test_legacy_overlap(spark):
+    from factorlab.plans.exercises import legacy_overlap
+    from factorlab.sources.sessions import sessions_both_dialects
+    cols = "hide_tests string, show_tries string, try_timer string, attempts string, solved string"
+    judge = spark.createDataFrame(
+        [(1, "a", "1", "0", "0", "2", "1"), (1, "a", "1", "0", "0", "3", "1"), (1, "b", "0", "0", "0", "1", "0"),
+         (2, "a", "1", "1", "1", "1", "1"), (None, "a", "1", "0", "0", "1", "1")],
+        "user bigint, problem string, " + cols)
+    legacy = spark.createDataFrame(
+        [(1, "a", "true", "f", "no", "2", "1"), (1, "b", "1", "0", "0", "1", "0"), (2, "A", "1", "1", "1", "1", "1"),
+         (3, "a", "0", "0", "0", "1", "1")],
+        "carnet bigint, problem_id string, " + cols)
+    got = {(r.participant_id, r.problem_id): r for r in legacy_overlap(sessions_both_dialects(judge, legacy)).collect()}
+    assert set(got) == {(1, "a"), (1, "b")}
+    assert (got[(1, "a")].judge_rows, got[(1, "a")].legacy_rows, got[(1, "a")].cells_agree) == (2, 1, True)
+    assert (got[(1, "b")].judge_cells, got[(1, "b")].legacy_cells, got[(1, "b")].cells_agree) == \
+        (["---"], ["O--"], False)
