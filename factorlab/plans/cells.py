@@ -29,22 +29,36 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
 
     The result has one row per cell, so it can be stored once and shared by every
     per-cell and per-factor analysis instead of scanning S for each.
+
+    S is reduced in two steps: per (cell, participant), combined on each task
+    before the shuffle, then per cell.  Distinct participants are plain counts
+    of the first step's rows, so no distinct aggregate (which Spark plans by
+    copying every row once per distinct expression) is needed, and a participant
+    with a huge share of the rows reaches the shuffle as one row per task.  Mean
+    and interval come from the exact moments.
     """
-    a = F.when(F.col("attempts") > 0, F.col("attempts"))
+    attempted = F.col("attempts") > 0
+    a = F.when(attempted, F.col("attempts"))
     exact = a.cast("decimal(38,0)")
-    n = F.count(a)
-    return sessions.groupBy("cell", "cell_order").agg(
+    per_participant = sessions.groupBy("cell", "cell_order", "participant_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        n.alias("n"),
-        F.avg(a.cast("double")).alias("mean_attempts"),
-        F.coalesce(F.lit(Z95) * F.stddev_samp(a.cast("double")) / F.sqrt(n), F.lit(0.0)).alias("ci95"),
+        F.count(a).alias("n"),
         F.sum(a).alias("attempts_n"),
         F.sum(exact).alias("s"),
         F.sum(exact * exact).alias("ss"),
-        F.count_if((F.col("attempts") > 0) & F.col("solved")).alias("solved_attempted"),
+        F.count_if(attempted & F.col("solved")).alias("solved_attempted"),
         F.count_if(F.col("solved")).alias("solved_all"),
-        F.count_distinct(F.when(F.col("attempts") > 0, F.col("participant_id"))).alias("participants_attempted"),
-        F.count_distinct(F.col("participant_id")).alias("participants_all"),
+    )
+    known = F.col("participant_id").isNotNull()
+    per_cell = per_participant.groupBy("cell", "cell_order").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "n", "attempts_n", "s", "ss", "solved_attempted", "solved_all")],
+        F.count_if(known & (F.col("n") > 0)).alias("participants_attempted"),
+        F.count_if(known).alias("participants_all"),
+    )
+    mean, ci = _pooled_ci()
+    return per_cell.select(
+        "cell", "cell_order", "rows", "n", mean.alias("mean_attempts"), ci.alias("ci95"), "attempts_n", "s", "ss",
+        "solved_attempted", "solved_all", "participants_attempted", "participants_all",
     )
 
 
