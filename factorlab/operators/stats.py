@@ -32,18 +32,32 @@ def mean_ci_aggs(value: str, mean_name: str = "mean", ci_name: str = "ci95",
     ]
 
 
-def rank_column(metric: str | Column, order_col: str = "cell_order", digits: int = 9) -> Column:
-    """1-based position by a metric ascending, NULLs last, ties by order_col.
+def rank_column(metric: str | Column, order_col: str = "cell_order", digits: int = 9,
+                partition: Sequence[str] = ()) -> Column:
+    """1-based position by a metric ascending, NULLs last, ties by order_col,
+    restarting in every group of `partition` when given.
 
     The metric is rounded before comparing so that summation order cannot swap
-    two equal values.  Meant for per-cell results, which have at most 2^k rows,
-    so the single-partition window is bounded by the design size.
+    two equal values.  Meant for per-cell results, which have at most 2^k rows
+    (per group), so the window is bounded by the design size.
     """
     m = F.col(metric) if isinstance(metric, str) else metric
-    w = Window.orderBy(F.round(m, digits).asc_nulls_last(), F.col(order_col).asc())
+    w = Window.partitionBy(*partition) if partition else Window
+    w = w.orderBy(F.round(m, digits).asc_nulls_last(), F.col(order_col).asc())
     return F.row_number().over(w).cast("int")
 
 
+def pooled_mean_ci(n: str = "n", s: str = "s", ss: str = "ss") -> tuple[Column, Column]:
+    """Mean and 95% half-width 1.96*s/sqrt(n) rebuilt from the exact count, sum
+    and sum of squares of a group (sums as decimals, so partial sums from any
+    number of tasks or sub-groups combine without rounding).  The half-width is
+    0 when n <= 1 and the mean NULL when n is 0, as with mean_ci_aggs."""
+    nd = F.col(n).cast("double")
+    var = (F.col(n).cast("decimal(38,0)") * F.col(ss) - F.col(s) * F.col(s)).cast("double") / (nd * (nd - 1))
+    return (F.col(s).cast("double") / nd,
+            F.when(F.col(n) > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / nd)).otherwise(F.lit(0.0)))
+
+
 def value_of_key(value: str, key: str, key_value, partition: Sequence[str] = ()) -> Column:
     """The value of `value` on the row whose `key` equals key_value, on every row
     (NULL when that row is absent).  Used on per-cell results to place the control

@@ -13,9 +13,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.design import DEFAULT_DESIGN, Design, Z95
+from factorlab.design import DEFAULT_DESIGN, Design
 from factorlab.functions.cells import active_factors
-from factorlab.operators.stats import mean_ci_aggs, rank_column, value_of_key
+from factorlab.operators.stats import mean_ci_aggs, pooled_mean_ci, rank_column, value_of_key
 from factorlab.plans.domain import factor_levels, factor_pair_states
 
 
@@ -55,7 +55,7 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
         F.count_if(known & (F.col("n") > 0)).alias("participants_attempted"),
         F.count_if(known).alias("participants_all"),
     )
-    mean, ci = _pooled_ci()
+    mean, ci = pooled_mean_ci()
     return per_cell.select(
         "cell", "cell_order", "rows", "n", mean.alias("mean_attempts"), ci.alias("ci95"), "attempts_n", "s", "ss",
         "solved_attempted", "solved_all", "participants_attempted", "participants_all",
@@ -184,16 +184,6 @@ def main_effects(df: DataFrame, value: str, design: Design, mean_name: str) -> D
     )
 
 
-def _pooled_ci(n: str = "n", s: str = "s", ss: str = "ss") -> list:
-    """Mean and 95% half-width rebuilt from exact count, sum and sum of squares."""
-    nd = F.col(n).cast("double")
-    var = (F.col(n).cast("decimal(38,0)") * F.col(ss) - F.col(s) * F.col(s)).cast("double") / (nd * (nd - 1))
-    return [
-        (F.col(s).cast("double") / nd).alias("mean"),
-        F.when(F.col(n) > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / nd)).otherwise(F.lit(0.0)).alias("ci"),
-    ]
-
-
 def _cell_flag(design: Design, i: int):
     """Whether factor i is on in the cell label."""
     return F.substring("cell", i + 1, 1) == F.lit(design.letters[i])
@@ -211,7 +201,8 @@ def attempts_main_effects(sessions: DataFrame | None = None, design: Design = DE
               for i, letter in enumerate(design.letters)]
     long = m.select("n", "s", "ss", F.explode(F.array(*levels)).alias("_f")).select("_f.*", "n", "s", "ss")
     agg = long.groupBy("factor", "level").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-    agg = agg.select("factor", "level", "n", *_pooled_ci())
+    mean, ci = pooled_mean_ci()
+    agg = agg.select("factor", "level", "n", mean.alias("mean"), ci.alias("ci"))
     out = factor_levels(m.sparkSession, design).join(agg, ["factor", "level"], "left")
     return out.select(
         "factor", "factor_order", "level",

@@ -1,11 +1,12 @@
-"""Analyses by class section, ingestion lateness and survey completion time."""
+"""Analyses by class section and sign-up cohort, ingestion lateness and survey completion time."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.design import Z95
+from factorlab.design import DEFAULT_DESIGN, Design
+from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 
 # Browser date text: "Fri Jun 05 2026 00:02:24 GMT+0000 (zone name in any language)".
 BROWSER_DATE = r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}) GMT([+-][0-9]{4})"
@@ -21,32 +22,51 @@ def browser_timestamp(text: Column | str) -> Column:
                                                   F.lit("MMM dd yyyy HH:mm:ss Z")))
 
 
-def attempts_by_section(sessions: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Mean attempts with a 95% interval per class section and cell over D, to check
-    that sections do not confound the treatment.  Rows of participants without an
-    enrollment fall in section NULL.
+def attempts_by_roster(sessions: DataFrame, enrollments: DataFrame, group: str) -> DataFrame:
+    """Mean attempts with a 95% interval per value of a roster column `group` and
+    cell over D.  Rows whose participant is not enrolled (or unknown) fall in group
+    NULL, so the groups of a cell add up to the cell's n.
 
     D is first reduced to one row per (participant, cell) holding count, sum and
-    sum of squares, so the join to the roster moves participant-sized data and a
-    participant owning a large share of the rows costs one row; the interval is
-    rebuilt from the exact sums.
+    sum of squares, combined on each task before the shuffle, so the join to the
+    roster moves participant-sized data and a participant owning a large share of
+    the rows costs one row; the roster has one row per participant, so each
+    (group, cell) then holds distinct participants and a plain count suffices.
+    The interval is rebuilt from the exact sums.
     """
     a = F.col("attempts").cast("decimal(38,0)")
-    per_person = (sessions.where((F.col("attempts") > 0) & F.col("participant_id").isNotNull())
+    per_person = (sessions.where(F.col("attempts") > 0)
                   .groupBy("participant_id", "cell", "cell_order")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
-    roster = enrollments.select("participant_id", "section")
+    roster = enrollments.select("participant_id", group)
     joined = per_person.join(roster, "participant_id", "left")
-    g = joined.groupBy("section", "cell", "cell_order").agg(
-        F.count_distinct("participant_id").alias("participants"), F.sum("n").alias("n"),
+    g = joined.groupBy(group, "cell", "cell_order").agg(
+        F.count("participant_id").alias("participants"), F.sum("n").alias("n"),
         F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-    n = F.col("n").cast("double")
-    var = (F.col("n").cast("decimal(38,0)") * F.col("ss") - F.col("s") * F.col("s")).cast("double") / (n * (n - 1))
-    return g.select(
-        "section", "cell", "cell_order", "participants", F.col("n").cast("bigint").alias("n"),
-        (F.col("s").cast("double") / n).alias("mean_attempts"),
-        F.when(F.col("n") > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / n)).otherwise(F.lit(0.0))
-        .alias("ci95"),
+    mean, ci = pooled_mean_ci()
+    return g.select(group, "cell", "cell_order", "participants", F.col("n").cast("bigint").alias("n"),
+                    mean.alias("mean_attempts"), ci.alias("ci95"))
+
+
+def attempts_by_section(sessions: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Mean attempts with a 95% interval per class section and cell over D, to check
+    that sections do not confound the treatment (see attempts_by_roster)."""
+    return attempts_by_roster(sessions, enrollments, "section")
+
+
+def attempts_by_cohort(sessions: DataFrame, enrollments: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """The flagship per-cell attempts table within each weekly sign-up cohort: mean
+    attempts with a 95% interval per cohort and cell over D, ranked ascending inside
+    the cohort (ties by cell order), beside that cohort's control-cell mean, to see
+    whether later cohorts respond to the treatments differently.  Sessions of
+    participants outside the roster form cohort NULL.  The ranking windows hold at
+    most 2^k rows per cohort."""
+    m = attempts_by_roster(sessions, enrollments, "cohort")
+    return m.select(
+        "cohort", "cell", "cell_order",
+        rank_column("mean_attempts", partition=["cohort"]).alias("position"),
+        "participants", "n", "mean_attempts", "ci95",
+        value_of_key("mean_attempts", "cell", design.control, partition=["cohort"]).alias("control_mean"),
     )
 
 

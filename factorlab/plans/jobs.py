@@ -340,13 +340,18 @@ def sessions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*cols)
 
 
-# Sections, lateness and timing ----------------------------------------------
+# Sections, cohorts, lateness and timing ----------------------------------------------
 
 def attempts_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.attempts_by_section(sessions_table(spark, data_dir, names=False),
                                        read_table(spark, data_dir, "enrollments"))
 
 
+def attempts_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.attempts_by_cohort(sessions_table(spark, data_dir, names=False),
+                                      read_table(spark, data_dir, "enrollments"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.late_arrival_profile(sessions_table(spark, data_dir, names=False))
 

@@ -131,9 +131,35 @@ def test_attempts_by_section_matches_row_level(spark):
     roster = spark.createDataFrame([(1, "01"), (2, "02"), (3, "01")], "participant_id bigint, section string")
     got = {(r.section, r.cell): r for r in attempts_by_section(s, roster).collect()}
     assert set(got) == {(None, "---"), ("01", "---"), ("01", "O--"), ("02", "---")}
+    # The unenrolled demo account and the row without a participant share section
+    # NULL: the row is kept in n, but only the known participant is counted.
     demo = got[(None, "---")]
-    v = np.array([1, 2, 2, 3, 9, 1, 1], dtype=float)
-    assert (demo.participants, demo.n) == (1, 7)
+    v = np.array([1, 2, 2, 3, 9, 1, 1, 7], dtype=float)
+    assert (demo.participants, demo.n) == (1, 8)
     assert demo.mean_attempts == pytest.approx(v.mean())
-    assert demo.ci95 == pytest.approx(1.96 * v.std(ddof=1) / math.sqrt(7))
+    assert demo.ci95 == pytest.approx(1.96 * v.std(ddof=1) / math.sqrt(8))
     assert (got[("01", "O--")].n, got[("01", "O--")].ci95) == (1, 0.0)
+    assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
+
+
+def test_attempts_by_cohort_ranks_within_each_cohort(spark):
+    from factorlab.plans.cohorts import attempts_by_cohort
+    rows = [(1, "---", 0, 3), (1, "---", 0, 5), (2, "O--", 1, 4), (3, "-C-", 2, 4), (3, "-C-", 2, 0),
+            (4, "OCE", 7, 2), (4, "---", 0, 6), (5, "O--", 1, 1), (None, "O--", 1, 9), (6, "---", 0, 2)]
+    s = spark.createDataFrame(rows, "participant_id bigint, cell string, cell_order int, attempts bigint")
+    roster = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (7, 3)],
+                                   "participant_id bigint, cohort int")
+    got = {(r.cohort, r.cell): r for r in attempts_by_cohort(s, roster).collect()}
+    assert set(got) == {(1, "---"), (1, "O--"), (1, "-C-"), (2, "OCE"), (2, "---"), (2, "O--"),
+                        (None, "O--"), (None, "---")}
+    # Cohort 1: O-- and -C- tie at 4.0 and keep cell order; the control (4.0 too) comes first.
+    assert [got[(1, c)].position for c in ("---", "O--", "-C-")] == [1, 2, 3]
+    assert {got[(1, c)].control_mean for c in ("---", "O--", "-C-")} == {4.0}
+    assert got[(1, "---")].ci95 == pytest.approx(1.96 * np.std([3.0, 5.0], ddof=1) / math.sqrt(2))
+    assert [got[(2, c)].position for c in ("O--", "OCE", "---")] == [1, 2, 3]
+    assert got[(2, "OCE")].control_mean == 6.0
+    # Participant 6 is not enrolled and one row has no participant: both form cohort NULL,
+    # which has its own control mean; cohort 3 has no sessions and no rows.
+    assert (got[(None, "O--")].participants, got[(None, "O--")].n) == (0, 1)
+    assert got[(None, "O--")].control_mean == 2.0
+    assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
