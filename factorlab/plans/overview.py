@@ -24,28 +24,37 @@ def study_overview(sessions: DataFrame, survey: DataFrame) -> DataFrame:
 def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:
     """Exact distinct participants and rows per study population, overall ('*')
     and per cell: 'sessions' (S), 'attempted' (D), 'surveyed' (U) and
-    'surveyed_with_attempts' (U responses of participants with a D row)."""
-    d_people = sessions.where((F.col("attempts") > 0) & F.col("participant_id").isNotNull()) \
-                       .select("participant_id").distinct()
-    parts = [
-        sessions.select(F.lit("sessions").alias("population"), "cell", "participant_id"),
-        sessions.where(F.col("attempts") > 0).select(F.lit("attempted").alias("population"), "cell",
-                                                     "participant_id"),
-        survey.select(F.lit("surveyed").alias("population"), "cell", "participant_id"),
-        survey.join(d_people, "participant_id", "left_semi")
-              .select(F.lit("surveyed_with_attempts").alias("population"), "cell", "participant_id"),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    rolled = long.rollup("population", "cell").agg(
-        F.count_distinct("participant_id").alias("participants"),
-        F.count(F.lit(1)).alias("rows"),
-        F.grouping_id().alias("_gid"),
-    ).where(F.col("_gid") < 3)
-    return rolled.select("population",
-                         F.when(F.col("_gid") == 1, F.lit("*")).otherwise(F.col("cell")).alias("cell"),
-                         "participants", "rows")
+    'surveyed_with_attempts' (U responses of participants with a D row).
+
+    S is reduced to one row per (cell, participant) with its row and
+    attempted-row counts, combined on each task before the shuffle, and both
+    session populations are read off that one table.  Every population is then
+    counted from participant-sized rows: a rollup gives one row per participant
+    and cell and one per participant overall, so plain counts replace distinct
+    aggregates.
+    """
+    people = sessions.groupBy("cell", "participant_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("attempts") > 0).alias("attempted"))
+    populations = F.array(F.struct(F.lit("sessions").alias("population"), F.col("rows").alias("rows")),
+                          F.struct(F.lit("attempted").alias("population"), F.col("attempted").alias("rows")))
+    in_sessions = (people.select("cell", "participant_id", F.inline(populations))
+                   .where(F.col("rows") > 0).select("population", "cell", "participant_id", "rows"))
+    attempters = (in_sessions.where((F.col("population") == "attempted") & F.col("participant_id").isNotNull())
+                  .select("participant_id", F.lit(True).alias("_attempter")).distinct())
+    responders = (survey.groupBy("cell", "participant_id").agg(F.count(F.lit(1)).alias("rows"))
+                  .join(attempters, "participant_id", "left"))
+    surveyed = F.array(F.struct(F.lit("surveyed").alias("population"), F.col("rows").alias("rows")),
+                       F.struct(F.lit("surveyed_with_attempts").alias("population"),
+                                F.when(F.col("_attempter"), F.col("rows")).otherwise(F.lit(0)).alias("rows")))
+    in_survey = (responders.select("cell", "participant_id", F.inline(surveyed))
+                 .where(F.col("rows") > 0).select("population", "cell", "participant_id", "rows"))
+    long = in_sessions.unionByName(in_survey)
+    # Grouping id 0: one row per (population, participant, cell); 1: per (population, participant).
+    levels = long.rollup("population", "participant_id", "cell").agg(
+        F.sum("rows").alias("rows"), F.grouping_id().alias("_gid")).where(F.col("_gid") < 2)
+    return levels.groupBy(
+        "population", F.when(F.col("_gid") == 1, F.lit("*")).otherwise(F.col("cell")).alias("cell"),
+    ).agg(F.count("participant_id").alias("participants"), F.sum("rows").alias("rows"))
 
 
 def participants_by_cell_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
