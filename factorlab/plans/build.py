@@ -4,6 +4,7 @@ analysis as its own table."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,12 @@ from factorlab.sources.sessions import clean_sessions, normalize_columns
 from factorlab.sources.survey import load_survey, survey_responses
 from factorlab.storage import write_table
 
+# Tables written at the same time.  Each analysis is a small job over stored
+# intermediates, and Spark runs jobs submitted from separate threads side by
+# side, so several at once keep the executors busy instead of idling between
+# the few stages of each job.
+CONCURRENT_WRITES = 8
+
 
 @dataclass(frozen=True)
 class Shared:
@@ -71,43 +78,58 @@ ANALYSES: dict[str, Analysis] = {
 }
 
 
-def prepare_shared(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame, work_dir: str) -> Shared:
+def _store_all(tables: dict[str, DataFrame], work: str, concurrency: int) -> dict[str, DataFrame]:
+    """Write independent tables to `<work>/<name>` side by side; each read back."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = {name: pool.submit(write_table, df, f"{work}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def prepare_shared(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame, work_dir: str,
+                   concurrency: int = CONCURRENT_WRITES) -> Shared:
     """Build and store the catalog, S, U and the shared intermediates under work_dir.
 
     Each is written once and read back, which cuts the lineage: later analyses
     start from stored rows, and a lost executor costs only the step it was on.
+    U and the four intermediates depend only on the stored S, so they are
+    written side by side.
     """
     work = work_dir.rstrip("/")
     catalog = write_table(load_catalog(configs), f"{work}/catalog")
     s = write_table(clean_sessions(sessions_raw, catalog), f"{work}/sessions")
-    u = write_table(load_survey(survey_raw, s), f"{work}/survey")
+    stored = _store_all({
+        "survey": load_survey(survey_raw, s),
+        "cell_measures": cells.cell_measures(s),
+        "cell_counts": distributions.attempt_counts(s, ("cell", "cell_order")),
+        "name_counts": distributions.attempt_counts(s, ("problem_name",)),
+        "participant_metrics": participants.participant_metrics(s),
+    }, work, concurrency)
     return Shared(
-        sessions=s, survey=u, catalog=catalog,
-        measures=write_table(cells.cell_measures(s), f"{work}/cell_measures"),
-        cell_counts=write_table(distributions.attempt_counts(s, ("cell", "cell_order")), f"{work}/cell_counts"),
-        name_counts=write_table(distributions.attempt_counts(s, ("problem_name",)), f"{work}/name_counts"),
-        metrics=write_table(participants.participant_metrics(s), f"{work}/participant_metrics"),
+        sessions=s, survey=stored["survey"], catalog=catalog, measures=stored["cell_measures"],
+        cell_counts=stored["cell_counts"], name_counts=stored["name_counts"],
+        metrics=stored["participant_metrics"],
     )
 
 
 def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame,
-                        out_dir: str, work_dir: str) -> DataFrame:
+                        out_dir: str, work_dir: str, concurrency: int = CONCURRENT_WRITES) -> DataFrame:
     """Write every analysis to `<out_dir>/<analysis>` (replacing earlier output)
-    and return (analysis, row_count) per written table.
+    and return (analysis, row_count) per written table, in report order.
 
     Required input columns are checked before anything is read or written.  The
     catalog, the clean sessions S, the scored survey U and the shared per-cell,
     per-value and per-participant intermediates are computed once (see
-    prepare_shared); each analysis then reads those small stored tables.
+    prepare_shared); each analysis then reads those small stored tables, and up
+    to `concurrency` analyses are written at the same time.
     """
     normalize_columns(sessions_raw, source="sessions")
     survey_responses(survey_raw, DEFAULT_SCALE)
     spark = sessions_raw.sparkSession
-    shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir)
-    counts = []
-    for name, analysis in ANALYSES.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        analysis(shared).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir, concurrency)
+    out = out_dir.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = {name: pool.submit(lambda df, path: write_table(df, path).count(), analysis(shared), f"{out}/{name}")
+                   for name, analysis in ANALYSES.items()}
+        counts = [(name, futures[name].result()) for name in ANALYSES]
     return spark.createDataFrame(counts, "analysis string, row_count bigint").select(
         "analysis", F.col("row_count").cast("bigint"))
