@@ -1,4 +1,5 @@
-"""Analyses by class section and sign-up cohort, ingestion lateness and survey completion time."""
+"""Analyses by class section, sign-up cohort and term week, ingestion lateness and survey
+completion time."""
 
 from __future__ import annotations
 
@@ -54,20 +55,49 @@ def attempts_by_section(sessions: DataFrame, enrollments: DataFrame) -> DataFram
     return attempts_by_roster(sessions, enrollments, "section")
 
 
+def _ranked_within(m: DataFrame, group: str, design: Design) -> DataFrame:
+    """Per-group flagship layout: rank by mean ascending inside each group (ties by
+    cell order) and the group's control-cell mean; windows hold at most 2^k rows."""
+    return m.select(
+        group, "cell", "cell_order",
+        rank_column("mean_attempts", partition=[group]).alias("position"),
+        "participants", "n", "mean_attempts", "ci95",
+        value_of_key("mean_attempts", "cell", design.control, partition=[group]).alias("control_mean"),
+    )
+
+
 def attempts_by_cohort(sessions: DataFrame, enrollments: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """The flagship per-cell attempts table within each weekly sign-up cohort: mean
     attempts with a 95% interval per cohort and cell over D, ranked ascending inside
     the cohort (ties by cell order), beside that cohort's control-cell mean, to see
     whether later cohorts respond to the treatments differently.  Sessions of
-    participants outside the roster form cohort NULL.  The ranking windows hold at
-    most 2^k rows per cohort."""
-    m = attempts_by_roster(sessions, enrollments, "cohort")
-    return m.select(
-        "cohort", "cell", "cell_order",
-        rank_column("mean_attempts", partition=["cohort"]).alias("position"),
-        "participants", "n", "mean_attempts", "ci95",
-        value_of_key("mean_attempts", "cell", design.control, partition=["cohort"]).alias("control_mean"),
-    )
+    participants outside the roster form cohort NULL."""
+    return _ranked_within(attempts_by_roster(sessions, enrollments, "cohort"), "cohort", design)
+
+
+def attempts_by_week(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """The flagship per-cell attempts table within each week of the term: D grouped
+    by the Monday starting the week of logged_at (session time zone) and cell, with
+    a 95% interval, the rank inside the week and the week's control-cell mean, to
+    see whether effects drift as the term goes on.  Rows without logged_at form
+    week NULL.
+
+    As in attempts_by_roster, D is first reduced per (week, cell, participant),
+    combined on each task, so distinct participants are plain counts and the
+    interval comes from exact sums.
+    """
+    a = F.col("attempts").cast("decimal(38,0)")
+    week = F.date_trunc("week", F.col("logged_at")).cast("date")
+    per_person = (sessions.where(F.col("attempts") > 0)
+                  .groupBy(week.alias("week"), "cell", "cell_order", "participant_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
+    g = per_person.groupBy("week", "cell", "cell_order").agg(
+        F.count("participant_id").alias("participants"), F.sum("n").alias("n"),
+        F.sum("s").alias("s"), F.sum("ss").alias("ss"))
+    mean, ci = pooled_mean_ci()
+    m = g.select("week", "cell", "cell_order", "participants", F.col("n").cast("bigint").alias("n"),
+                 mean.alias("mean_attempts"), ci.alias("ci95"))
+    return _ranked_within(m, "week", design)
 
 
 def late_arrival_profile(sessions: DataFrame) -> DataFrame:

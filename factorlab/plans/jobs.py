@@ -352,6 +352,10 @@ def attempts_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "enrollments"))
 
 
+def attempts_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.attempts_by_week(sessions_table(spark, data_dir, names=False))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.late_arrival_profile(sessions_table(spark, data_dir, names=False))
 

@@ -163,3 +163,29 @@ def test_attempts_by_cohort_ranks_within_each_cohort(spark):
     assert (got[(None, "O--")].participants, got[(None, "O--")].n) == (0, 1)
     assert got[(None, "O--")].control_mean == 2.0
     assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
+
+
+def test_attempts_by_week_splits_on_monday_in_utc(spark):
+    import datetime as dt
+    from factorlab.plans.cohorts import attempts_by_week
+    utc = dt.timezone.utc
+    sunday = dt.datetime(2026, 3, 8, 23, 59, 59, tzinfo=utc)
+    monday = dt.datetime(2026, 3, 9, 0, 0, 0, tzinfo=utc)
+    rows = [(1, "---", 0, 2, sunday), (1, "---", 0, 4, sunday), (2, "O--", 1, 1, sunday),
+            (1, "---", 0, 6, monday), (3, "O--", 1, 3, monday), (None, "O--", 1, 5, monday),
+            (4, "---", 0, 7, None), (4, "---", 0, 0, monday)]
+    s = spark.createDataFrame(rows, "participant_id bigint, cell string, cell_order int, attempts bigint, "
+                                    "logged_at timestamp")
+    got = {(r.week, r.cell): r for r in attempts_by_week(s).collect()}
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
+    assert set(got) == {(first, "---"), (first, "O--"), (second, "---"), (second, "O--"), (None, "---")}
+    # Week of 2 March: O-- (1.0) ranks before the control (3.0).
+    assert [got[(first, c)].position for c in ("O--", "---")] == [1, 2]
+    assert got[(first, "---")].ci95 == pytest.approx(1.96 * np.std([2.0, 4.0], ddof=1) / math.sqrt(2))
+    assert got[(first, "O--")].control_mean == 3.0
+    # Week of 9 March: the row without a participant counts in n but not in participants.
+    assert (got[(second, "O--")].participants, got[(second, "O--")].n) == (1, 2)
+    assert got[(second, "O--")].mean_attempts == 4.0
+    assert [got[(second, c)].position for c in ("O--", "---")] == [1, 2]
+    assert (got[(None, "---")].n, got[(None, "---")].control_mean) == (1, 7.0)
+    assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
