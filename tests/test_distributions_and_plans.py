@@ -189,3 +189,20 @@ def test_attempts_by_week_splits_on_monday_in_utc(spark):
     assert [got[(second, c)].position for c in ("O--", "---")] == [1, 2]
     assert (got[(None, "---")].n, got[(None, "---")].control_mean) == (1, 7.0)
     assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
+
+
+def test_plans_avoid_row_copies_cross_joins_and_repeated_scans(spark, test_data_root):
+    from factorlab.plans.cells import cell_measures
+    data_dir = os.path.join(test_data_root, "sf0.001")
+    # Per-cell measures count distinct participants twice; they must not copy every
+    # session row per distinct expression (an Expand over the fact table).
+    measures = cell_measures(jobs.sessions_table(spark, data_dir, names=False))
+    assert "Expand" not in measures._jdf.queryExecution().optimizedPlan().toString()
+    # Assignment expands participants into topics without a product join.
+    assigned = jobs.balanced_assignment_job(spark, data_dir)
+    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    # Sample sizes read the session table for the per-participant counts and the survey's
+    # treatment only, not once per population.
+    sizes = jobs.sample_sizes(spark, data_dir)
+    assert 1 <= sizes._jdf.queryExecution().executedPlan().toString().count("judge_sessions.parquet") <= 3
