@@ -85,6 +85,11 @@ def _store_all(tables: dict[str, DataFrame], work: str, concurrency: int) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
+def _written_rows(df: DataFrame, path: str) -> int:
+    """Write df to path and count the stored rows (read from the Parquet footers)."""
+    return write_table(df, path).count()
+
+
 def prepare_shared(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame, work_dir: str,
                    concurrency: int = CONCURRENT_WRITES) -> Shared:
     """Build and store the catalog, S, U and the shared intermediates under work_dir.
@@ -128,7 +133,7 @@ def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs:
     shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir, concurrency)
     out = out_dir.rstrip("/")
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        futures = {name: pool.submit(lambda df, path: write_table(df, path).count(), analysis(shared), f"{out}/{name}")
+        futures = {name: pool.submit(_written_rows, analysis(shared), f"{out}/{name}")
                    for name, analysis in ANALYSES.items()}
         counts = [(name, futures[name].result()) for name in ANALYSES]
     return spark.createDataFrame(counts, "analysis string, row_count bigint").select(
