@@ -23,30 +23,39 @@ def browser_timestamp(text: Column | str) -> Column:
                                                   F.lit("MMM dd yyyy HH:mm:ss Z")))
 
 
+def _participant_moments(sessions: DataFrame, keys: list) -> DataFrame:
+    """D reduced to one row per (keys, participant) with count, exact sum and sum of
+    squares of attempts, combined on each task before the shuffle, so a
+    participant owning a large share of the rows costs one row per task."""
+    a = F.col("attempts").cast("decimal(38,0)")
+    return (sessions.where(F.col("attempts") > 0).groupBy(*keys, "participant_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
+
+
+def _pooled_by(per_person: DataFrame, keys: list) -> DataFrame:
+    """Participants, n, mean attempts and 95% interval per group of keys, pooled from
+    per-participant moments; each participant is one row per group, so a plain
+    count gives the distinct participants (unknown ones are not counted)."""
+    g = per_person.groupBy(*keys).agg(
+        F.count("participant_id").alias("participants"), F.sum("n").alias("n"),
+        F.sum("s").alias("s"), F.sum("ss").alias("ss"))
+    mean, ci = pooled_mean_ci()
+    return g.select(*keys, "participants", F.col("n").cast("bigint").alias("n"),
+                    mean.alias("mean_attempts"), ci.alias("ci95"))
+
+
 def attempts_by_roster(sessions: DataFrame, enrollments: DataFrame, group: str) -> DataFrame:
     """Mean attempts with a 95% interval per value of a roster column `group` and
     cell over D.  Rows whose participant is not enrolled (or unknown) fall in group
     NULL, so the groups of a cell add up to the cell's n.
 
-    D is first reduced to one row per (participant, cell) holding count, sum and
-    sum of squares, combined on each task before the shuffle, so the join to the
-    roster moves participant-sized data and a participant owning a large share of
-    the rows costs one row; the roster has one row per participant, so each
-    (group, cell) then holds distinct participants and a plain count suffices.
-    The interval is rebuilt from the exact sums.
+    D is first reduced per (cell, participant), so the join to the roster (one row
+    per participant) moves participant-sized data; the interval is rebuilt from
+    the exact sums.
     """
-    a = F.col("attempts").cast("decimal(38,0)")
-    per_person = (sessions.where(F.col("attempts") > 0)
-                  .groupBy("participant_id", "cell", "cell_order")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
-    roster = enrollments.select("participant_id", group)
-    joined = per_person.join(roster, "participant_id", "left")
-    g = joined.groupBy(group, "cell", "cell_order").agg(
-        F.count("participant_id").alias("participants"), F.sum("n").alias("n"),
-        F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-    mean, ci = pooled_mean_ci()
-    return g.select(group, "cell", "cell_order", "participants", F.col("n").cast("bigint").alias("n"),
-                    mean.alias("mean_attempts"), ci.alias("ci95"))
+    per_person = _participant_moments(sessions, ["cell", "cell_order"])
+    joined = per_person.join(enrollments.select("participant_id", group), "participant_id", "left")
+    return _pooled_by(joined, [group, "cell", "cell_order"])
 
 
 def attempts_by_section(sessions: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -80,24 +89,10 @@ def attempts_by_week(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> Da
     by the Monday starting the week of logged_at (session time zone) and cell, with
     a 95% interval, the rank inside the week and the week's control-cell mean, to
     see whether effects drift as the term goes on.  Rows without logged_at form
-    week NULL.
-
-    As in attempts_by_roster, D is first reduced per (week, cell, participant),
-    combined on each task, so distinct participants are plain counts and the
-    interval comes from exact sums.
-    """
-    a = F.col("attempts").cast("decimal(38,0)")
-    week = F.date_trunc("week", F.col("logged_at")).cast("date")
-    per_person = (sessions.where(F.col("attempts") > 0)
-                  .groupBy(week.alias("week"), "cell", "cell_order", "participant_id")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
-    g = per_person.groupBy("week", "cell", "cell_order").agg(
-        F.count("participant_id").alias("participants"), F.sum("n").alias("n"),
-        F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-    mean, ci = pooled_mean_ci()
-    m = g.select("week", "cell", "cell_order", "participants", F.col("n").cast("bigint").alias("n"),
-                 mean.alias("mean_attempts"), ci.alias("ci95"))
-    return _ranked_within(m, "week", design)
+    week NULL.  As in attempts_by_roster, D is first reduced per participant."""
+    keys = ["week", "cell", "cell_order"]
+    dated = sessions.withColumn("week", F.date_trunc("week", F.col("logged_at")).cast("date"))
+    return _ranked_within(_pooled_by(_participant_moments(dated, keys), keys), "week", design)
 
 
 def late_arrival_profile(sessions: DataFrame) -> DataFrame:
