@@ -48,13 +48,13 @@ def rank_column(metric: str | Column, order_col: str = "cell_order", digits: int
 
 
 def pooled_mean_ci(n: str = "n", s: str = "s", ss: str = "ss") -> tuple[Column, Column]:
-    """Mean and 95% half-width 1.96*s/sqrt(n) rebuilt from the exact count, sum
-    and sum of squares of a group (sums as decimals, so partial sums from any
-    number of tasks or sub-groups combine without rounding).  The half-width is
-    0 when n <= 1 and the mean NULL when n is 0, as with mean_ci_aggs."""
+    """Mean and 95% half-width 1.96*s/sqrt(n) rebuilt from the count, sum and sum
+    of squares of a group (sums as doubles: exact for whole numbers while below
+    2^53, and without overflow beyond).  The half-width is 0 when n <= 1 and the
+    mean NULL when n is 0, as with mean_ci_aggs."""
     nd = F.col(n).cast("double")
-    var = (F.col(n).cast("decimal(38,0)") * F.col(ss) - F.col(s) * F.col(s)).cast("double") / (nd * (nd - 1))
-    return (F.col(s).cast("double") / nd,
+    var = (F.col(ss) - F.col(s) * (F.col(s) / nd)) / (nd - 1)
+    return (F.col(s) / nd,
             F.when(F.col(n) > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / nd)).otherwise(F.lit(0.0)))
 
 

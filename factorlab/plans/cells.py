@@ -24,7 +24,7 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
 
     rows: S rows; n, mean_attempts, ci95, attempts_n, solved_attempted and
     participants_attempted are over D; solved_all and participants_all over S.
-    s and ss are the exact sum and sum of squares of attempts over D (decimals),
+    s and ss are the sum and sum of squares of attempts over D (doubles),
     from which pooled means and intervals over several cells are rebuilt.
 
     The result has one row per cell, so it can be stored once and shared by every
@@ -39,13 +39,13 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
     """
     attempted = F.col("attempts") > 0
     a = F.when(attempted, F.col("attempts"))
-    exact = a.cast("decimal(38,0)")
+    value = a.cast("double")
     per_participant = sessions.groupBy("cell", "cell_order", "participant_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(a).alias("n"),
         F.sum(a).alias("attempts_n"),
-        F.sum(exact).alias("s"),
-        F.sum(exact * exact).alias("ss"),
+        F.sum(value).alias("s"),
+        F.sum(value * value).alias("ss"),
         F.count_if(attempted & F.col("solved")).alias("solved_attempted"),
         F.count_if(F.col("solved")).alias("solved_all"),
     )

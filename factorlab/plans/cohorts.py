@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.design import DEFAULT_DESIGN, Design
+from factorlab.design import DEFAULT_DESIGN, Z95, Design
 from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 
 # Browser date text: "Fri Jun 05 2026 00:02:24 GMT+0000 (zone name in any language)".
@@ -27,7 +27,7 @@ def _participant_moments(sessions: DataFrame, keys: list) -> DataFrame:
     """D reduced to one row per (keys, participant) with count, exact sum and sum of
     squares of attempts, combined on each task before the shuffle, so a
     participant owning a large share of the rows costs one row per task."""
-    a = F.col("attempts").cast("decimal(38,0)")
+    a = F.col("attempts").cast("double")
     return (sessions.where(F.col("attempts") > 0).groupBy(*keys, "participant_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss")))
 
@@ -95,6 +95,24 @@ def attempts_by_week(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> Da
     return _ranked_within(_pooled_by(_participant_moments(dated, keys), keys), "week", design)
 
 
+def solve_rate_by_week(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Percent of attempted sessions solved per cell within each week of the term, with a
+    95% interval, the rank inside the week and the week's control-cell percentage, to see
+    whether effects on solving drift.  Weeks start on Monday in UTC, whatever the session's
+    time zone; rows without logged_at form week NULL."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    counts = sessions.where(F.col("attempts") > 0).groupBy(
+        F.trunc(day, "week").alias("week"), "cell", "cell_order").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("solved").alias("solved"))
+    rate = counts.withColumn("solve_pct", 100.0 * F.col("solved") / F.col("n"))
+    # The sample variance of values that are 100 or 0 follows from their mean.
+    variance = F.col("solve_pct") * (100.0 - F.col("solve_pct")) / (F.col("n") - 1)
+    return rate.select(
+        "week", "cell", rank_column("solve_pct", partition=["week"]).alias("position"), "n", "solved", "solve_pct",
+        F.when(F.col("n") > 1, F.lit(Z95) * F.sqrt(variance)).otherwise(F.lit(0.0)).alias("ci95"),
+        value_of_key("solve_pct", "cell", design.control, partition=["week"]).alias("control_solve_pct"))
+
+
 def late_arrival_profile(sessions: DataFrame) -> DataFrame:
     """Rows per cell by whole days between logged_at and ingested_at (NULL when
     logged_at is missing), with each bucket's share of the cell's rows: how late

@@ -16,7 +16,7 @@ from factorlab.operators.assignment import assignment_load, balanced_assignment,
 from factorlab.operators.upsert import merge_latest
 from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
-from factorlab.storage import job_folder, run_folder, write_table
+from factorlab.storage import job_folder, run_folder, table_version, write_table
 from factorlab.operators.treatment import participant_treatment
 from factorlab.plans import cells, cohorts, distributions, exercises, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
@@ -26,10 +26,8 @@ from factorlab.sources.tables import read_table
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog, cached: it is a small dimension (one row per exercise) that
-    every named analysis sizes, broadcasts and joins, and Spark reuses the cached
-    rows for every later plan over the same config files."""
-    return load_catalog(read_table(spark, data_dir, "exercise_configs")).cache()
+    """The catalog of the present config files."""
+    return load_catalog(read_table(spark, data_dir, "exercise_configs"))
 
 
 def sessions_table(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
@@ -288,8 +286,9 @@ def export_sessions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_results_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every analysis written to a fresh run folder; one row per written table."""
-    run = run_folder(spark, "study_results")
+    """Every analysis written to the input folder's result tables, replacing those of an
+    earlier run; one row per written table."""
+    run = job_folder(spark, "study_results", data_dir)
     return build_study_results(read_table(spark, data_dir, "judge_sessions"),
                                read_table(spark, data_dir, "sus_responses"),
                                read_table(spark, data_dir, "exercise_configs"),
@@ -327,9 +326,11 @@ UPSERT_ORDER = ("logged_at", "ingested_at")
 
 def sessions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge S into a stored table keyed on (participant_id, problem_id), one batch
-    per calendar quarter of ingestion, in ingestion order."""
+    per calendar quarter of ingestion, in ingestion order.  The stored table belongs to
+    the present input files; when those change, a new one is merged from all rows."""
     s = sessions_table(spark, data_dir).drop("cell_order")
-    table = job_folder(spark, "sessions_upsert_latest", data_dir)
+    version = table_version(spark, f"{data_dir}/judge_sessions.parquet")
+    table = f"{job_folder(spark, 'sessions_upsert_latest', data_dir)}/{version}"
     quarter = F.concat_ws("-Q", F.year("ingested_at").cast("string"), F.quarter("ingested_at").cast("string"))
     quarters = [r[0] for r in s.select(quarter.alias("q")).distinct().orderBy("q").collect()]
     current = merge_latest(s.limit(0), table, "empty", UPSERT_KEYS, UPSERT_ORDER)
@@ -356,6 +357,10 @@ def attempts_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.attempts_by_week(sessions_table(spark, data_dir, names=False))
 
 
+def solve_rate_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.solve_rate_by_week(sessions_table(spark, data_dir, names=False))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.late_arrival_profile(sessions_table(spark, data_dir, names=False))
 

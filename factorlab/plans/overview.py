@@ -52,9 +52,16 @@ def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:
     # Grouping id 0: one row per (population, participant, cell); 1: per (population, participant).
     levels = long.rollup("population", "participant_id", "cell").agg(
         F.sum("rows").alias("rows"), F.grouping_id().alias("_gid")).where(F.col("_gid") < 2)
-    return levels.groupBy(
+    counted = levels.groupBy(
         "population", F.when(F.col("_gid") == 1, F.lit("*")).otherwise(F.col("cell")).alias("cell"),
     ).agg(F.count("participant_id").alias("participants"), F.sum("rows").alias("rows"))
+    # An empty population has its overall row, too.
+    none = F.lit(0).cast("bigint")
+    names = F.array(*map(F.lit, ("sessions", "attempted", "surveyed", "surveyed_with_attempts")))
+    every = sessions.sparkSession.range(1).select(F.explode(names).alias("population"), F.lit("*").alias("cell"),
+                                                  none.alias("participants"), none.alias("rows"))
+    return counted.unionByName(every).groupBy("population", "cell").agg(
+        F.sum("participants").alias("participants"), F.sum("rows").alias("rows"))
 
 
 def participants_by_cell_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -102,8 +102,12 @@ def sus_trend_panels(sessions: DataFrame | None, survey: DataFrame, metrics: Dat
               .select("_p.metric", "participant_id", "sus", "_p.x").where(F.col("x").isNotNull())
     fit = linear_fit(long, "x", "sus", ["metric"])
     people = long.groupBy("metric").agg(F.count_distinct("participant_id").alias("participants"))
-    out = fit.join(people, "metric", "inner")
-    return out.select("metric", F.col("n_points").alias("points"), "participants", "slope", "intercept",
+    # Both panels have a row, also without points.
+    names = survey.sparkSession.range(1).select(F.explode(F.array(F.lit("mean_attempts"), F.lit("attempts_per_solve"))).alias("metric"))
+    out = names.join(fit.join(people, "metric"), "metric", "left")
+    none = F.lit(0).cast("bigint")
+    return out.select("metric", F.coalesce("n_points", none).alias("points"), F.coalesce("participants", none).alias("participants"),
+                      "slope", "intercept",
                       F.max("max_x").over(Window.partitionBy()).alias("max_x_shared"))
 
 

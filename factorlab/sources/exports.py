@@ -23,8 +23,8 @@ FIELDS = {
 }
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
-# A quoted field, removed before counting the separators of a line.
-_QUOTED = r'"([^"]|"")*"'
+# Appended to a line as one more field, so that its place tells how many fields the line has.
+_END = "\x1fend of line\x1f"
 
 
 def decode_text(body: Column) -> Column:
@@ -41,10 +41,15 @@ def _fields(line: Column, width: int) -> Column:
     Quoted fields may hold commas and doubled quotes.  An empty field is the empty
     string; positions past the end of the line are NULL.
     """
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    present = F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
-    return F.array(*[F.when(F.lit(i) < present, F.coalesce(parsed[f"c{i}"], F.lit(""))) for i in range(width)])
+    schema = ", ".join(f"c{i} string" for i in range(width + 1))
+    parsed = F.from_csv(F.concat(line, F.lit("," + _END)), schema, _CSV_OPTIONS)
+    values = F.array(*[F.coalesce(parsed[f"c{i}"], F.lit("")) for i in range(width + 1)])
+
+    def present(found: Column) -> Column:
+        fields = F.coalesce(F.nullif(F.array_position(found, _END), F.lit(0)), F.lit(width + 1)) - 1
+        return F.transform(found, lambda x, i: F.when(i < fields, x))
+
+    return F.slice(F.transform(F.array(values), present)[0], 1, width)
 
 
 def scan_exports(files: DataFrame) -> DataFrame:

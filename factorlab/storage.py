@@ -39,6 +39,12 @@ def source_key(path: str) -> str:
     return hashlib.md5(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A short name for the present files of a table: their paths, sizes and modification times."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").collect()
+    return hashlib.md5(repr(sorted(map(tuple, files))).encode("utf-8")).hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for the state of `job` over the inputs in data_dir."""
     return f"{shared_folder(spark)}/factorlab/{job}/{source_key(data_dir)}"
@@ -57,7 +63,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at path, or None when nothing has been written there; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

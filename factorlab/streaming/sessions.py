@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from factorlab.design import DEFAULT_DESIGN, Design, Z95
-from factorlab.operators.stats import rank_column, value_of_key
+from factorlab.design import DEFAULT_DESIGN, Design
+from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 from factorlab.sources.sessions import clean_sessions
 from factorlab.storage import read_if_exists
 
@@ -46,14 +46,10 @@ def _cell_result(moments: DataFrame, design: Design) -> DataFrame:
     totals = moments.groupBy("cell", "cell_order").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"),
         F.sum("new_participants").alias("participants"))
-    n = F.col("n").cast("double")
-    # Sample variance from exact integer sums: (n*ss - s^2) / (n(n-1)).
-    var = ((F.col("n").cast("decimal(38,0)") * F.col("ss") - F.col("s") * F.col("s")).cast("double")
-           / (n * (n - 1)))
+    mean, ci = pooled_mean_ci()
     out = totals.select(
         "cell", "cell_order", F.col("n").cast("bigint").alias("n"),
-        (F.col("s").cast("double") / n).alias("mean_attempts"),
-        F.when(F.col("n") > 1, F.lit(Z95) * F.sqrt(F.greatest(var, F.lit(0.0)) / n)).otherwise(F.lit(0.0)).alias("ci95"),
+        mean.alias("mean_attempts"), ci.alias("ci95"),
         F.col("participants").cast("bigint").alias("participants"),
     )
     out = out.withColumn("position", rank_column("mean_attempts")) \
@@ -88,7 +84,7 @@ def live_attempts_by_cell(spark: SparkSession, source: str, schema: StructType,
         pairs.write.mode("overwrite").parquet(f"{state}/pairs/batch_id={batch_id}")
         fresh = (session.read.parquet(f"{state}/pairs/batch_id={batch_id}")
                  .groupBy("cell").agg(F.count(F.lit(1)).alias("new_participants")))
-        a = F.col("attempts").cast("decimal(38,0)")
+        a = F.col("attempts").cast("double")
         moments = batch.groupBy("cell", "cell_order").agg(
             F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss"))
         moments = moments.join(fresh, "cell", "left").fillna(0, ["new_participants"])
