@@ -86,7 +86,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 def learn_languages(docs: DataFrame, label_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE,
                     id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Fit on up to per_language documents of each label; rows without text or label are not used."""
-    rows = labelled_sample(docs, label_col, per_language, id_col=id_col, text_col=text_col)
+    rows = labelled_sample(docs, docs, label_col, per_language, id_col=id_col, text_col=text_col)
     return fit([t for t, _ in rows], [label for _, label in rows])
 
 

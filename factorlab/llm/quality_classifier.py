@@ -120,10 +120,11 @@ def fit(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7
     return network
 
 
-def learn_quality(docs: DataFrame, label_col: str = "quality", per_label: int = SAMPLE_PER_LABEL,
+def learn_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_label: int = SAMPLE_PER_LABEL,
                   id_col: str = "doc_id", text_col: str = "text") -> ByteNetwork:
-    """Fit on up to per_label documents of each label (0 or 1); rows without text or label are not used."""
-    rows = labelled_sample(docs, label_col, per_label, id_col=id_col, text_col=text_col)
+    """Fit on up to per_label documents of each label (0 or 1) that `labels` gives by id; documents
+    without text or label are not used."""
+    rows = labelled_sample(docs, labels, label_col, per_label, id_col=id_col, text_col=text_col)
     return fit([t for t, _ in rows], [label for _, label in rows])
 
 

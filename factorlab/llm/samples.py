@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label_col: str, per_label: int, max_rows: int = 10_000,
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int, max_rows: int = 10_000,
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, object]]:
     """(text, label) of up to per_label documents of each label, and max_rows in all.
 
-    The choice follows a hash of the id, so it is the same on every run.  Only ids and
-    labels are ranked; the texts of the chosen rows are then read whole.  Rows without
-    text or label are left out."""
-    usable = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    The choice follows a hash of the id, so it is the same on every run.  `labels` holds ids
+    with their label and may be docs itself; only it is ranked, and the whole texts of the
+    chosen rows are then read without a shuffle.  Rows without text or label are left out."""
+    if text_col in labels.columns:
+        labels = labels.where(F.col(text_col).isNotNull())
     mixed = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
-    thin = usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), mixed.alias("h"))
+    thin = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), mixed.alias("h"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("h", "id"))
     chosen = thin.withColumn("rank", rank).where(F.col("rank") <= per_label).orderBy("rank", "h").limit(max_rows)
-    texts = usable.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("rank", "h", "text", "label").collect()
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.rank, r.h, r.text))]
