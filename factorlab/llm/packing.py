@@ -9,12 +9,14 @@ bounded, so no task ever holds the whole corpus.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ FAN_IN = 8
 #: A sequence with at most this many free tokens is final.
 SLACK_TOKENS = 8
 #: Words whose ids a worker keeps.
-MAX_WORDS = 600_000
+MAX_WORDS = 900_000
 
 
 class WordIds(dict):
@@ -55,8 +57,8 @@ class WordIds(dict):
             self[""] = b""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
         return (b"".join(map(self.__getitem__, words)) for words in split)
 
 
@@ -75,6 +77,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, sequence_to
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[list[list]]) -> Iterable[dict]:
+        gc.disable()  # the words kept hold no cycles, and looking through them again and again is slow
         encoder = word_ids(tokenizer_json)
         for all_ids, all_texts in batches:
             for k in range(0, len(all_ids), 1000):
