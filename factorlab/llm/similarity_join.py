@@ -153,12 +153,12 @@ def rare_prefixes(sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def boundary(prefixes: DataFrame, threshold: int) -> int:
-    """The largest size of a small set: where subsets enumerated by small sets plus lists scanned
-    by large ones (and by the small ones they may meet) cost least.  Sizes are summed in classes
-    a tenth apart, of which there are a few hundred at most."""
-    scanned = F.aggregate(F.slice("prefix", F.lit(1), F.col("take")), F.lit(0).cast("long"), lambda a, x: a + x["sets"])
+    """The largest size of a small set: where the rows for all sets cost least.  A small set sends
+    a row for each subset.  A large set, and a small one that may meet it, sends a row for each
+    shingle and gets a candidate to verify from its list.  Sizes are summed in classes a tenth
+    apart, of which there are a few hundred at most."""
     classes = prefixes.groupBy(F.floor(F.log(1.1, "n")).alias("class")).agg(
-        F.max("n").alias("n"), F.sum(F.col("take") * (F.col("take") + 1) / 2).alias("subsets"), F.sum(scanned).alias("lists"))
+        F.max("n").alias("n"), F.sum(F.col("take") * (F.col("take") + 1) / 2).alias("subsets"), F.sum(2 * F.col("take")).alias("lists"))
     rows = classes.orderBy("n").collect()
     cost = {b: sum(r.subsets for r in rows if r.n <= b) + sum(r.lists for r in rows if 100 * r.n > threshold * b)
             for b in [0, *(r.n for r in rows)]}
