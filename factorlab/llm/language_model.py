@@ -5,8 +5,8 @@ MIN_COUNT times in the corpus, and BACKOFF * count(word) / all words otherwise.
 document's score is the sum of the logarithms.
 
 The exploded bigrams are partitioned by hash.  One task owns each partition: it builds the
-partition's count table, joins the bigrams of every document to it and returns one sum for
-each document it saw; a last aggregation adds those.  Bigrams travel packed, one row for each
+partition's count table, joins the bigrams of every document to it and returns, for each batch
+of documents, their sums; these are then added up batch by batch.  Bigrams travel packed, one row for each
 partition and batch of documents, in about 6 bytes each.  Words are numbered by a vocabulary
 of the VOCABULARY most frequent ones, which bounds what is sent to every task; all other
 words are counted together as the unknown word.
@@ -21,10 +21,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from factorlab.llm.batches import map_batches, result_schema
 from factorlab.storage import run_folder, write_table
@@ -35,7 +37,9 @@ MIN_COUNT = 2
 #: Bigrams that one task owns, about.
 PARTITION_BIGRAMS = 3_000_000
 #: Distinct words a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 300_000
+#: Documents whose bigrams travel together.
+PAGE_DOCUMENTS = 2000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -92,14 +96,17 @@ def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY, text_col: str = "t
 
 
 def packed_bigrams(docs: DataFrame, vocabulary: Vocabulary, partitions: int, id_col: str, text_col: str) -> DataFrame:
-    """(part, docs, pairs, owners): for each batch and partition the documents with bigrams there,
+    """(part, page, docs, pairs, owners): for each batch and partition the documents with bigrams there,
     and the bigrams with the position of their document in `docs`."""
     size = vocabulary.size
     numbers = docs.sparkSession.sparkContext.broadcast(vocabulary.numbers)
 
     def run(batches: Iterator[list[list]]) -> Iterable[dict]:
         number = WordNumbers(numbers.value).__getitem__
-        for ids, texts in batches:
+        pages = ((ids[k:k + PAGE_DOCUMENTS], texts[k:k + PAGE_DOCUMENTS])
+                 for ids, texts in batches for k in range(0, len(ids), PAGE_DOCUMENTS))
+        task = TaskContext.get().partitionId() << 32
+        for page, (ids, texts) in enumerate(pages, task):
             pairs, lengths = [], []
             for text in texts:
                 found = words_of(text)
@@ -114,10 +121,10 @@ def packed_bigrams(docs: DataFrame, vocabulary: Vocabulary, partitions: int, id_
             keys, owner, part = keys[order].astype(_key_type(size, partitions)), owner[order], part[order]
             for a, b in zip(*_runs(part)):
                 touched, position = np.unique(owner[a:b], return_inverse=True)
-                yield {"part": [int(part[a])], "docs": [[ids[i] for i in touched]],
+                yield {"part": [int(part[a])], "page": [page], "docs": [[ids[i] for i in touched]],
                        "pairs": [keys[a:b].tobytes()], "owners": [position.astype(np.uint16 if len(touched) <= 65536 else np.uint32).tobytes()]}
 
-    schema = StructType([StructField("part", IntegerType()), StructField("docs", ArrayType(docs.schema[id_col].dataType)),
+    schema = StructType([StructField("part", IntegerType()), StructField("page", LongType()), StructField("docs", ArrayType(docs.schema[id_col].dataType)),
                          StructField("pairs", BinaryType()), StructField("owners", BinaryType())])
     return map_batches(docs, [id_col, text_col], run, schema)
 
@@ -145,7 +152,9 @@ def score_documents(docs: DataFrame, vocabulary_size: int = VOCABULARY, min_coun
     size, counts, total = vocabulary.size, vocabulary.counts, vocabulary.total
     partitions = max(1, ceil(total / PARTITION_BIGRAMS))
     schema = result_schema(docs, "n_words long, n_backed_off long, log_score double", id_col)
-    arrow = to_arrow_schema(schema)
+    sums = schema.names[1:]
+    listed = StructType([StructField("page", LongType()), *(StructField(f.name, ArrayType(f.dataType)) for f in schema)])
+    arrow, arrow_listed = to_arrow_schema(schema), to_arrow_schema(listed)
 
     def score(table: pa.Table) -> pa.Table:
         pages = [np.frombuffer(b.as_py(), _key_type(size, partitions)) for b in table["pairs"]]
@@ -155,19 +164,26 @@ def score_documents(docs: DataFrame, vocabulary_size: int = VOCABULARY, min_coun
         before, word = counts[pair // size], counts[pair % size]
         seen = n >= min_count
         value = np.where(seen, np.log(n / np.maximum(before, 1)), np.log(backoff * np.maximum(word, 1) / max(total, 1)))
-        out, at = {c: [] for c in schema.names}, 0
+        out, at = {c: [] for c in listed.names}, 0
+        out["page"] = table["page"]
         for page, docs_here, owners in zip(pages, ids, table["owners"]):
             owner = np.frombuffer(owners.as_py(), np.uint16 if len(docs_here) <= 65536 else np.uint32)
             here = place[at:at + len(page)]
             at += len(page)
-            out[id_col] += docs_here
-            out["n_words"] += np.bincount(owner, minlength=len(docs_here)).tolist()
-            out["n_backed_off"] += np.bincount(owner, ~seen[here], len(docs_here)).astype(int).tolist()
-            out["log_score"] += np.bincount(owner, value[here], len(docs_here)).tolist()
-        return pa.Table.from_pydict(out, schema=arrow)
-
-    parts = packed_bigrams(docs, vocabulary, partitions, id_col, text_col).groupBy("part").applyInArrow(score, schema)
+            out[id_col].append(docs_here)
+            out["n_words"].append(np.bincount(owner, minlength=len(docs_here)))
+            out["n_backed_off"].append(np.bincount(owner, ~seen[here], len(docs_here)).astype(np.int64))
+            out["log_score"].append(np.bincount(owner, value[here], len(docs_here)))
+        return pa.Table.from_pydict(out, schema=arrow_listed)
+
+    def add(table: pa.Table) -> pa.Table:
+        flat = pa.table({c: pc.list_flatten(table[c]) for c in schema.names})
+        added = flat.group_by(id_col).aggregate([(c, "sum") for c in sums])
+        return pa.table({id_col: added[id_col]} | {c: added[f"{c}_sum"] for c in sums}).cast(arrow)
+
+    parts = packed_bigrams(docs, vocabulary, partitions, id_col, text_col).groupBy("part").applyInArrow(score, listed)
+    pages = parts.groupBy("page").applyInArrow(add, schema)
     zero = F.lit(0).cast("long")
     every = docs.select(id_col, zero.alias("n_words"), zero.alias("n_backed_off"), F.lit(0.0).alias("log_score"))
-    summed = parts.unionByName(every).groupBy(id_col).agg(*[F.sum(c).alias(c) for c in schema.names if c != id_col])
+    summed = pages.unionByName(every).groupBy(id_col).agg(*[F.sum(c).alias(c) for c in sums])
     return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
