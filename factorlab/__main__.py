@@ -2,10 +2,13 @@
 
     spark-submit factorlab/__main__.py build <data_dir> <out_dir>
     python -m factorlab build <data_dir> <out_dir>
+    python -m factorlab build-csv <sessions.csv> <survey.csv> <catalog_dir> <out_dir>
 
 data_dir holds the raw tables as <table>.parquet; each analysis is written to
 <out_dir>/<analysis> (replacing earlier output) and the intermediate tables to
 <out_dir>/_work.  The run prints one line per analysis with its row count.
+build-csv takes the study's CSV files (or folders of them) and a folder of config.json
+files instead, and prints the summary of each treatment cell.
 """
 
 from __future__ import annotations
@@ -16,14 +19,20 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3 or argv[0] != "build":
+    if (argv[:1], len(argv)) not in ((["build"], 3), (["build-csv"], 5)):
         print(__doc__, file=sys.stderr)
         return 1
-    from factorlab.plans.build import build_study_results
+    from factorlab.plans.build import build_from_csv, build_study_results
+    from factorlab.sources.files import read_file_table
     from factorlab.sources.tables import read_table
 
-    _, data_dir, out_dir = argv
     spark = SparkSession.builder.appName("factorlab-build").getOrCreate()
+    if argv[0] == "build-csv":
+        _, sessions, survey, catalog_dir, out_dir = argv
+        configs = read_file_table(spark, catalog_dir, "config.json")
+        build_from_csv(sessions, survey, configs, out_dir, f"{out_dir.rstrip('/')}/_work").orderBy("cell_order").show()
+        return 0
+    _, data_dir, out_dir = argv
     result = build_study_results(read_table(spark, data_dir, "judge_sessions"),
                                  read_table(spark, data_dir, "sus_responses"),
                                  read_table(spark, data_dir, "exercise_configs"),

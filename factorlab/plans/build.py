@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from factorlab.design import DEFAULT_SCALE
 from factorlab.plans import cells, distributions, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
+from factorlab.sources.csv_tables import read_csv_table
 from factorlab.sources.sessions import clean_sessions, normalize_columns
 from factorlab.sources.survey import load_survey, survey_responses
 from factorlab.storage import write_table
@@ -138,3 +139,15 @@ def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs:
         counts = [(name, futures[name].result()) for name in ANALYSES]
     return spark.createDataFrame(counts, "analysis string, row_count bigint").select(
         "analysis", F.col("row_count").cast("bigint"))
+
+
+def build_from_csv(sessions_path: str, survey_path: str, configs: DataFrame, out_dir: str, work_dir: str) -> DataFrame:
+    """The study build from its two CSV files (or folders of them); returns the cell summary.
+
+    Every analysis is written as by build_study_results, and the summary of each treatment
+    cell beside them.  A missing column fails before anything is written."""
+    spark = configs.sparkSession
+    build_study_results(read_csv_table(spark, sessions_path), read_csv_table(spark, survey_path), configs, out_dir, work_dir)
+    work = work_dir.rstrip("/")
+    summary = overview.cell_summary(None, spark.read.parquet(f"{work}/survey"), measures=spark.read.parquet(f"{work}/cell_measures"))
+    return write_table(summary, f"{out_dir.rstrip('/')}/cell_summary")

@@ -18,7 +18,7 @@ from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
 from factorlab.storage import job_folder, run_folder, table_version, write_table
 from factorlab.operators.treatment import participant_treatment
-from factorlab.plans import cells, cohorts, distributions, exercises, overview, participants, survey
+from factorlab.plans import cells, cohorts, distributions, exercises, inference, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, sessions_both_dialects
 from factorlab.sources.survey import load_survey, survey_quarantine
@@ -295,6 +295,20 @@ def study_results_build(spark: SparkSession, data_dir: str) -> DataFrame:
                                f"{run}/results", f"{run}/work")
 
 
+# Tests and models ------------------------------------------------------------
+
+def treatment_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.treatment_tukey(sessions_table(spark, data_dir, names=False))
+
+
+def attempts_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.attempts_factor_model(sessions_table(spark, data_dir), run_folder(spark, "attempts_factor_model"))
+
+
+def sus_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.sus_factorial_anova(survey_table(spark, data_dir))
+
+
 # Assignment ------------------------------------------------------------------
 
 ASSIGNMENT_SEED = "0"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.names import humanize_id
@@ -10,6 +10,15 @@ from factorlab.functions.parsing import strip_text
 
 CATALOG_COLUMNS = ["problem_id", "problem_name", "exercise_path", "catalog_order"]
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _written_id(text: Column, value: Column) -> Column:
+    """The id as the file writes it: reading JSON shortens a number such as 1.50."""
+    written = F.regexp_extract_all(text, F.lit(r'"id"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+
 
 def load_catalog(configs: DataFrame) -> DataFrame:
     """Build the catalog from a table of files `(file_path, body)`.
@@ -28,16 +37,18 @@ def load_catalog(configs: DataFrame) -> DataFrame:
     """
     parts = F.split(F.col("file_path"), "/")
     text = F.col("body").cast("string")
-    fields = F.from_json(text, "id string, title string")
+    # Inside an array, text after the object makes the whole array invalid.
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<id: string, title: string>>", _STRICT_JSON)
+    fields = F.get(entries, F.lit(0))
     files = (
         configs
         .select("file_path", "body")
         .where(F.element_at(parts, -1) == F.lit("config.json"))
         .where(F.is_valid_utf8(text))
-        .where(F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False)))
+        .where(strip_text(text).startswith("{") & strip_text(text).endswith("}") & (F.size(entries) == 1))
         .select(
             parts.alias("path_key"),
-            strip_text(fields["id"]).alias("problem_id"),
+            strip_text(_written_id(text, fields["id"])).alias("problem_id"),
             strip_text(fields["title"]).alias("title"),
             F.when(F.size(parts) > 1, F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/"))
             .otherwise(F.lit(".")).alias("exercise_path"),

@@ -103,7 +103,6 @@ def sessions_both_dialects(judge: DataFrame, legacy: DataFrame, catalog: DataFra
     old = legacy
     if "ingested_at" not in old.columns and "exported_at" in old.columns:
         old = old.withColumnRenamed("exported_at", "ingested_at")
-    cols = [c for c in SESSION_COLUMNS if c != "cell_order"]
-    a = clean_sessions(judge, catalog, design, "judge_sessions").select(F.lit("judge").alias("source"), *cols)
-    b = clean_sessions(old, catalog, design, "legacy_sessions").select(F.lit("legacy").alias("source"), *cols)
+    a = clean_sessions(judge, catalog, design, "judge_sessions").select(F.lit("judge").alias("source"), *SESSION_COLUMNS)
+    b = clean_sessions(old, catalog, design, "legacy_sessions").select(F.lit("legacy").alias("source"), *SESSION_COLUMNS)
     return a.unionByName(b)
