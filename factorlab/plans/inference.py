@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Z95, Design
-from factorlab.functions.cells import cell_label, cell_order
+from factorlab.functions.cells import cell_order
 from factorlab.functions.probability import f_p_value, range_p_value
+from factorlab.plans.participants import participant_totals
 from factorlab.storage import write_table
 
 
@@ -72,14 +73,8 @@ def treatment_tukey(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> Dat
     aggregation by participant.  q and p_value are NULL when values do not vary within
     cells or no degree of freedom is left; best_cell has the highest mean.
     """
-    tried = F.col("attempts") > 0
-    people = sessions.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f"on_{f}") for f in design.factors],
-        F.count_if(tried & F.col("solved")).alias("solved"),
-        F.sum(F.when(tried, F.col("attempts").cast("double"))).alias("attempts"))
-    majority = {f: F.col(f"on_{f}") * 2 > F.col("rows") for f in design.factors}
-    people = people.where(F.col("attempts") > 0).select(
-        cell_label(design, majority).alias("cell"), (F.col("solved") / F.col("attempts")).alias("value"))
+    people = participant_totals(sessions, design).where(F.col("attempted") > 0).select(
+        "cell", (F.col("solved_n") / F.col("attempts_n")).alias("value"))
     groups = _group_moments(people.withColumn("cell_order", cell_order("cell", design)), "value")
     # At most one entry per cell of the design.
     one = groups.agg(F.array_sort(F.collect_list(F.struct("cell_order", "cell", "n", "mean"))).alias("cells"),

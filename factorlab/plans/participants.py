@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from factorlab.design import DEFAULT_DESIGN, Design
 from factorlab.functions.cells import cell_label
 from factorlab.operators.stats import linear_fit, trend_line
-from factorlab.operators.treatment import participant_treatment
 
 
 def participant_metrics(sessions: DataFrame) -> DataFrame:
@@ -31,6 +30,20 @@ def participant_metrics(sessions: DataFrame) -> DataFrame:
                         F.try_divide(F.col("attempts_n").cast("double"), F.col("solved_n")))
 
 
+def participant_totals(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """One row per participant: the cell of their majority treatment over all rows, and over
+    D the attempted rows, mean attempts, solved rows and total attempts.  One aggregation of
+    the sessions serves analyses that need both."""
+    tried, attempts = F.col("attempts") > 0, F.col("attempts").cast("double")
+    people = sessions.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f"on_{f}") for f in design.factors],
+        F.count_if(tried).alias("attempted"), F.avg(F.when(tried, attempts)).alias("mean_attempts"),
+        F.count_if(tried & F.col("solved")).alias("solved_n"), F.sum(F.when(tried, attempts)).alias("attempts_n"))
+    majority = {f: F.col(f"on_{f}") * 2 > F.col("rows") for f in design.factors}
+    return people.select("participant_id", cell_label(design, majority).alias("cell"),
+                         "attempted", "mean_attempts", "solved_n", "attempts_n")
+
+
 def _points(survey: DataFrame, metrics: DataFrame, x: str) -> DataFrame:
     m = metrics.select("participant_id", F.col(x).alias("x"))
     return survey.select("participant_id", "cell", "sus").join(m, "participant_id", "inner")
@@ -113,13 +126,11 @@ def sus_trend_panels(sessions: DataFrame | None, survey: DataFrame, metrics: Dat
 
 def participant_profile(sessions: DataFrame, survey: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """One row per participant in S: majority cell, effort over D (0 or NULL when
-    nothing was attempted) and survey responses with their mean score.  The three
-    inputs are keyed by participant_id, so the joins reuse one partitioning."""
-    t = participant_treatment(sessions, design).select("participant_id", "cell")
-    m = participant_metrics(sessions).select("participant_id", "attempted", "mean_attempts", "attempts_per_solve")
+    nothing was attempted) and survey responses with their mean score."""
+    people = participant_totals(sessions, design).withColumn("attempts_per_solve", F.try_divide("attempts_n", "solved_n"))
     s = survey.groupBy("participant_id").agg(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))
-    out = t.join(m, "participant_id", "left").join(s, "participant_id", "left")
-    return out.select("participant_id", "cell", F.coalesce("attempted", F.lit(0)).cast("bigint").alias("attempted"),
+    out = people.join(s, "participant_id", "left")
+    return out.select("participant_id", "cell", "attempted",
                       "mean_attempts", "attempts_per_solve",
                       F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"), "mean_sus")
 
@@ -128,14 +139,15 @@ def mixed_treatment_participants(sessions: DataFrame, design: Design = DEFAULT_D
     """Participants whose rows fall in two or more cells, a breach of the
     between-subjects design, with their cells, row count and majority cell.
 
-    The set of cells per participant holds at most 2^k labels, so collecting it
-    is bounded whatever the number of rows.
+    Rows are counted per participant and cell first, so at most 2^k entries are
+    collected for a participant whatever the number of rows.
     """
-    s = sessions.where(F.col("participant_id").isNotNull())
-    agg = s.groupBy("participant_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.collect_set(F.struct("cell_order", "cell")).alias("_cells"),
-        *[F.count_if(F.col(f)).alias(f"_on_{f}") for f in design.factors],
+    per_cell = sessions.where(F.col("participant_id").isNotNull()).groupBy(
+        "participant_id", "cell_order", "cell", *design.factors).agg(F.count(F.lit(1)).alias("rows"))
+    agg = per_cell.groupBy("participant_id").agg(
+        F.sum("rows").alias("sessions"),
+        F.collect_list(F.struct("cell_order", "cell")).alias("_cells"),
+        *[F.sum(F.when(F.col(f), F.col("rows")).otherwise(0)).alias(f"_on_{f}") for f in design.factors],
     ).where(F.size("_cells") >= 2)
     majority = {f: F.col(f"_on_{f}") * 2 > F.col("sessions") for f in design.factors}
     return agg.select(
