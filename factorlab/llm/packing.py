@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import gc
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,34 +33,49 @@ GROUP_ITEMS = 50_000
 FAN_IN = 8
 #: A sequence with at most this many free tokens is final.
 SLACK_TOKENS = 8
-#: Words whose ids a worker keeps.
+#: Words, and parts of words, whose ids a worker keeps.
 MAX_WORDS = 900_000
 
 
+#: Letters that lower-case one by one, and punctuation that the tokenizer splits from them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([-,.;:!?%&#*$()]*)")
+
+
 class WordIds(dict):
     """Token ids by word, as little-endian unsigned 32-bit integers.
 
-    The tokenizer must drop white space and never look across it."""
+    The tokenizer must drop white space and case, split letters from punctuation, and never
+    look across these borders.  `parts` holds the ids of what the tokenizer itself was asked."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.parts = {"": b""}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text; words not met before are encoded in one call."""
-        if len(self) > MAX_WORDS:
-            self.clear()
-            self[""] = b""
+        """The ids of each text; parts of words not met before are encoded in one call."""
+        for kept in (self, self.parts):
+            if len(kept) > MAX_WORDS:
+                kept.clear()
+                kept[""] = b""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return (b"".join(map(self.__getitem__, words)) for words in split)
+        known = [list(map(self.get, words)) for words in split]
+        new = {}
+        for word in {w for words, ids in zip(split, known) for w, found in zip(words, ids) if found is None}:
+            plain = PLAIN_WORD.fullmatch(word)
+            new[word] = (plain[1].lower(), plain[2]) if plain else (word, "")
+        asked = list({part for pair in new.values() for part in pair if part not in self.parts})
+        for part, found in zip(asked, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
+            ids = found.ids
+            self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, (start, end) in new.items():
+            self[word] = self.parts[start] + self.parts[end]
+        return (b"".join([self[w] if found is None else found for w, found in zip(words, ids)]) for words, ids in zip(split, known))
 
 
 @lru_cache(maxsize=2)
