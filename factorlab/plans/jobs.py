@@ -55,6 +55,19 @@ def _s_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return s, survey_table(spark, data_dir, s)
 
 
+def _people_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The totals of each participant, and U with their treatment.  The totals are stored
+    first, so the sessions are read once."""
+    totals = participants.participant_totals(sessions_table(spark, data_dir, names=False))
+    people = write_table(totals, f"{run_folder(spark, 'participants')}/totals")
+    return people, load_survey(read_table(spark, data_dir, "sus_responses"), None, treatment=people)
+
+
+def _trend_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | None]:
+    people, u = _people_u(spark, data_dir)
+    return {"sessions": None, "survey": u, "metrics": people.where("attempted > 0")}
+
+
 # Loading -------------------------------------------------------------------
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,27 +213,27 @@ def participant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempts_vs_sus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.attempts_vs_sus(*_s_u(spark, data_dir))
+    return participants.attempts_vs_sus(**_trend_inputs(spark, data_dir))
 
 
 def attempts_vs_sus_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.attempts_vs_sus_line(*_s_u(spark, data_dir))
+    return participants.attempts_vs_sus_line(**_trend_inputs(spark, data_dir))
 
 
 def effort_vs_sus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.effort_vs_sus(*_s_u(spark, data_dir))
+    return participants.effort_vs_sus(**_trend_inputs(spark, data_dir))
 
 
 def effort_vs_sus_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.effort_vs_sus_line(*_s_u(spark, data_dir))
+    return participants.effort_vs_sus_line(**_trend_inputs(spark, data_dir))
 
 
 def sus_trend_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.sus_trend_panels(*_s_u(spark, data_dir))
+    return participants.sus_trend_panels(**_trend_inputs(spark, data_dir))
 
 
 def participant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return participants.participant_profile(*_s_u(spark, data_dir))
+    return participants.participant_profile(*_people_u(spark, data_dir))
 
 
 def mixed_treatment_participants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +260,11 @@ def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overview.sample_sizes(*_s_u(spark, data_dir))
+    counted = overview.cell_participants(sessions_table(spark, data_dir, names=False))
+    people = write_table(counted, f"{run_folder(spark, 'participants')}/by-cell")
+    treatment = participant_treatment(people, rows=F.col("rows"))
+    u = load_survey(read_table(spark, data_dir, "sus_responses"), None, treatment=treatment)
+    return overview.sample_sizes(None, u, people)
 
 
 def participants_by_cell_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorlab.functions.scoring import sus_band
 from factorlab.plans.cells import measures_of
 from factorlab.plans.survey import sus_cells
-from factorlab.design import DEFAULT_SCALE, Scale
+from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 
 
 def study_overview(sessions: DataFrame, survey: DataFrame) -> DataFrame:
@@ -21,9 +21,15 @@ def study_overview(sessions: DataFrame, survey: DataFrame) -> DataFrame:
                     u.getField("mean_sus").alias("mean_sus"))
 
 
-def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def cell_participants(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """S by cell and participant: its rows and attempted rows."""
+    return sessions.groupBy("cell", "participant_id", *design.factors).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("attempts") > 0).alias("attempted"))
+
+
+def sample_sizes(sessions: DataFrame | None, survey: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """Exact distinct participants and rows per study population, overall ('*')
-    and per cell: 'sessions' (S), 'attempted' (D), 'surveyed' (U) and
+    and per cell, from S or its cell_participants: 'sessions' (S), 'attempted' (D), 'surveyed' (U) and
     'surveyed_with_attempts' (U responses of participants with a D row).
 
     S is reduced to one row per (cell, participant) with its row and
@@ -33,8 +39,7 @@ def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:
     and cell and one per participant overall, so plain counts replace distinct
     aggregates.
     """
-    people = sessions.groupBy("cell", "participant_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("attempts") > 0).alias("attempted"))
+    people = cell_participants(sessions) if people is None else people
     populations = F.array(F.struct(F.lit("sessions").alias("population"), F.col("rows").alias("rows")),
                           F.struct(F.lit("attempted").alias("population"), F.col("attempted").alias("rows")))
     in_sessions = (people.select("cell", "participant_id", F.inline(populations))
@@ -58,7 +63,7 @@ def sample_sizes(sessions: DataFrame, survey: DataFrame) -> DataFrame:
     # An empty population has its overall row, too.
     none = F.lit(0).cast("bigint")
     names = F.array(*map(F.lit, ("sessions", "attempted", "surveyed", "surveyed_with_attempts")))
-    every = sessions.sparkSession.range(1).select(F.explode(names).alias("population"), F.lit("*").alias("cell"),
+    every = survey.sparkSession.range(1).select(F.explode(names).alias("population"), F.lit("*").alias("cell"),
                                                   none.alias("participants"), none.alias("rows"))
     return counted.unionByName(every).groupBy("population", "cell").agg(
         F.sum("participants").alias("participants"), F.sum("rows").alias("rows"))

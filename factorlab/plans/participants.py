@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Design
-from factorlab.functions.cells import cell_label
+from factorlab.functions.cells import cell_label, cell_order
 from factorlab.operators.stats import linear_fit, trend_line
 
 
@@ -31,17 +31,19 @@ def participant_metrics(sessions: DataFrame) -> DataFrame:
 
 
 def participant_totals(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
-    """One row per participant: the cell of their majority treatment over all rows, and over
-    D the attempted rows, mean attempts, solved rows and total attempts.  One aggregation of
-    the sessions serves analyses that need both."""
+    """One row per participant: their majority treatment over all rows, with its cell, and over
+    D the attempted rows, mean attempts, solved rows, total attempts and attempts per solve.
+    One aggregation of the sessions serves analyses that need both."""
     tried, attempts = F.col("attempts") > 0, F.col("attempts").cast("double")
     people = sessions.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f"on_{f}") for f in design.factors],
         F.count_if(tried).alias("attempted"), F.avg(F.when(tried, attempts)).alias("mean_attempts"),
         F.count_if(tried & F.col("solved")).alias("solved_n"), F.sum(F.when(tried, attempts)).alias("attempts_n"))
     majority = {f: F.col(f"on_{f}") * 2 > F.col("rows") for f in design.factors}
-    return people.select("participant_id", cell_label(design, majority).alias("cell"),
-                         "attempted", "mean_attempts", "solved_n", "attempts_n")
+    return people.select("participant_id", *[on.alias(f) for f, on in majority.items()],
+                         cell_label(design, majority).alias("cell"), "attempted", "mean_attempts", "solved_n", "attempts_n",
+                         F.try_divide("attempts_n", "solved_n").alias("attempts_per_solve"),
+                         ).withColumn("cell_order", cell_order("cell", design))
 
 
 def _points(survey: DataFrame, metrics: DataFrame, x: str) -> DataFrame:
@@ -124,10 +126,9 @@ def sus_trend_panels(sessions: DataFrame | None, survey: DataFrame, metrics: Dat
                       F.max("max_x").over(Window.partitionBy()).alias("max_x_shared"))
 
 
-def participant_profile(sessions: DataFrame, survey: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
-    """One row per participant in S: majority cell, effort over D (0 or NULL when
-    nothing was attempted) and survey responses with their mean score."""
-    people = participant_totals(sessions, design).withColumn("attempts_per_solve", F.try_divide("attempts_n", "solved_n"))
+def participant_profile(people: DataFrame, survey: DataFrame) -> DataFrame:
+    """One row per participant in S, from their totals: majority cell, effort over D (0 or NULL
+    when nothing was attempted) and survey responses with their mean score."""
     s = survey.groupBy("participant_id").agg(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))
     out = people.join(s, "participant_id", "left")
     return out.select("participant_id", "cell", "attempted",

@@ -38,12 +38,12 @@ def parse_items(raw: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
     return parsed.withColumn("sus", sus_score(scale))
 
 
-def load_survey(raw: DataFrame, sessions: DataFrame, design: Design = DEFAULT_DESIGN,
+def load_survey(raw: DataFrame, sessions: DataFrame | None, design: Design = DEFAULT_DESIGN,
                 scale: Scale = DEFAULT_SCALE, treatment: DataFrame | None = None) -> DataFrame:
     """U: every complete response whose participant has session rows, scored and
     given the participant's majority treatment.  Repeated responses are all kept.
 
-    The treatment table has one row per participant, so this is a shuffle join of
+    The treatment comes from `sessions` unless it is given.  It has one row per participant, so this is a shuffle join of
     two participant-sized inputs on participant_id.
     """
     treatment = participant_treatment(sessions, design) if treatment is None else treatment

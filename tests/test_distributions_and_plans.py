@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorlab.operators.stats import box_stats, kernel_density, value_counts
 from factorlab.plans import jobs
 from factorlab.plans.distributions import attempts_quartiles_approx
-from factorlab.plans.overview import participants_by_cell_approx
+from factorlab.plans.overview import cell_participants, participants_by_cell_approx
 
 
 def _values(seed=3):
@@ -191,6 +191,13 @@ def test_attempts_by_week_splits_on_monday_in_utc(spark):
     assert sum(r.n for r in got.values()) == len([r for r in rows if r[3] > 0])
 
 
+@pytest.mark.parametrize("name", ["attempts_vs_sus", "effort_vs_sus_line", "sus_trend_panels", "participant_profile", "sample_sizes"])
+def test_participant_analyses_read_the_sessions_once(spark, test_data_root, name):
+    """The one reading stores a row per participant; what follows starts from that table."""
+    found = getattr(jobs, name)(spark, os.path.join(test_data_root, "sf0.001"))
+    assert found.inputFiles() and not any("judge_sessions" in f for f in found.inputFiles())
+
+
 def test_plans_avoid_row_copies_cross_joins_and_repeated_scans(spark, test_data_root):
     from factorlab.plans.cells import cell_measures
     data_dir = os.path.join(test_data_root, "sf0.001")
@@ -202,7 +209,9 @@ def test_plans_avoid_row_copies_cross_joins_and_repeated_scans(spark, test_data_
     assigned = jobs.balanced_assignment_job(spark, data_dir)
     plan = assigned._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    # Sample sizes read the session table for the per-participant counts and the survey's
-    # treatment only, not once per population.
-    sizes = jobs.sample_sizes(spark, data_dir)
-    assert 1 <= sizes._jdf.queryExecution().executedPlan().toString().count("judge_sessions.parquet") <= 3
+    # Sample sizes read the session table once, for the counts by cell and participant that are stored.
+    def session_scans(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("judge_sessions.parquet")
+
+    assert session_scans(cell_participants(jobs.sessions_table(spark, data_dir, names=False))) == 1
+    assert session_scans(jobs.sample_sizes(spark, data_dir)) == 0
