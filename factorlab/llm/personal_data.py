@@ -28,8 +28,21 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: The user and password part of a URL, up to its at-sign.
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/?#]+")
-#: What may follow a cue: a separator, then a value, in quotes or not.
-ASSIGNED = re.compile(r"""["']?\s{0,3}[:=#]\s{0,3}(?:"([^"\n]{6,200})"|'([^'\n]{6,200})'|([^\s"',;]{6,200}))""")
+QUOTED = r""" "([^"\n]{6,}+)" | '([^'\n]{6,}+)' """
+#: What may follow a cue for a secret: a separator, then a value, in quotes or not.
+SECRET = re.compile(rf"""["']? \s{{0,3}} [:=\#] \s{{0,3}} (?: {QUOTED} | ([^\s"',;]{{6,}}) )""", re.VERBOSE)
+#: An IBAN in groups of four, or digits in groups.
+GROUPED = r"""(?: [A-Za-z]{2}[0-9]{2} (?: [ -]? (?: [A-Z]{4} | (?=[A-Za-z]*[0-9])[0-9A-Za-z]{4} ) (?![a-z]) ){2,7}
+                   (?: [ -]? (?=[A-Z]*[0-9])[0-9A-Z]{1,3} \b )?
+                 | (?= (?: [ -]?[0-9] ){6} ) [0-9]+ (?: [ -][0-9]{2,} )* )"""
+NAMED = r"(?: [\s_-]{0,3} (?i:number|num|no|nr|id|code|is) \b \.? )*+"
+#: Everything between a cue and its value.
+BEFORE_VALUE = re.compile(rf"""{NAMED} ["']? \s{{0,3}} [:=\#]? \s{{0,3}}""", re.VERBOSE)
+#: What may follow a cue for an account: words such as `number`, then a value after a separator or, if it
+#: looks like a number, after a blank.
+ACCOUNT = re.compile(rf"""{NAMED} ["']?
+    (?: \s{{0,3}} [:=\#] \s{{0,3}} (?: {QUOTED} | ( {GROUPED} [^\s"',;]* | [^\s"',;]{{6,}} ) )
+      | [^\S\n]{{1,3}} ( {GROUPED} \b | (?=[A-Z]*[0-9])[0-9A-Z]{{6,}} \b ) )""", re.VERBOSE)
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 ACCOUNT_CUES = ("account", "iban", "passport", "ssn", "customer id", "user id")
@@ -64,7 +77,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     fails its validation uses up its characters.  Logins, accounts and secrets are added
     only where they touch no base span."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    free = dict.fromkeys(("email", "ip", "card", "phone"), 0)  # where the next match of a kind may begin
+    free = dict.fromkeys(("email", "ip", "card", "phone", "account", "secret"), 0)  # where the next match of a kind may begin
     for last, (what, length) in anchors().iter(text):
         at = last - length + 1
         if what == "digit":
@@ -99,8 +112,12 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif what == "key":
             if match := ACCESS_KEY.match(text, at):
                 found["secret"].append(match.span())
-        elif (match := ASSIGNED.match(text, last + 1)) and any("0" <= c <= "9" for c in match[match.lastindex]):
-            found[what].append(match.span(match.lastindex))
+        elif (BEFORE_VALUE.match(text, last + 1).end() >= free[what]  # else the value was read with an earlier cue's
+              and (match := (ACCOUNT if what == "account" else SECRET).match(text, last + 1))):
+            free[what] = match.end()
+            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
+            if any("0" <= c <= "9" for c in value):
+                found[what].append((start, end - len(value) + len(value.rstrip(".:!?)")) if what == "account" else end))
     taken = sorted(span for kind in BASE_KINDS for span in found[kind])
     for kind in KINDS[4:]:
         kept: list[tuple[int, int]] = []
