@@ -75,7 +75,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
 
     Base kinds are found leftmost first without overlap within a kind, and a candidate that
     fails its validation uses up its characters.  Logins, accounts and secrets are added
-    only where they touch no base span."""
+    whole, except those that lie within another span."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(("email", "ip", "card", "phone", "account", "secret"), 0)  # where the next match of a kind may begin
     for last, (what, length) in anchors().iter(text):
@@ -118,15 +118,12 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             value, (start, end) = match[match.lastindex], match.span(match.lastindex)
             if any("0" <= c <= "9" for c in value):
                 found[what].append((start, end - len(value) + len(value.rstrip(".:!?)")) if what == "account" else end))
-    taken = sorted(span for kind in BASE_KINDS for span in found[kind])
-    for kind in KINDS[4:]:
-        kept: list[tuple[int, int]] = []
-        for start, end in sorted(found[kind]) if found[kind] else ():
-            if not any(a < end and start < b for a, b in taken):
-                kept.append((start, end))
-                taken.append((start, end))
-        found[kind] = kept
-    return [(kind, *span) for kind in KINDS for span in found[kind]]
+    reach, kept = 0, {kind: [] for kind in KINDS}
+    for start, back, order in sorted((a, -b, order) for order, kind in enumerate(KINDS) for a, b in found[kind]):
+        if order < len(BASE_KINDS) or -back > reach:
+            kept[KINDS[order]].append((start, -back))
+        reach = max(reach, -back)
+    return [(kind, *span) for kind in KINDS for span in kept[kind]]
 
 
 def redact(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
