@@ -18,11 +18,10 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SYMBOLS = "[#*$%&|<>]"
-#: A line in more than this share of a host's documents, and in more than MIN_LINE_DOCUMENTS, is boilerplate.
-MAX_LINE_SHARE = 0.01
-MIN_LINE_DOCUMENTS = 20
+#: A line in more than this many distinct documents of a host is boilerplate, however large the host is.
+MAX_LINE_DOCUMENTS = 20
 #: A document needs this share of its words, outside boilerplate lines, to stay.
-MIN_KEPT_SHARE = 0.1
+MIN_KEPT_SHARE = 0.3
 
 
 def _bind(value: Column, body) -> Column:
@@ -80,20 +79,17 @@ def normalised_lines(text: Column) -> Column:
         F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("n")))
 
 
-def boilerplate_lines(lines: DataFrame, max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
+def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, h) of the lines that are frequent in their host, from rows (host, copy, lines).
 
     Documents with equal text (`copy`) count once, so a much copied text is not taken for boilerplate."""
     line = F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"])))
     held = lines.select("host", "copy", line.alias("h")).distinct().groupBy("host", "h").agg(F.count("*").alias("documents"))
-    hosts = lines.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    frequent = held.where(F.col("documents") > min_documents).join(hosts, "host")
-    return frequent.where(F.col("documents") > max_share * F.col("host_documents")).select("host", "h")
+    return held.where(F.col("documents") > max_documents).select("host", "h")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_LINE_DOCUMENTS,
-                    min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
+                    max_documents: int = MAX_LINE_DOCUMENTS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """The base measures of each document, then boilerplate_words and kept.
 
     A document is kept when it passes the base rules and at least `min_kept_share` of its
@@ -102,7 +98,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(host_col)).alias("host"),
                         F.xxhash64(F.col(text_col)).alias("copy"),
                         normalised_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
-    frequent = boilerplate_lines(lines, max_share, min_documents)
+    frequent = boilerplate_lines(lines, max_documents)
     each = lines.select("id", "host", F.explode("lines").alias("line")).select("id", "host", "line.h", "line.n")
     lost = each.join(frequent, ["host", "h"]).groupBy("id").agg(F.sum("n").cast("long").alias("boilerplate_words"))
     base = base_measures(docs, id_col, text_col)

@@ -74,3 +74,13 @@ def test_documents_left_with_little_beside_boilerplate_are_rejected(make_docs):
     assert all(got[i] == (20, True) for i in range(30))
     assert got[30] == (20, False)
     assert all(got[i] == (0, True) for i in range(31, 61)), "copies of one text are not boilerplate"
+
+
+def test_template_pages_are_rejected_in_hosts_of_any_size(make_docs):
+    rng = random.Random(7)
+    own = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    template = "\n".join(own(20) for _ in range(4))
+    for others in (10, 4000):
+        texts = [f"{template}\n{own(15)}" for _ in range(30)] + [own(30) for _ in range(others)]
+        got = {r.doc_id: r.kept for r in quality_rules.judge_documents(make_docs(texts)).collect()}
+        assert [got[i] for i in range(len(texts))] == [False] * 30 + [True] * others
