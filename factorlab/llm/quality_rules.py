@@ -72,9 +72,13 @@ def base_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return measured.withColumn("base_failed", failed)
 
 
+def _single_spaced(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, r"[ \t-\r]+", " "))
+
+
 def normalised_lines(text: Column) -> Column:
     """(h, n) for each line with a word: a hash of its lower-cased words joined by single spaces, and its words."""
-    lines = F.transform(F.split(F.lower(text), "\n"), lambda line: F.trim(F.regexp_replace(line, r"[ \t-\r]+", " ")))
+    lines = F.transform(F.split(F.lower(text), "\n"), _single_spaced)
     return F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.struct(
         F.xxhash64(line).alias("h"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("n")))
 
@@ -88,19 +92,39 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS)
     return held.where(F.col("documents") > max_documents).select("host", "h")
 
 
+def boilerplate_in_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                             max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """(id, h, n) for each boilerplate line of each document: its hash and its words."""
+    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(host_col)).alias("host"),
+                        F.xxhash64(F.col(text_col)).alias("copy"),
+                        normalised_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
+    each = lines.select("id", "host", F.explode("lines").alias("line")).select("id", "host", "line.h", "line.n")
+    return each.join(boilerplate_lines(lines, max_documents), ["host", "h"]).select("id", "h", "n")
+
+
+def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                       max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """docs without the boilerplate lines in their texts; all other lines and columns stay as they are.
+
+    doc_id must be unique."""
+    found = boilerplate_in_documents(docs, id_col, text_col, host_col, max_documents)
+    removed = found.groupBy("id").agg(F.collect_set("h").alias("hashes")).alias("removed")
+    text, hashes = F.col(f"docs.{text_col}"), F.col("removed.hashes")
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(hashes, F.xxhash64(_single_spaced(F.lower(line)))))
+    cleaned = F.when(hashes.isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col)
+    joined = docs.alias("docs").join(removed, F.col(f"docs.{id_col}") == F.col("removed.id"), "left")
+    return joined.select(*[cleaned if c == text_col else F.col(f"docs.{c}") for c in docs.columns])
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     max_documents: int = MAX_LINE_DOCUMENTS, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """The base measures of each document, then boilerplate_words and kept.
 
-    A document is kept when it passes the base rules and at least `min_kept_share` of its
-    words lie outside boilerplate lines.  Null text has no words and fails; a null host is a
+    A document is kept when it passes the base rules and `remove_boilerplate` leaves at least
+    `min_kept_share` of its words.  Null text has no words and fails; a null host is a
     host of its own.  doc_id must be unique: rows that repeat one share its boilerplate words."""
-    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(host_col)).alias("host"),
-                        F.xxhash64(F.col(text_col)).alias("copy"),
-                        normalised_lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
-    frequent = boilerplate_lines(lines, max_documents)
-    each = lines.select("id", "host", F.explode("lines").alias("line")).select("id", "host", "line.h", "line.n")
-    lost = each.join(frequent, ["host", "h"]).groupBy("id").agg(F.sum("n").cast("long").alias("boilerplate_words"))
+    found = boilerplate_in_documents(docs, id_col, text_col, host_col, max_documents)
+    lost = found.groupBy("id").agg(F.sum("n").cast("long").alias("boilerplate_words"))
     base = base_measures(docs, id_col, text_col)
     judged = base.join(lost.withColumnRenamed("id", id_col), id_col, "left")
     lost_words = F.coalesce(F.col("boilerplate_words"), F.lit(0).cast("long"))

@@ -84,3 +84,14 @@ def test_template_pages_are_rejected_in_hosts_of_any_size(make_docs):
         texts = [f"{template}\n{own(15)}" for _ in range(30)] + [own(30) for _ in range(others)]
         got = {r.doc_id: r.kept for r in quality_rules.judge_documents(make_docs(texts)).collect()}
         assert [got[i] for i in range(len(texts))] == [False] * 30 + [True] * others
+
+
+def test_boilerplate_lines_are_removed_from_texts(make_docs):
+    texts = [f"Own line {i}\n\n  HOME  about\nlast {i}" for i in range(30)] + ["home about", "Home\nabout", None, ""]
+    docs = make_docs(texts)
+    cleaned = quality_rules.remove_boilerplate(docs)
+    got = {r.doc_id: r.text for r in cleaned.collect()}
+    assert cleaned.schema == docs.schema
+    assert [got[i] for i in range(34)] == [f"Own line {i}\n\nlast {i}" for i in range(30)] + ["", "Home\nabout", None, ""]
+    judged = quality_rules.judge_documents(docs).collect()
+    assert all(r.n_words - r.boilerplate_words == len(WORD.findall(got[r.doc_id] or "")) for r in judged)
