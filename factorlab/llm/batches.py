@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +12,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 
+_caches: list = []
+_operator: list[str] = []
+
+
+def worker_cache(build: Callable) -> Callable:
+    """Keep what `build` returns in this Python worker until it runs another operator."""
+    cached = lru_cache(maxsize=2)(build)
+    _caches.append(cached)
+    return cached
+
+
+def start_operator(name: str) -> None:
+    """Free what the worker's earlier operator kept: workers are reused, and several tables of words don't fit."""
+    if _operator != [name]:
+        _operator[:] = [name]
+        for cached in _caches:
+            cached.cache_clear()
+        gc.enable()
+        gc.collect()
+
+
 def result_schema(docs: DataFrame, columns: str, id_col: str = "doc_id") -> StructType:
     """The document id as the input types it, followed by `columns` (a DDL string)."""
     return StructType([StructField(id_col, docs.schema[id_col].dataType)] + StructType.fromDDL(columns).fields)
@@ -23,6 +46,7 @@ def map_batches(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_operator(fn.__module__)
         for table in fn([c.to_pylist() for c in b.columns] for b in batches):
             yield pa.RecordBatch.from_pydict(table, schema=arrow)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from factorlab.llm.batches import map_batches, result_schema
+from factorlab.llm.batches import map_batches, result_schema, worker_cache
 
 #: How the rank files for English and for many languages expect a text to be split.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -93,7 +92,7 @@ class BytePairs(dict):
         return b"".join(out)
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def byte_pairs(ranks: bytes) -> BytePairs:
     """The encoder for the content of a rank file, built once for each Python worker."""
     return BytePairs(ranks)

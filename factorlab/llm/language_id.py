@@ -13,9 +13,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from factorlab.llm.batches import map_batches, result_schema
+from factorlab.llm.batches import map_batches, result_schema, start_operator
 from factorlab.llm.samples import labelled_sample
 
 GRAM_SIZES = (1, 2, 3)
@@ -101,3 +102,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             yield {id_col: ids, "lang_pred": names, "score": scores}
 
     return map_batches(docs, [id_col, text_col], run, result_schema(docs, "lang_pred string, score double", id_col))
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float, text_col: str = "text") -> DataFrame:
+    """The rows of docs, all columns as they are, whose language is found with at least min_score.
+
+    They are filtered where they are read.  A model that has met no language can't tell any:
+    then only texts without a letter are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_operator(__name__)
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            if model.languages:
+                kept = [name != UNDETERMINED and score >= min_score for name, score in zip(*model.predict(texts))]
+            else:
+                kept = [bool(t) and any(map(str.isalpha, t)) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import ceil
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from factorlab.llm.batches import map_batches, result_schema
+from factorlab.llm.batches import map_batches, result_schema, worker_cache
 from factorlab.storage import run_folder, write_table
 
 SEQUENCE_TOKENS = 4096
@@ -78,7 +77,7 @@ class WordIds(dict):
         return (b"".join([self[w] if found is None else found for w, found in zip(words, ids)]) for words, ids in zip(split, known))
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def word_ids(tokenizer_json: str) -> WordIds:
     """The ids known to this Python worker."""
     return WordIds(tokenizer_json)

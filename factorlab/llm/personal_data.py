@@ -45,19 +45,18 @@ ACCOUNT = re.compile(rf"""{NAMED} ["']?
       | [^\S\n]{{1,3}} ( {GROUPED} \b | (?=[A-Z]*[0-9])[0-9A-Z]{{6,}} \b ) )""", re.VERBOSE)
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
-ACCOUNT_CUES = ("account", "iban", "passport", "ssn", "customer id", "user id")
-SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
+ACCOUNT_CUES = ("account", "iban", "passport", "ssn", "customer id", "customer_id", "user id", "user_id")
+SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "api key", "apikey")
 
 
 @lru_cache(maxsize=1)
 def anchors():
-    """The automaton over all anchors; a match gives (what to parse, anchor length)."""
+    """The automaton over all anchors, in lower case; a match gives (what to parse, anchor length)."""
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
-    fixed = {"@": "email", "+": "phone", "://": "login", "AKIA": "key"} | dict.fromkeys("0123456789", "digit")
-    cues = {form: kind for kind, words in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES))
-            for word in words for form in (word, word.upper(), word.capitalize())}
+    fixed = {"@": "email", "+": "phone", "://": "login", "akia": "key"} | dict.fromkeys("0123456789", "digit")
+    cues = dict.fromkeys(ACCOUNT_CUES, "account") | dict.fromkeys(SECRET_CUES, "secret")
     for text, kind in (fixed | cues).items():
         automaton.add_word(text, (kind, len(text)))
     automaton.make_automaton()
@@ -75,10 +74,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
 
     Base kinds are found leftmost first without overlap within a kind, and a candidate that
     fails its validation uses up its characters.  Logins, accounts and secrets are added
-    whole, except those that lie within another span."""
+    whole, except those that lie within another span.  An account or secret holds a digit:
+    without one, `password: required` can't be told from prose and stays."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(("email", "ip", "card", "phone", "account", "secret"), 0)  # where the next match of a kind may begin
-    for last, (what, length) in anchors().iter(text):
+    lowered = text.lower()
+    if len(lowered) != len(text):  # the capital I with a dot becomes two characters
+        lowered = text.replace("\u0130", "i").lower()
+    for last, (what, length) in anchors().iter(lowered):
         at = last - length + 1
         if what == "digit":
             if at >= free["ip"]:

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from factorlab.llm.batches import map_batches, result_schema
+from factorlab.llm.batches import map_batches, result_schema, worker_cache
 
 SPACE = "▁"  # how the model writes a blank
 CHUNK_CHARS = 1 << 16
@@ -152,7 +152,7 @@ class TokenCounter:
         return self.counts[head] + (between or 0) + (self.counts[tail] if tail else 0)
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def token_counter(model: bytes) -> TokenCounter:
     """The counter for a serialised SentencePiece BPE model, compiled once for each Python worker."""
     import sentencepiece
