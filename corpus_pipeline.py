@@ -19,9 +19,7 @@ MIN_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is found, with the `lang` column as it was."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known, "doc_id", "left_semi").select(docs.columns)
+    return language_id.keep_known_languages(docs, language_id.learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +31,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind, and n_chars counted anew."""
-    return personal_data.redact_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents with personal data replaced by its kind, and n_chars, where there is one, counted anew."""
+    clean = personal_data.redact_documents(docs)
+    return clean.withColumns({c: F.length("text").cast(kind) for c, kind in docs.dtypes if c == "n_chars"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
