@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 
+#: Rows turned into Python objects at a time.
+BATCH_ROWS = 1000
+
 _caches: list = []
 _operator: list[str] = []
 
@@ -31,6 +34,7 @@ def start_operator(name: str) -> None:
             cached.cache_clear()
         gc.enable()
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def result_schema(docs: DataFrame, columns: str, id_col: str = "doc_id") -> StructType:
@@ -47,7 +51,8 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start_operator(fn.__module__)
-        for table in fn([c.to_pylist() for c in b.columns] for b in batches):
+        parts = (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, b.num_rows, BATCH_ROWS))
+        for table in fn([c.to_pylist() for c in b.columns] for b in parts):
             yield pa.RecordBatch.from_pydict(table, schema=arrow)
 
     return docs.select(*columns).mapInArrow(run, schema)

@@ -67,7 +67,8 @@ class WordIds(dict):
         new = {}
         for word in {w for words, ids in zip(split, known) for w, found in zip(words, ids) if found is None}:
             plain = PLAIN_WORD.fullmatch(word)
-            new[word] = (plain[1].lower(), plain[2]) if plain else (word, "")
+            start = plain[1].lower() if plain else word
+            new[word] = (word if start == word else start, plain[2] if plain else "")  # one string serves both tables
         asked = list({part for pair in new.values() for part in pair if part not in self.parts})
         for part, found in zip(asked, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
             ids = found.ids
