@@ -55,10 +55,11 @@ def truncated_count(c: Column | str) -> Column:
     """A count parsed from text: a finite decimal truncated toward zero, negatives
     kept; junk, NULL or a value beyond the bigint range gives 0.  Never NULL.
 
-    Casting a double to bigint truncates toward zero; try_cast gives NULL for
-    infinite or out-of-range values.
+    Plain digits are read as they are, so counts beyond 2^53 stay exact.  Casting a
+    double to bigint truncates toward zero; try_cast gives NULL for infinite or
+    out-of-range values.
     """
-    return F.coalesce(_decimal_double(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(strip_text(c).try_cast("bigint"), _decimal_double(c).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -2,8 +2,9 @@
 
 Files of one table may differ in encoding, header and column order.  A first pass over the
 lines finds what each file needs; files that need the same are then read together by
-Spark's CSV source.  It splits a large file over many tasks, unless a quoted field of the
-file may hold a line break: such a file is parsed by one task, as a stream.
+Spark's CSV source, which splits a large file over many tasks.  Files whose quoted fields
+hold line breaks are split as well, by `csv_records`; only a file with stray quotes, whose
+records can't be told without reading it from its start, is parsed by one task as a stream.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.functions.parsing import parse_whole_number
+from factorlab.sources.csv_records import quoted_records
 
 #: Columns that hold whole numbers and times; all others stay text.
 WHOLE_NUMBERS = ("user", "carnet", "participant_id")
@@ -26,16 +28,26 @@ def _file_needs(spark: SparkSession, path: str) -> DataFrame:
 
     A file is UTF-8 when all its lines are valid UTF-8 (no character of it contains the byte
     of a line break), else Latin-1.  An odd number of quotes in a line tells that a quoted
-    field may go on in the next."""
+    field may go on in the next.  Quotes are paired when their number is even in the file and
+    none stands between two ordinary characters."""
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    stray = F.col("value").contains('"') & F.col("value").rlike(r'[^",\r]"[^",\r]')
     files = lines.groupBy("file").agg(
         F.min_by("value", "place").alias("header"),
         F.when(F.bool_and(F.is_valid_utf8("value")), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
-        F.bool_or(quotes % 2 == 1).alias("multi_line"))
-    return files.groupBy("header", "encoding", "multi_line").agg(F.sort_array(F.collect_list("file")).alias("files"))
+        F.bool_or(quotes % 2 == 1).alias("multi_line"),
+        ((F.sum(quotes) % 2 == 0) & ~F.bool_or(stray)).alias("paired"))
+    return files.groupBy("header", "encoding", "multi_line", "paired").agg(F.sort_array(F.collect_list("file")).alias("files"))
+
+
+def _parse(records: DataFrame, columns: list[str], encoding: str) -> DataFrame:
+    """The fields of each record as text, under the names of `columns`."""
+    schema = ", ".join(f"c{i} string" for i in range(len(columns)))
+    text = F.decode("record", encoding)
+    return records.select(F.from_csv(text, schema, {"quote": '"', "escape": '"', "multiLine": "true"}).alias("r")).select("r.*").toDF(*columns)
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
@@ -45,9 +57,11 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     fields are NULL, and so are columns that a file lacks.  Participant ids become whole
     numbers and times timestamps (NULL where the text is neither)."""
     tables = []
-    for needs in _file_needs(spark, path).orderBy("header", "encoding", "multi_line").collect():
-        table = spark.read.csv([unquote(f) for f in needs.files], header=True, encoding=needs.encoding,
-                               multiLine=needs.multi_line, quote='"', escape='"')
+    for needs in _file_needs(spark, path).orderBy("header", "encoding", "multi_line", "paired").collect():
+        files = [unquote(f) for f in needs.files]
+        table = spark.read.csv(files, header=True, encoding=needs.encoding, multiLine=needs.multi_line, quote='"', escape='"')
+        if needs.multi_line and needs.paired:
+            table = _parse(quoted_records(spark, files), table.columns, needs.encoding)
         names = [c.removeprefix("\ufeff") for c in table.columns]
         table = table.toDF(*names)
         tables.append(table.select(*[

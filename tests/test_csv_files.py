@@ -1,6 +1,9 @@
 """The study's CSV files: encodings, headers, long and broken fields, and the whole build."""
 
+import csv
+import io
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +67,24 @@ def test_catalog_keeps_digits_and_refuses_broken_json(spark):
               "d": '[{"id": "list"}]', "e": "{'id': 'quotes'}", "f": '{"id": "one"}, {"id": "two"}', "g": " \n{\"id\": 12}\n", "h": '{"id": "open"'}
     files = spark.createDataFrame([(f"{k}/config.json", bytearray(v.encode())) for k, v in bodies.items()], "file_path string, body binary")
     assert [(r.problem_id, r.exercise_path) for r in load_catalog(files).orderBy("catalog_order").collect()] == [("1.50", "a"), ("new", "c"), ("12", "g")]
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, scratch_dir):
+    """Made-up records of every kind, cut into parts at many places, against Python's CSV reader."""
+    rng, before = random.Random(4), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    values = ["", "é", "a,b", 'say "hi"', "two\nlines", "dos\r\nlines", '"', "\n\n", "x" * 300, "l\n" * 150, " pad "]
+    rows = [[str(i), rng.choice(values), rng.choice(values)] for i in range(1500)]
+    try:
+        for end, encoding in (("\n", "utf-8"), ("\r\n", "latin-1")):
+            text = io.StringIO(newline="")
+            csv.writer(text, lineterminator=end).writerows([["user", "problem", "note"], *rows])
+            write(f"{scratch_dir}/{encoding}", "s.csv", text.getvalue().encode(encoding))
+            for size in ("3000", "20001"):
+                spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+                spark.conf.set("spark.sql.files.openCostInBytes", "1")
+                table = read_csv_table(spark, f"{scratch_dir}/{encoding}")
+                assert table.rdd.getNumPartitions() > 5
+                assert sorted((r.user, r.problem or "", r.note or "") for r in table.collect()) == [(int(a), b, c) for a, b, c in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
