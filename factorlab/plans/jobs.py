@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlab import releases
 from factorlab.design import DEFAULT_DESIGN
 from factorlab.operators.assignment import assignment_load, balanced_assignment, continue_assignment
 from factorlab.operators.upsert import merge_latest
@@ -18,7 +19,7 @@ from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
 from factorlab.storage import job_folder, run_folder, table_version, write_table
 from factorlab.operators.treatment import participant_treatment
-from factorlab.plans import cells, cohorts, distributions, exercises, inference, overview, participants, survey
+from factorlab.plans import cells, cohorts, distributions, exercises, inference, monthly, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, sessions_both_dialects
 from factorlab.sources.survey import load_survey, survey_quarantine
@@ -372,6 +373,15 @@ def sessions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*cols)
 
 
+# Releases ---------------------------------------------------------------------------
+
+def study_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the results of every month so far and return all current releases."""
+    store = job_folder(spark, "study_releases", data_dir)
+    releases.publish(monthly.results_by_month(sessions_table(spark, data_dir, names=False)), store)
+    return releases.published(spark, store)
+
+
 # Sections, cohorts, lateness and timing ----------------------------------------------
 
 def attempts_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
