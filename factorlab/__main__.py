@@ -4,9 +4,10 @@
     python -m factorlab build <data_dir> <out_dir>
     python -m factorlab build-csv <sessions.csv> <survey.csv> <catalog_dir> <out_dir>
 
-data_dir holds the raw tables as <table>.parquet; each analysis is written to
-<out_dir>/<analysis> (replacing earlier output) and the intermediate tables to
-<out_dir>/_work.  The run prints one line per analysis with its row count.
+data_dir holds the raw tables as <table>.parquet.  Each run writes the analyses as a new
+build under <out_dir>, which replaces the one before it once it is complete
+(factorlab.releases.current_table reads a table of the current build), and the
+intermediate tables to <out_dir>/_work.  It prints one line per analysis with its row count.
 build-csv takes the study's CSV files (or folders of them) and a folder of config.json
 files instead, and prints the summary of each treatment cell.
 """

@@ -8,8 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from factorlab import releases
 from factorlab.design import DEFAULT_SCALE
 from factorlab.plans import cells, distributions, overview, participants, survey
 from factorlab.sources.catalog import load_catalog
@@ -118,9 +118,14 @@ def prepare_shared(sessions_raw: DataFrame, survey_raw: DataFrame, configs: Data
 
 
 def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs: DataFrame,
-                        out_dir: str, work_dir: str, concurrency: int = CONCURRENT_WRITES) -> DataFrame:
-    """Write every analysis to `<out_dir>/<analysis>` (replacing earlier output)
-    and return (analysis, row_count) per written table, in report order.
+                        out_dir: str, work_dir: str, concurrency: int = CONCURRENT_WRITES,
+                        analyses: dict[str, Analysis] = ANALYSES) -> DataFrame:
+    """Write every analysis as a table of a new build under out_dir and return
+    (analysis, row_count) per written table, in report order.
+
+    The build becomes current once all of its tables are written, so readers of
+    `releases.current_table(spark, out_dir, analysis)` never see tables of two
+    builds, and one that stops halfway leaves the earlier results readable.
 
     Required input columns are checked before anything is read or written.  The
     catalog, the clean sessions S, the scored survey U and the shared per-cell,
@@ -132,13 +137,13 @@ def build_study_results(sessions_raw: DataFrame, survey_raw: DataFrame, configs:
     survey_responses(survey_raw, DEFAULT_SCALE)
     spark = sessions_raw.sparkSession
     shared = prepare_shared(sessions_raw, survey_raw, configs, work_dir, concurrency)
-    out = out_dir.rstrip("/")
+    build = releases.new_build(out_dir)
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        futures = {name: pool.submit(_written_rows, analysis(shared), f"{out}/{name}")
-                   for name, analysis in ANALYSES.items()}
-        counts = [(name, futures[name].result()) for name in ANALYSES]
-    return spark.createDataFrame(counts, "analysis string, row_count bigint").select(
-        "analysis", F.col("row_count").cast("bigint"))
+        futures = {name: pool.submit(_written_rows, analysis(shared), f"{build}/{name}")
+                   for name, analysis in analyses.items()}
+        counts = [(name, futures[name].result()) for name in analyses]
+    releases.commit_build(spark, out_dir, build)
+    return spark.createDataFrame(counts, "analysis string, row_count bigint")
 
 
 def build_from_csv(sessions_path: str, survey_path: str, configs: DataFrame, out_dir: str, work_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def build_from_csv(sessions_path: str, survey_path: str, configs: DataFrame, out
     Every analysis is written as by build_study_results, and the summary of each treatment
     cell beside them.  A missing column fails before anything is written."""
     spark = configs.sparkSession
-    build_study_results(read_csv_table(spark, sessions_path), read_csv_table(spark, survey_path), configs, out_dir, work_dir)
-    work = work_dir.rstrip("/")
-    summary = overview.cell_summary(None, spark.read.parquet(f"{work}/survey"), measures=spark.read.parquet(f"{work}/cell_measures"))
-    return write_table(summary, f"{out_dir.rstrip('/')}/cell_summary")
+    summary = {"cell_summary": lambda x: overview.cell_summary(None, x.survey, measures=x.measures)}
+    build_study_results(read_csv_table(spark, sessions_path), read_csv_table(spark, survey_path), configs, out_dir, work_dir,
+                        analyses=ANALYSES | summary)
+    return releases.current_table(spark, out_dir, "cell_summary")

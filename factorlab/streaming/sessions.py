@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from factorlab.design import DEFAULT_DESIGN, Design
 from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 from factorlab.sources.sessions import clean_sessions
-from factorlab.storage import read_if_exists
+from factorlab.storage import write_table
 
 
 def session_stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -41,17 +41,10 @@ def ingest_sessions(spark: SparkSession, source: str, schema: StructType, catalo
     return writer.start()
 
 
-def _cell_result(moments: DataFrame, design: Design) -> DataFrame:
-    """The flagship per-cell table from summed per-batch moments."""
-    totals = moments.groupBy("cell", "cell_order").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"),
-        F.sum("new_participants").alias("participants"))
+def _cell_result(totals: DataFrame, design: Design) -> DataFrame:
+    """The flagship per-cell table from each cell's totals."""
     mean, ci = pooled_mean_ci()
-    out = totals.select(
-        "cell", "cell_order", F.col("n").cast("bigint").alias("n"),
-        mean.alias("mean_attempts"), ci.alias("ci95"),
-        F.col("participants").cast("bigint").alias("participants"),
-    )
+    out = totals.select("cell", "cell_order", "n", mean.alias("mean_attempts"), ci.alias("ci95"), "participants")
     out = out.withColumn("position", rank_column("mean_attempts")) \
              .withColumn("control_mean", value_of_key("mean_attempts", "cell", design.control))
     return out.select("cell", "position", "n", "mean_attempts", "ci95", "control_mean", "participants")
@@ -62,36 +55,31 @@ def live_attempts_by_cell(spark: SparkSession, source: str, schema: StructType,
                           available_now: bool = True, design: Design = DEFAULT_DESIGN) -> StreamingQuery:
     """Keep the flagship attempts-by-cell table current while sessions arrive.
 
-    Each micro-batch stores, under its own batch id, the per-cell count, sum and
-    sum of squares of attempts and the (cell, participant) pairs it sees for the
-    first time; replaying a batch after a restart rewrites the same folders, so
-    nothing is counted twice.  The state grows with cells and distinct
-    participants, not with rows.  After each batch the result table at
-    `<state>/result` is replaced by the table recomputed from the stored moments.
+    Spark's state store remembers which participants each cell has had, so a batch
+    reads its own rows and the totals that the batch before it left (one row per
+    cell), however long the stream has run.  A batch that is run again after a
+    restart replaces its own totals, so nothing is counted twice.  After each batch
+    the table at `<state>/result` is replaced.
     """
     rows = clean_sessions(session_stream(spark, source, schema, files_per_trigger), catalog, design,
                           "session stream")
-    rows = rows.where(F.col("attempts") > 0).select("cell", "cell_order", "participant_id", "attempts")
+    rows = rows.where(F.col("attempts") > 0)
+    # A participant's first row in a cell goes on once more, without its attempts.
+    first = rows.where(F.col("participant_id").isNotNull()).dropDuplicates(["cell", "participant_id"])
+    rows = rows.select("cell", "cell_order", "attempts").unionByName(
+        first.select("cell", "cell_order", F.lit(None).cast("bigint").alias("attempts")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        pairs = batch.where(F.col("participant_id").isNotNull()).select("cell", "participant_id").distinct()
-        seen = read_if_exists(session, f"{state}/pairs")
-        if seen is not None:
-            pairs = pairs.join(seen.where(F.col("batch_id") < batch_id).select("cell", "participant_id"),
-                               ["cell", "participant_id"], "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{state}/pairs/batch_id={batch_id}")
-        fresh = (session.read.parquet(f"{state}/pairs/batch_id={batch_id}")
-                 .groupBy("cell").agg(F.count(F.lit(1)).alias("new_participants")))
         a = F.col("attempts").cast("double")
-        moments = batch.groupBy("cell", "cell_order").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss"))
-        moments = moments.join(fresh, "cell", "left").fillna(0, ["new_participants"])
-        moments.write.mode("overwrite").parquet(f"{state}/moments/batch_id={batch_id}")
-        stored = session.read.parquet(f"{state}/moments").where(F.col("batch_id") <= batch_id)
-        _cell_result(stored, design).write.mode("overwrite").parquet(f"{state}/result")
-        batch.unpersist()
+        totals = batch.groupBy("cell", "cell_order").agg(
+            F.count(a).alias("n"), F.sum(a).alias("s"), F.sum(a * a).alias("ss"),
+            F.count_if(a.isNull()).alias("participants"))
+        if batch_id:
+            totals = totals.unionByName(session.read.parquet(f"{state}/totals/{batch_id - 1}")).groupBy(
+                "cell", "cell_order").agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss", "participants")])
+        stored = write_table(totals, f"{state}/totals/{batch_id}")
+        write_table(_cell_result(stored, design), f"{state}/result")
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -2,102 +2,84 @@
 
 A response's treatment is the majority of all of its participant's sessions, and
 sessions may arrive after the response, so the scored table cannot be appended
-once and for all.  Two streams keep small state tables instead -- per-batch
-factor votes per participant, and the complete scored responses -- and after
-every micro-batch of either stream the scored table and the quarantine are
-recomputed from that state and replaced.  Replayed batches rewrite their own
-state folders, so restarts neither lose nor double rows.
+once and for all.  One stream stores the parsed responses.  Another keeps every
+participant's factor votes in Spark's state store and stores the new totals of
+those it has just seen, so a micro-batch touches only its own participants.  Once
+both have read what has arrived, responses and latest votes are joined.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 from factorlab.functions.cells import cell_label, cell_order
 from factorlab.sources.sessions import clean_sessions
 from factorlab.sources.survey import parse_items
-from factorlab.storage import read_if_exists
+from factorlab.storage import read_if_exists, write_table
+from factorlab.streaming.sessions import session_stream
 
-SCORED_COLUMNS = ["participant_id", "grupo", "entry_time", "sus", "cell", "cell_order"]
-QUARANTINE_COLUMNS = ["participant_id", "grupo", "entry_time", "reason", "bad_items"]
 
-
-def refresh(spark: SparkSession, state: str, design: Design = DEFAULT_DESIGN) -> None:
-    """Recompute `<state>/scored` and `<state>/quarantine` from the stored state."""
+def live_treatment(spark: SparkSession, state: str, design: Design = DEFAULT_DESIGN) -> DataFrame | None:
+    """The majority treatment of everyone with sessions so far (participant_id, cell, cell_order),
+    or None before the first session.  A participant's votes only grow, so the row with most
+    sessions is the latest."""
     votes = read_if_exists(spark, f"{state}/votes")
+    if votes is None:
+        return None
+    counts = F.struct(*[f"on_{f}" for f in design.factors])
+    latest = votes.groupBy("participant_id").agg(F.max("rows").alias("rows"), F.max_by(counts, "rows").alias("on"))
+    flags = {f: F.col(f"on.on_{f}") * 2 > F.col("rows") for f in design.factors}
+    return latest.select("participant_id", cell_label(design, flags).alias("cell")).withColumn(
+        "cell_order", cell_order("cell", design))
+
+
+def publish_scores(spark: SparkSession, state: str, design: Design = DEFAULT_DESIGN) -> None:
+    """Replace `<state>/scored` and `<state>/quarantine` by what the stored responses and votes say.
+
+    Every response is in one of them: quarantined as 'incomplete' when an item is no number,
+    as 'no_sessions' when its participant has none yet, and scored otherwise."""
     responses = read_if_exists(spark, f"{state}/responses")
-    incomplete = read_if_exists(spark, f"{state}/incomplete")
-    if responses is None and incomplete is None:
+    if responses is None:
         return
-    if votes is not None:
-        t = votes.groupBy("participant_id").agg(F.sum("rows").alias("rows"),
-                                                *[F.sum(f"on_{f}").alias(f"on_{f}") for f in design.factors])
-        flags = {f: F.col(f"on_{f}") * 2 > F.col("rows") for f in design.factors}
-        t = t.select("participant_id", cell_label(design, flags).alias("cell"))
-        t = t.withColumn("cell_order", cell_order("cell", design))
-    parts = []
-    if responses is not None:
-        r = responses.drop("batch_id")
-        if votes is not None:
-            scored = r.join(t, "participant_id", "inner")
-            orphans = r.join(t, "participant_id", "left_anti")
-        else:
-            scored = None
-            orphans = r
-        if scored is not None:
-            scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(f"{state}/scored")
-        parts.append(orphans.select("participant_id", "grupo", "entry_time", F.lit("no_sessions").alias("reason"),
-                                    F.array().cast("array<string>").alias("bad_items")))
-    if incomplete is not None:
-        parts.append(incomplete.select(*QUARANTINE_COLUMNS))
-    q = parts[0]
-    for p in parts[1:]:
-        q = q.unionByName(p)
-    q.write.mode("overwrite").parquet(f"{state}/quarantine")
+    treatment = live_treatment(spark, state, design)
+    if treatment is None:
+        treatment = spark.createDataFrame([], "participant_id bigint, cell string, cell_order int")
+    joined = responses.join(treatment, "participant_id", "left")
+    complete, known = F.size("bad_items") == 0, F.col("cell").isNotNull()
+    write_table(joined.where(complete & known).select("participant_id", "grupo", "entry_time", "sus", "cell", "cell_order"),
+                f"{state}/scored")
+    reason = F.when(complete, "no_sessions").otherwise("incomplete").alias("reason")
+    write_table(joined.where(~(complete & known)).select("participant_id", "grupo", "entry_time", reason, "bad_items"),
+                f"{state}/quarantine")
 
 
 def score_survey_stream(spark: SparkSession, responses_source: str, responses_schema: StructType,
                         sessions_source: str, sessions_schema: StructType, state: str, checkpoint: str,
                         files_per_trigger: int = 1, design: Design = DEFAULT_DESIGN,
-                        scale: Scale = DEFAULT_SCALE) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the response and session streams (each to completion of what is
-    available) that keep `<state>/scored` and `<state>/quarantine` current.
+                        scale: Scale = DEFAULT_SCALE) -> None:
+    """Read the responses and sessions that have arrived since the last run, side by side, then
+    bring `<state>/scored` and `<state>/quarantine` up to date.
 
-    Returns both queries; the caller awaits them.  Responses are processed first.
-    """
-    responses = parse_items(
-        spark.readStream.schema(responses_schema).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(responses_source), scale)
+    A micro-batch that is run again after a stop replaces its own rows, so none is lost or doubled."""
+    arriving = spark.readStream.schema(responses_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(responses_source)
     bad = F.filter(F.array(*[F.when(F.col(q).isNull(), F.lit(q)) for q in scale.items]), lambda x: x.isNotNull())
-    responses = responses.withColumn("bad_items", bad)
-
-    def on_responses(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.size("bad_items") == 0).select("participant_id", "grupo", "entry_time", "sus") \
-             .write.mode("overwrite").parquet(f"{state}/responses/batch_id={batch_id}")
-        batch.where(F.size("bad_items") > 0).select(
-            "participant_id", "grupo", "entry_time", F.lit("incomplete").alias("reason"), "bad_items") \
-            .write.mode("overwrite").parquet(f"{state}/incomplete/batch_id={batch_id}")
-        batch.unpersist()
-        refresh(batch.sparkSession, state, design)
-
-    sessions = clean_sessions(
-        spark.readStream.schema(sessions_schema).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(sessions_source), None, design, "session stream")
+    responses = parse_items(arriving, scale).select("participant_id", "grupo", "entry_time", "sus", bad.alias("bad_items"))
+    sessions = clean_sessions(session_stream(spark, sessions_source, sessions_schema, files_per_trigger), None, design,
+                              "session stream", names=False)
+    votes = sessions.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f"on_{f}") for f in design.factors])
 
-    def on_sessions(batch: DataFrame, batch_id: int) -> None:
-        votes = batch.where(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(
-            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f"on_{f}") for f in design.factors])
-        votes.write.mode("overwrite").parquet(f"{state}/votes/batch_id={batch_id}")
-        refresh(batch.sparkSession, state, design)
+    def store(name: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{state}/{name}/batch_id={batch_id}")
+        return write
 
-    q1 = (responses.writeStream.foreachBatch(on_responses)
-          .option("checkpointLocation", f"{checkpoint}/responses").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2 = (sessions.writeStream.foreachBatch(on_sessions)
-          .option("checkpointLocation", f"{checkpoint}/sessions").trigger(availableNow=True).start())
-    return q1, q2
+    running = [stream.writeStream.outputMode(mode).foreachBatch(store(name)).trigger(availableNow=True)
+               .option("checkpointLocation", f"{checkpoint}/{name}").start()
+               for name, stream, mode in (("responses", responses, "append"), ("votes", votes, "update"))]
+    for query in running:
+        query.awaitTermination()
+    publish_scores(spark, state, design)

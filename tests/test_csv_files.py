@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlab.plans.build import build_from_csv
+from factorlab.releases import current_table
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.csv_tables import read_csv_table
 from factorlab.sources.tables import MissingColumnsError
@@ -59,7 +60,7 @@ def test_build_follows_the_files(spark, scratch_dir):
     text = f"carnet,problem_id,{factors},attempts,solved\n1,x,1,0,0,2,true\n2,x,,,,4,\n"
     assert build(text) == {"O--": (1, 1, 2.0, 1, 50.0), "---": (1, 1, 4.0, 1, 50.0)}
     assert build(text + "3,x,0,0,0,6,1\n")["---"] == (2, 2, 5.0, 1, 50.0)
-    assert spark.read.parquet(f"{scratch_dir}/out/sus_by_cell").count() == 2
+    assert current_table(spark, f"{scratch_dir}/out", "sus_by_cell").count() == 2
 
 
 def test_catalog_keeps_digits_and_refuses_broken_json(spark):

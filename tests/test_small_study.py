@@ -193,6 +193,7 @@ def test_trend_fits(study):
 
 def test_study_build_tables_equal_the_queries(spark, study, scratch_dir):
     from factorlab.plans.build import ANALYSES, build_study_results
+    from factorlab.releases import current_table
     raw_s = _frame(spark, SESSIONS).withColumn("user", F.col("user").cast("bigint"))
     raw_u = _frame(spark, SURVEY).withColumn("user", F.col("user").cast("bigint"))
     configs = spark.createDataFrame([("g/config.json", b'{"id":"max-list","title":"Largest"}')],
@@ -205,12 +206,35 @@ def test_study_build_tables_equal_the_queries(spark, study, scratch_dir):
     assert first == again and set(first) == set(ANALYSES)
     s, u = study
     assert first["attempts_by_cell"] == 3 and first["attempts_main_effects"] == 6
-    stored = sorted(map(tuple, spark.read.parquet(f"{out}/attempts_main_effects").collect()))
+    stored = sorted(map(tuple, current_table(spark, out, "attempts_main_effects").collect()))
     direct = sorted(map(tuple, cells.attempts_main_effects(s).collect()))
     assert [r[:4] for r in stored] == [r[:4] for r in direct]
     for a, b in zip(stored, direct):
         assert a[4] == pytest.approx(b[4]) and a[5] == pytest.approx(b[5])
-    assert spark.read.parquet(f"{out}/attempts_by_problem").count() == first["attempts_by_problem"]
+    assert current_table(spark, out, "attempts_by_problem").count() == first["attempts_by_problem"]
+
+
+def test_stopped_build_leaves_the_earlier_results(spark, scratch_dir):
+    from factorlab.plans.build import build_study_results
+    from factorlab.releases import current_table
+    raw_s, raw_u = _frame(spark, SESSIONS), _frame(spark, SURVEY)
+    configs = spark.createDataFrame([], "file_path string, body binary")
+    out = f"{scratch_dir}/results"
+    written = {"rows": lambda x: x.sessions.groupBy("cell").count(), "people": lambda x: x.metrics}
+
+    def results():
+        return [sorted(map(tuple, current_table(spark, out, name).collect())) for name in written]
+
+    assert current_table(spark, out, "rows") is None
+    build_study_results(raw_s, raw_u, configs, out, f"{scratch_dir}/work", analyses=written)
+    before = results()
+    broken = written | {"people": lambda x: x.metrics.withColumn("attempted", F.raise_error(F.lit("broken")).cast("bigint"))}
+    fewer = raw_s.limit(2)
+    with pytest.raises(Exception, match="broken"):
+        build_study_results(fewer, raw_u, configs, out, f"{scratch_dir}/work", analyses=broken)
+    assert results() == before
+    build_study_results(fewer, raw_u, configs, out, f"{scratch_dir}/work", analyses=written)
+    assert results() != before
 
 
 def test_study_build_fails_before_writing_on_missing_columns(spark, scratch_dir):

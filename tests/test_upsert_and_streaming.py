@@ -9,6 +9,7 @@ from factorlab.operators.upsert import latest_per_key, merge_latest
 from factorlab.plans.cells import attempts_by_cell
 from factorlab.sources.sessions import clean_sessions
 from factorlab.sources.survey import load_survey
+from factorlab.streaming.activity import active_participants, summarize_activity
 from factorlab.streaming.sessions import ingest_sessions, live_attempts_by_cell
 from factorlab.streaming.survey import score_survey_stream
 
@@ -105,12 +106,30 @@ def test_survey_stream_matches_batch(spark, scratch_dir):
     r_schema = spark.read.parquet(r_land).schema
     state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
     for _ in range(2):
-        q1, q2 = score_survey_stream(spark, r_land, r_schema, s_land, s_schema, state, ckpt)
-        q1.awaitTermination()
-        q2.awaitTermination()
+        score_survey_stream(spark, r_land, r_schema, s_land, s_schema, state, ckpt)
     got = sorted(map(tuple, spark.read.parquet(f"{state}/scored").collect()))
     want = sorted(map(tuple, load_survey(rdf, clean_sessions(raw)).select(
         "participant_id", "grupo", "entry_time", "sus", "cell", "cell_order").collect()))
     assert got == want
     quarantine = {(r.participant_id, r.reason) for r in spark.read.parquet(f"{state}/quarantine").collect()}
     assert quarantine == {(12, "incomplete"), (555, "no_sessions")}
+
+
+def test_active_participants_follow_the_logs(spark, scratch_dir):
+    def log(*rows):
+        df = spark.createDataFrame([(u, "p", "0", "0", "0", a, "1", t and dt.datetime(2026, *t)) for u, a, t in rows],
+                                   "user bigint, problem string, hide_tests string, show_tries string, try_timer string, "
+                                   "attempts string, solved string, logged_at timestamp")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/logs")
+        summarize_activity(spark, f"{scratch_dir}/logs", df.schema, f"{scratch_dir}/days", f"{scratch_dir}/ckpt").awaitTermination()
+        return [tuple(r)[1:] for r in active_participants(spark, f"{scratch_dir}/days").orderBy("day").collect()]
+
+    assert log((1, "1", (3, 2, 23, 59)), (1, "0", (3, 2)), (2, "1", (3, 3)), (None, "1", (3, 3)), (3, "1", None)) == [(2, 1, 1, 1), (1, 1, 2, 2)]
+    # A late row of the first day, and days just inside and outside the week.
+    want = [(3, 2, 2, 2), (1, 1, 2, 2), (1, 1, 3, 3), (1, 1, 2, 4)]
+    assert log((2, "1", (3, 2)), (5, "1", (3, 8)), (6, "1", (3, 14))) == want
+    spark.conf.set("spark.sql.session.timeZone", "America/Guatemala")
+    try:
+        assert [tuple(r)[1:] for r in active_participants(spark, f"{scratch_dir}/days").orderBy("day").collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
