@@ -19,7 +19,8 @@ from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
 from factorlab.storage import job_folder, run_folder, table_version, write_table
 from factorlab.operators.treatment import participant_treatment
-from factorlab.plans import cells, cohorts, distributions, exercises, inference, monthly, overview, participants, survey
+from factorlab.plans import cells, cohorts, distributions, exercises, inference, learning, monthly, overview, participants, survey
+from factorlab.plans.master import merge_sources
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, sessions_both_dialects
 from factorlab.sources.survey import load_survey, survey_quarantine
@@ -195,6 +196,10 @@ def sus_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.sus_item_means(survey_table(spark, data_dir))
 
 
+def sus_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey.sus_reliability(survey_table(spark, data_dir))
+
+
 def attempts_and_sus(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.attempts_and_sus(*_s_u(spark, data_dir))
 
@@ -303,6 +308,15 @@ def export_sessions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(rows, f"{run_folder(spark, 'export_sessions')}/sessions")
 
 
+def sessions_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judge log, the older export and the uploaded files merged into a fresh run folder, read back."""
+    legacy = read_table(spark, data_dir, "legacy_sessions").withColumnRenamed("exported_at", "ingested_at")
+    sources = {"judge": sessions_table(spark, data_dir, names=False),
+               "legacy": clean_sessions(legacy, None, DEFAULT_DESIGN, "legacy_sessions", names=False),
+               "upload": clean_exports(scan_exports(read_table(spark, data_dir, "export_files")))}
+    return merge_sources(sources, catalog_table(spark, data_dir), run_folder(spark, "sessions_master"))
+
+
 def study_results_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analysis written to the input folder's result tables, replacing those of an
     earlier run; one row per written table."""
@@ -327,6 +341,20 @@ def sus_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.sus_factorial_anova(survey_table(spark, data_dir))
 
 
+# Solving and learning ---------------------------------------------------------
+
+def attempts_to_solve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.attempts_to_solve(sessions_table(spark, data_dir, names=False))
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.learning_curve(sessions_table(spark, data_dir, names=False), run_folder(spark, "learning_curve"))
+
+
+def attempts_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.attempts_sensitivity(sessions_table(spark, data_dir, names=False), run_folder(spark, "attempts_sensitivity"))
+
+
 # Assignment ------------------------------------------------------------------
 
 ASSIGNMENT_SEED = "0"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
@@ -67,6 +67,33 @@ def sus_item_means(survey: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame
         "cell", "_i.item", F.col("_i.item_no").cast("int").alias("item_no"), "n", "_i.mean_answer")
 
 
+def sus_reliability(survey: DataFrame, scale: Scale = DEFAULT_SCALE) -> DataFrame:
+    """Whether the items measure one thing: Cronbach's alpha, alpha without each item, and the
+    correlation of each item with the sum of the others.
+
+    Items count as points, with reversed ones turned round.  Cell '*' is taken over all responses.
+    A figure is NULL with fewer than two responses or where a variance it divides by is 0."""
+    items, k = scale.items, len(scale.items)
+    points = survey.select("cell", *[(F.lit(scale.high) - F.col(q) if scale.is_reversed(q) else F.col(q) - F.lit(scale.low)).alias(q)
+                                     for q in items])
+    points = points.withColumn("total", sum(F.col(q) for q in items))
+    rolled = points.rollup("cell").agg(
+        F.grouping("cell").alias("overall"), F.count(F.lit(1)).alias("n"), F.var_samp("total").alias("total"),
+        *[F.struct(F.lit(q).alias("item"), F.lit(i).alias("item_no"), F.var_samp(q).alias("own"),
+                   F.var_samp(F.col("total") - F.col(q)).alias("rest"), F.covar_samp(q, F.col("total") - F.col(q)).alias("shared")).alias(q)
+          for i, q in enumerate(items, 1)])
+    own = sum(F.col(f"{q}.own") for q in items)
+    rows = rolled.select(F.when(F.col("overall") == 1, "*").otherwise(F.col("cell")).alias("cell"), "n", "total", own.alias("sum_own"),
+                         F.inline(F.array(*items)))
+
+    def alpha(parts: Column, whole: str, size: int) -> Column:
+        return F.lit(size / (size - 1)) * (1 - F.try_divide(parts, F.col(whole)))
+
+    return rows.select("cell", "item", "item_no", "n", alpha(F.col("sum_own"), "total", k).alias("alpha"),
+                       alpha(F.col("sum_own") - F.col("own"), "rest", k - 1).alias("alpha_without"),
+                       F.try_divide("shared", F.sqrt("own") * F.sqrt("rest")).alias("item_rest"))
+
+
 def attempts_and_sus(sessions: DataFrame | None, survey: DataFrame, design: Design = DEFAULT_DESIGN,
                      measures: DataFrame | None = None) -> DataFrame:
     """The flagship attempts table with each cell's score mean and interval; a cell

@@ -50,6 +50,18 @@ def problem_name_column(has_catalog: bool) -> F.Column:
     return F.when(title.isNull(), humanize_id("problem_id")).otherwise(title)
 
 
+def with_problem_names(df: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """df with the display name of its problem_id: a many-to-one join on the exact id, broadcast when small."""
+    has_catalog = False
+    if catalog is not None:
+        titles = catalog.select("problem_id", F.col("problem_name").alias("catalog_title"))
+        n = titles.count()
+        has_catalog = n > 0
+        if has_catalog:
+            df = lookup_join(df, titles, "problem_id", "left", small_rows=n)
+    return df.withColumn("problem_name", problem_name_column(has_catalog)).drop("catalog_title")
+
+
 def clean_sessions(raw: DataFrame, catalog: DataFrame | None = None,
                    design: Design = DEFAULT_DESIGN, source: str = "sessions",
                    extra: tuple[str, ...] = ("logged_at", "ingested_at"), names: bool = True) -> DataFrame:
@@ -76,14 +88,7 @@ def clean_sessions(raw: DataFrame, catalog: DataFrame | None = None,
     if not names:
         return df.select("participant_id", "problem_id", *design.factors, "attempts", "solved", "cell",
                          "cell_order", *extra)
-    has_catalog = False
-    if catalog is not None:
-        titles = catalog.select("problem_id", F.col("problem_name").alias("catalog_title"))
-        n = titles.count()
-        has_catalog = n > 0
-        if has_catalog:
-            df = lookup_join(df, titles, "problem_id", "left", small_rows=n)
-    df = df.withColumn("problem_name", problem_name_column(has_catalog))
+    df = with_problem_names(df, catalog)
     return df.select(
         "participant_id", "problem_id", *design.factors, "attempts", "solved", "cell",
         "cell_order", "problem_name", *extra,
