@@ -30,7 +30,7 @@ def main(argv: list[str]) -> int:
     spark = SparkSession.builder.appName("factorlab-build").getOrCreate()
     if argv[0] == "build-csv":
         _, sessions, survey, catalog_dir, out_dir = argv
-        configs = read_file_table(spark, catalog_dir, "config.json")
+        configs = read_file_table(spark, catalog_dir, "config.json", underscored=True)
         build_from_csv(sessions, survey, configs, out_dir, f"{out_dir.rstrip('/')}/_work").orderBy("cell_order").show()
         return 0
     _, data_dir, out_dir = argv

@@ -1,4 +1,4 @@
-"""Significance tests and the count model behind the study's research questions.
+"""Significance tests and the regression models behind the study's research questions.
 
 Every test reads group counts, means and squared deviations, at most one row per
 treatment cell, so the work on the large tables is one aggregation with partial combining.
@@ -6,10 +6,11 @@ treatment cell, so the work on the large tables is one aggregation with partial
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Z95, Design
@@ -96,30 +97,15 @@ def treatment_tukey(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> Dat
 MAX_STEPS = 100
 TOLERANCE = 1e-11
 
+# The log-likelihood of the cells' rates, its gradient and the information matrix, the last two without the first cell.
+Evaluation = tuple[float, np.ndarray, np.ndarray]
 
-def _fit_cells(exercises: DataFrame, y: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log rates of the cells against the first, and their information matrix.
 
-    Each exercise's constant has a closed form given the cells' rates, which leaves a
-    concave likelihood in as many unknowns as there are cells.  A Newton step is one small
-    aggregation over the table of exercises; a step that lowers the likelihood is halved.
-    """
-    k = len(y)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+def _maximize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rates with the highest likelihood, the first staying as it is, and their information matrix.
 
-    def evaluate(rates: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        weights = [F.col(f"n{i}") * float(np.exp(r)) for i, r in enumerate(rates)]
-        shares = exercises.select("y", sum(weights[1:], weights[0]).alias("total"), *[w.alias(f"w{i}") for i, w in enumerate(weights)])
-        shares = shares.select("y", "total", *[(F.col(f"w{i}") / F.col("total")).alias(f"p{i}") for i in range(k)])
-        row = shares.agg(F.sum(F.col("y") * F.log("total")), *[F.sum(F.col("y") * F.col(f"p{i}")) for i in range(k)],
-                         *[F.sum(F.col("y") * F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs]).first()
-        expected, information = np.array(row[1:k + 1]), np.zeros((k, k))
-        for (i, j), value in zip(pairs, row[k + 1:]):
-            information[i, j] = information[j, i] = -value
-        information[np.diag_indices(k)] += expected
-        return float(y @ rates - row[0]), (y - expected)[1:], information[1:, 1:]
-
-    rates = start - start[0]
+    The likelihoods here are concave.  A Newton step that lowers one is halved."""
+    rates = start
     value, gradient, information = evaluate(rates)
     for _ in range(MAX_STEPS):
         step = np.concatenate([[0.0], np.linalg.solve(information, gradient)])
@@ -133,65 +119,168 @@ def _fit_cells(exercises: DataFrame, y: np.ndarray, start: np.ndarray) -> tuple[
     return rates, information
 
 
-def _connected(links: np.ndarray) -> bool:
-    """Whether every cell is reached from the first through shared exercises."""
-    return bool(np.linalg.matrix_power(links.astype(float) + np.eye(len(links)), len(links))[0].all())
+def _products(df: DataFrame, columns: list[str], weight: Column) -> tuple[list[Column], Callable[[list[float]], np.ndarray]]:
+    """Sums of weight times every product of two columns, and the matrix of their values."""
+    k = len(columns)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
 
+    def matrix(values: list[float]) -> np.ndarray:
+        out = np.zeros((k, k))
+        for (i, j), value in zip(pairs, values):
+            out[i, j] = out[j, i] = value
+        return out
 
-def attempts_factor_model(sessions: DataFrame, work_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
-    """Poisson regression of attempts on the factors, their interactions and the exercise.
+    return [F.sum(weight * df[columns[i]] * df[columns[j]]) for i, j in pairs], matrix
 
-    Over attempted rows, with a log link and one constant per problem_name.  Standard errors
-    allow for dependence between the rows of one participant (rows without a participant
-    stand alone).  One row per effect; every figure is NULL when the rows do not determine
-    all effects, which takes every cell, linked through exercises that cells share.
 
-    Rows are reduced once to counts and sums per participant, exercise and cell, stored under
-    work_dir; the fit reads one row per exercise.
-    """
-    names, k = effects(design), len(design.cells)
-    d = sessions.where(F.col("attempts") > 0)
-    alone = F.when(F.col("participant_id").isNull(), F.col("attempts"))
+def _reduce_rows(sessions: DataFrame, outcome: Column, work_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """Attempted rows as counts `n` and sums of the outcome `y`, stored under work_dir: one row for each
+    participant, exercise and cell, and one for each exercise, with n0, y0, n1, ... for the cells.
+    A row without a participant stands alone, so its outcome is kept."""
+    d = sessions.where(F.col("attempts") > 0).withColumn("outcome", outcome.cast("double"))
+    alone = F.when(F.col("participant_id").isNull(), F.col("outcome"))
     rows = write_table(d.groupBy("participant_id", "problem_name", "cell_order", alone.alias("alone")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("attempts").cast("double")).alias("y")), f"{work_dir}/participants")
+        F.count(F.lit(1)).alias("n"), F.sum("outcome").alias("y")), f"{work_dir}/participants")
     of_cell = [F.col("cell_order") == i for i in range(k)]
     exercises = write_table(rows.groupBy("problem_name").agg(
         F.sum("y").alias("y"), *[F.sum(F.when(c, F.col("n")).otherwise(0)).cast("double").alias(f"n{i}") for i, c in enumerate(of_cell)],
         *[F.sum(F.when(c, F.col("y")).otherwise(0.0)).alias(f"y{i}") for i, c in enumerate(of_cell)]), f"{work_dir}/exercises")
+    return rows, exercises
 
-    spark, schema = sessions.sparkSession, "effect string, estimate double, rate_ratio double, std_error double, ci_low double, ci_high double"
-    shared = [F.coalesce(F.bool_or((F.col(f"n{i}") > 0) & (F.col(f"n{j}") > 0)), F.lit(False)) for i in range(k) for j in range(k)]
-    totals = exercises.agg(*[F.sum(f"{c}{i}") for c in "ny" for i in range(k)], *shared).first()
-    n, y, links = np.array(totals[:k]), np.array(totals[k:2 * k]), np.array(totals[2 * k:]).reshape(k, k)
-    if not links.diagonal().all() or not _connected(links):
-        return spark.createDataFrame([(e, *[None] * 5) for e in names], schema)
-    n, y = n.astype(float), y.astype(float)
-    rates, information = _fit_cells(exercises, y, np.log(y / n))
-
-    # Each row's residual moves a cell's rate by its distance from the exercise's average row.
-    weights = [F.col(f"n{i}") * float(np.exp(r)) for i, r in enumerate(rates)]
-    total = sum(weights[1:], weights[0])
-    fitted = exercises.select(F.col("problem_name").alias("name"), (F.col("y") / total).alias("level"),
-                              *[(weights[i] / total).alias(f"p{i}") for i in range(1, k)])
-    rate = F.element_at(F.array(*[F.lit(float(np.exp(r))) for r in rates]), F.col("cell_order").cast("int") + 1)
+
+def _links(exercises: DataFrame, k: int, one: Callable[[int], Column], other: Callable[[int], Column]) -> np.ndarray:
+    """For all cells i and j, whether an exercise has one(i) and other(j)."""
+    row = exercises.agg(*[F.coalesce(F.bool_or(one(i) & other(j)), F.lit(False)) for i in range(k) for j in range(k)]).first()
+    return np.array(row).reshape(k, k)
+
+
+def _connected(links: np.ndarray) -> bool:
+    """Whether steps along links lead from every cell to every other."""
+    return bool(np.linalg.matrix_power(links.astype(float) + np.eye(len(links)), len(links)).all())
+
+
+def _effect_rows(rows: DataFrame, fitted: DataFrame, rates: np.ndarray, information: np.ndarray, ratio: str, design: Design) -> DataFrame:
+    """Estimates and intervals of all effects from the log rates of the cells.
+
+    `fitted` holds for each exercise (`name`) the outcome expected of a row in each cell (`means`)
+    and each cell's share of the exercise's information (p0, p1, ...).  A row's residual moves a
+    cell's rate by the row's distance from the exercise's average one.  Scores are summed by
+    participant before they are squared, which allows for dependence within a participant."""
+    names, k = effects(design), len(design.cells)
     joined = rows.join(fitted, F.col("problem_name").eqNullSafe(F.col("name")))
-    one = F.col("participant_id").isNull()
-    residual = F.when(one, F.col("alone") - F.col("level") * rate).otherwise(F.col("y") - F.col("n") * F.col("level") * rate)
+    one, mean = F.col("participant_id").isNull(), F.get("means", F.col("cell_order").cast("int"))
+    residual = F.when(one, F.col("alone") - mean).otherwise(F.col("y") - F.col("n") * mean)
+    moved = [f"u{i}" for i in range(1, k)]
     scores = joined.withColumn("residual", residual).groupBy(
         "participant_id", F.when(one, F.struct("problem_name", "cell_order", "alone")).alias("row")).agg(
         F.max(F.when(one, F.col("n")).otherwise(1)).alias("copies"),
-        *[F.sum(F.col("residual") * (of_cell[i].cast("double") - F.col(f"p{i}"))).alias(f"u{i}") for i in range(1, k)])
-    pairs = [(i, j) for i in range(1, k) for j in range(i, k)]
-    products = scores.agg(*[F.sum(F.col("copies") * F.col(f"u{i}") * F.col(f"u{j}")) for i, j in pairs]).first()
-    spread = np.zeros((k - 1, k - 1))
-    for (i, j), value in zip(pairs, products):
-        spread[i - 1, j - 1] = spread[j - 1, i - 1] = value
+        *[F.sum(F.col("residual") * ((F.col("cell_order") == i).cast("double") - F.col(f"p{i}"))).alias(f"u{i}") for i in range(1, k)])
+    sums, matrix = _products(scores, moved, F.col("copies"))
+    spread = matrix(scores.agg(*sums).first())
 
     # A cell's log rate is the sum of the effects whose letters are all on in it.
     holds = np.array([[set(e) <= set(c) for e in names] for c in design.cells[1:]], float)
     to_effects = np.linalg.inv(holds)
     inverse = to_effects @ np.linalg.inv(information)
     errors = np.sqrt(np.diag(inverse @ spread @ inverse.T))
-    estimates = to_effects @ rates[1:]
-    out = [(e, b, np.exp(b), s, np.exp(b - Z95 * s), np.exp(b + Z95 * s)) for e, b, s in zip(names, estimates, errors)]
-    return spark.createDataFrame([(e, *map(float, values)) for e, *values in out], schema)
+    out = [(e, b, np.exp(b), s, np.exp(b - Z95 * s), np.exp(b + Z95 * s)) for e, b, s in zip(names, to_effects @ rates[1:], errors)]
+    return rows.sparkSession.createDataFrame([(e, *map(float, values)) for e, *values in out], _effect_schema(ratio))
+
+
+def _effect_schema(ratio: str) -> str:
+    return f"effect string, estimate double, {ratio} double, std_error double, ci_low double, ci_high double"
+
+
+def _no_effects(spark: SparkSession, ratio: str, design: Design) -> DataFrame:
+    return spark.createDataFrame([(e, *[None] * 5) for e in effects(design)], _effect_schema(ratio))
+
+
+def attempts_factor_model(sessions: DataFrame, work_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Poisson regression of attempts on the factors, their interactions and the exercise.
+
+    Over attempted rows, with a log link and one constant per problem_name.  Standard errors
+    allow for dependence between the rows of one participant (rows without a participant
+    stand alone).  One row per effect; every figure is NULL when the rows do not determine
+    all effects, which takes every cell, linked through exercises that cells share.
+
+    Each exercise's constant has a closed form given the cells' rates, so a step of the fit
+    is one small aggregation over a table of exercises stored under work_dir.
+    """
+    k = len(design.cells)
+    rows, exercises = _reduce_rows(sessions, F.col("attempts"), work_dir, k)
+    links = _links(exercises, k, lambda i: F.col(f"n{i}") > 0, lambda j: F.col(f"n{j}") > 0)
+    if not links.diagonal().all() or not _connected(links):
+        return _no_effects(sessions.sparkSession, "rate_ratio", design)
+    totals = exercises.agg(*[F.sum(f"{c}{i}") for c in "ny" for i in range(k)]).first()
+    n, y = np.array(totals[:k], float), np.array(totals[k:], float)
+    shares = [f"p{i}" for i in range(k)]
+
+    def weights(rates: np.ndarray) -> tuple[list[Column], Column]:
+        each = [F.col(f"n{i}") * float(np.exp(r)) for i, r in enumerate(rates)]
+        return each, sum(each[1:], each[0])
+
+    def evaluate(rates: np.ndarray) -> Evaluation:
+        each, total = weights(rates)
+        df = exercises.select("y", total.alias("total"), *[(w / total).alias(p) for w, p in zip(each, shares)])
+        sums, matrix = _products(df, shares, F.col("y"))
+        row = df.agg(F.sum(F.col("y") * F.log("total")), *[F.sum(F.col("y") * F.col(p)) for p in shares], *sums).first()
+        expected = np.array(row[1:k + 1])
+        return float(y @ rates - row[0]), (y - expected)[1:], (np.diag(expected) - matrix(row[k + 1:]))[1:, 1:]
+
+    start = np.log(y / n)
+    rates, information = _maximize(evaluate, start - start[0])
+    each, total = weights(rates)
+    means = F.array(*[F.col("y") / total * float(np.exp(r)) for r in rates])
+    fitted = exercises.select(F.col("problem_name").alias("name"), means.alias("means"), *[(w / total).alias(p) for w, p in zip(each, shares)])
+    return _effect_rows(rows, fitted, rates, information, "rate_ratio", design)
+
+
+def solve_factor_model(sessions: DataFrame, work_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Logistic regression of solving on the factors, their interactions and the exercise.
+
+    Over attempted rows, with one constant per problem_name; exercises that everyone or nobody
+    solved say nothing about the effects.  Standard errors are those of attempts_factor_model.
+    One row per effect; every figure is NULL when the likelihood has no single finite maximum.
+    It has one if steps from a cell where someone solved an exercise to one where someone
+    didn't solve the same exercise lead from every cell to every other.
+
+    Each exercise's constant is found by bisection given the cells' log odds, within the one
+    aggregation over stored exercises that a step of the fit takes.
+    """
+    k = len(design.cells)
+    rows, exercises = _reduce_rows(sessions, F.col("solved"), work_dir, k)
+    if not _connected(_links(exercises, k, lambda i: F.col(f"y{i}") > 0, lambda j: F.col(f"n{j}") > F.col(f"y{j}"))):
+        return _no_effects(sessions.sparkSession, "odds_ratio", design)
+    size = sum(F.col(f"n{i}") for i in range(k))
+    exercises = exercises.withColumn("logit", F.log(F.col("y") / (size - F.col("y")))).where((F.col("y") > 0) & (F.col("y") < size))
+    spreads = [f"w{i}" for i in range(k)]
+
+    def chances(rates: np.ndarray) -> DataFrame:
+        """The exercises with their constant, and each cell's chance c0, c1, ... and information w0, w1, ..."""
+        def chance(constant: Column, i: int) -> Column:
+            return 1 / (1 + F.exp(-(constant + float(rates[i]))))
+
+        def halve(range_: Column, _: Column) -> Column:
+            middle = (range_["low"] + range_["high"]) / 2
+            enough = sum(F.col(f"n{i}") * chance(middle, i) for i in range(k)) >= F.col("y")
+            return F.struct(F.when(enough, range_["low"]).otherwise(middle).alias("low"), F.when(enough, middle).otherwise(range_["high"]).alias("high"))
+
+        around = F.struct((F.col("logit") - float(rates.max())).alias("low"), (F.col("logit") - float(rates.min())).alias("high"))
+        df = exercises.withColumn("constant", F.aggregate(F.sequence(F.lit(1), F.lit(60)), around, halve)["high"])
+        df = df.withColumns({f"c{i}": chance(F.col("constant"), i) for i in range(k)})
+        return df.withColumns({w: F.col(f"n{i}") * F.col(f"c{i}") * (1 - F.col(f"c{i}")) for i, w in enumerate(spreads)})
+
+    total = sum(F.col(w) for w in spreads)
+
+    def evaluate(rates: np.ndarray) -> Evaluation:
+        df = chances(rates)
+        value = sum(F.col(f"y{i}") * F.log(f"c{i}") + (F.col(f"n{i}") - F.col(f"y{i}")) * F.log(1 - F.col(f"c{i}")) for i in range(k))
+        sums, matrix = _products(df, spreads, 1 / total)
+        row = df.agg(F.sum(value), *[F.sum(F.col(f"y{i}") - F.col(f"n{i}") * F.col(f"c{i}")) for i in range(k)],
+                     *[F.sum(w) for w in spreads], *sums).first()
+        return float(row[0]), np.array(row[2:k + 1]), (np.diag(row[k + 1:2 * k + 1]) - matrix(row[2 * k + 1:]))[1:, 1:]
+
+    rates, information = _maximize(evaluate, np.zeros(k))
+    fitted = chances(rates).select(F.col("problem_name").alias("name"), F.array(*[f"c{i}" for i in range(k)]).alias("means"),
+                                   *[(F.col(w) / total).alias(f"p{i}") for i, w in enumerate(spreads)])
+    return _effect_rows(rows, fitted, rates, information, "odds_ratio", design)

@@ -337,6 +337,10 @@ def attempts_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.attempts_factor_model(sessions_table(spark, data_dir), run_folder(spark, "attempts_factor_model"))
 
 
+def solve_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.solve_factor_model(sessions_table(spark, data_dir), run_folder(spark, "solve_factor_model"))
+
+
 def sus_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.sus_factorial_anova(survey_table(spark, data_dir))
 

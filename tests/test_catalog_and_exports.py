@@ -124,6 +124,27 @@ def test_file_tree_readers(spark, scratch_dir):
     assert rows["s1/u.csv"].note == "sección" and rows["s2/v.csv"].participant_text == "2"
 
 
+def test_catalog_tree_equals_the_table_of_its_files(spark, test_data_root, scratch_dir):
+    import os
+
+    from factorlab.sources.files import read_file_table
+    table = spark.read.parquet(os.path.join(test_data_root, "sf0.001", "exercise_configs.parquet"))
+    bodies = {r.file_path: bytes(r.body) for r in table.collect()}
+    # Made-up folders within skipped ones, beside the catalog's own.
+    bodies |= {"_old/_older/1/config.json": b'{"id":"older"}', "x/_drafts/config.json": b'{"id":"draft","title":"Draft"}'}
+    hidden = {".git/_x/config.json": b'{"id":"hidden"}'}
+    for path, body in (bodies | hidden).items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/tree/{path}"), exist_ok=True)
+        with open(f"{scratch_dir}/tree/{path}", "wb") as f:
+            f.write(body)
+    read = read_file_table(spark, f"{scratch_dir}/tree", underscored=True)
+    filled = {path: body for path, body in bodies.items() if body}
+    assert {r.file_path: bytes(r.body) for r in read.collect()} == filled and read.count() == len(filled)
+    want = load_catalog(spark.createDataFrame(list(bodies.items()), "file_path string, body binary"))
+    got = load_catalog(read_file_table(spark, f"{scratch_dir}/tree", "config.json", underscored=True))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_legacy_overlap(spark):
     from factorlab.plans.exercises import legacy_overlap
     from factorlab.sources.sessions import sessions_both_dialects

@@ -104,3 +104,39 @@ def test_factor_model_needs_linked_cells(spark, scratch_dir):
     for name, rows in {"empty": [], "one": apart[:1], "apart": apart}.items():
         got = inference.attempts_factor_model(sessions(spark, rows), f"{scratch_dir}/{name}").collect()
         assert [tuple(r) for r in got] == [(e, *[None] * 5) for e in EFFECTS]
+
+
+def test_solve_model_against_a_dense_fit(spark, scratch_dir):
+    rng = np.random.default_rng(8)
+    rows = [(None if i % 23 == 0 else int(rng.integers(40)), None if i % 17 == 0 else f"x{rng.integers(4)}",
+             CELLS[rng.integers(8)], 1 + i % 3, bool(rng.random() < 0.4 + i % 3 / 8)) for i in range(500)]
+    silent = [(5, "always", "O--", 1, True), (6, "always", "---", 1, True), (7, "never", "OCE", 2, False), (1, "x0", "---", 0, True)]
+    got = {r.effect: r for r in inference.solve_factor_model(sessions(spark, rows + silent), scratch_dir).collect()}
+
+    exercises = sorted({str(r[1]) for r in rows})
+    x = np.array([[set(e) <= set(c) for e in EFFECTS] + [str(name) == other for other in exercises] for _, name, c, _, _ in rows], float)
+    y, b = np.array([r[4] for r in rows], float), np.zeros(len(EFFECTS) + len(exercises))
+    for _ in range(30):
+        mu = 1 / (1 + np.exp(-x @ b))
+        information = x.T @ (x * (mu * (1 - mu))[:, None])
+        b += np.linalg.solve(information, x.T @ (y - mu))
+    scores = {}
+    for i, (r, score) in enumerate(zip(rows, x * (y - mu)[:, None])):
+        key = ("row", i) if r[0] is None else r[0]
+        scores[key] = scores.get(key, 0) + score
+    inverse, s = np.linalg.inv(information), np.array(list(scores.values()))
+    errors = np.sqrt(np.diag(inverse @ s.T @ s @ inverse))
+    assert list(got) == EFFECTS
+    for i, e in enumerate(EFFECTS):
+        r = got[e]
+        assert r.estimate == pytest.approx(b[i], abs=1e-8) and r.std_error == pytest.approx(errors[i], rel=1e-7)
+        assert r.odds_ratio == pytest.approx(np.exp(b[i])) and r.ci_low == pytest.approx(np.exp(b[i] - 1.96 * errors[i]))
+
+
+def test_solve_model_without_a_finite_maximum(spark, scratch_dir):
+    mixed = [(i, "a", c, 1, solved) for i, c in enumerate(CELLS) for solved in (True, False)]
+    # In the last cell everyone solves the exercise, so the likelihood rises for ever.
+    for name, rows in {"empty": [], "cell missing": mixed[:-2], "separated": mixed[:-1]}.items():
+        got = inference.solve_factor_model(sessions(spark, rows), f"{scratch_dir}/{name}").collect()
+        assert [tuple(r) for r in got] == [(e, *[None] * 5) for e in EFFECTS]
+    assert all(abs(r.estimate) < 1e-9 for r in inference.solve_factor_model(sessions(spark, mixed), f"{scratch_dir}/equal").collect())
