@@ -19,8 +19,27 @@ from factorlab.operators.stats import mean_ci_aggs, pooled_mean_ci, rank_column,
 from factorlab.plans.domain import factor_levels, factor_pair_states
 
 
-def cell_measures(sessions: DataFrame) -> DataFrame:
-    """All per-cell measures of S in one aggregation (unused ones are pruned).
+def participant_measures(sessions: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """S by cell and participant: the first of the two steps of cell_measures.
+
+    It also holds what a participant's majority treatment needs, so analyses of both
+    attempts and survey can store it and read the sessions once."""
+    attempted = F.col("attempts") > 0
+    a = F.when(attempted, F.col("attempts"))
+    value = a.cast("double")
+    return sessions.groupBy("cell", "cell_order", *design.factors, "participant_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(a).alias("n"),
+        F.sum(a).alias("attempts_n"),
+        F.sum(value).alias("s"),
+        F.sum(value * value).alias("ss"),
+        F.count_if(attempted & F.col("solved")).alias("solved_attempted"),
+        F.count_if(F.col("solved")).alias("solved_all"),
+    )
+
+
+def cell_measures(sessions: DataFrame | None, people: DataFrame | None = None) -> DataFrame:
+    """All per-cell measures of S, or of its participant_measures, in one aggregation (unused ones are pruned).
 
     rows: S rows; n, mean_attempts, ci95, attempts_n, solved_attempted and
     participants_attempted are over D; solved_all and participants_all over S.
@@ -37,18 +56,7 @@ def cell_measures(sessions: DataFrame) -> DataFrame:
     with a huge share of the rows reaches the shuffle as one row per task.  Mean
     and interval come from the exact moments.
     """
-    attempted = F.col("attempts") > 0
-    a = F.when(attempted, F.col("attempts"))
-    value = a.cast("double")
-    per_participant = sessions.groupBy("cell", "cell_order", "participant_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(a).alias("n"),
-        F.sum(a).alias("attempts_n"),
-        F.sum(value).alias("s"),
-        F.sum(value * value).alias("ss"),
-        F.count_if(attempted & F.col("solved")).alias("solved_attempted"),
-        F.count_if(F.col("solved")).alias("solved_all"),
-    )
+    per_participant = participant_measures(sessions) if people is None else people
     known = F.col("participant_id").isNotNull()
     per_cell = per_participant.groupBy("cell", "cell_order").agg(
         *[F.sum(c).alias(c) for c in ("rows", "n", "attempts_n", "s", "ss", "solved_attempted", "solved_all")],

@@ -52,9 +52,13 @@ def survey_table(spark: SparkSession, data_dir: str, sessions: DataFrame | None
     return load_survey(read_table(spark, data_dir, "sus_responses"), s)
 
 
-def _s_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = sessions_table(spark, data_dir, names=False)
-    return s, survey_table(spark, data_dir, s)
+def _measures_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The measures of each participant by cell, and U.  The measures are stored first, so the
+    sessions are read once."""
+    measures = cells.participant_measures(sessions_table(spark, data_dir, names=False))
+    people = write_table(measures, f"{run_folder(spark, 'participants')}/measures")
+    treatment = participant_treatment(people, rows=F.col("rows"))
+    return people, load_survey(read_table(spark, data_dir, "sus_responses"), None, treatment=treatment)
 
 
 def _people_u(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -201,15 +205,18 @@ def sus_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attempts_and_sus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.attempts_and_sus(*_s_u(spark, data_dir))
+    people, u = _measures_u(spark, data_dir)
+    return survey.attempts_and_sus(None, u, measures=cells.cell_measures(None, people))
 
 
 def sus_per_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.sus_per_attempt(*_s_u(spark, data_dir))
+    people, u = _measures_u(spark, data_dir)
+    return survey.sus_per_attempt(None, u, measures=cells.cell_measures(None, people))
 
 
 def sus_per_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey.sus_per_effort(*_s_u(spark, data_dir))
+    people, u = _measures_u(spark, data_dir)
+    return survey.sus_per_effort(None, u, measures=cells.cell_measures(None, people))
 
 
 # Participants --------------------------------------------------------------
@@ -262,7 +269,8 @@ def attempts_by_cell_and_problem(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overview.study_overview(*_s_u(spark, data_dir))
+    people, u = _measures_u(spark, data_dir)
+    return overview.study_overview(None, u, people)
 
 
 def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +286,8 @@ def participants_by_cell_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overview.cell_summary(*_s_u(spark, data_dir))
+    people, u = _measures_u(spark, data_dir)
+    return overview.cell_summary(None, u, measures=cells.cell_measures(None, people))
 
 
 # Stored tables ---------------------------------------------------------------

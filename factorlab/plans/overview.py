@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions.scoring import sus_band
-from factorlab.plans.cells import measures_of
+from factorlab.plans.cells import measures_of, participant_measures
 from factorlab.plans.survey import sus_cells
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 
 
-def study_overview(sessions: DataFrame, survey: DataFrame) -> DataFrame:
+def study_overview(sessions: DataFrame | None, survey: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """One row: distinct participants in S, attempted rows, responses in U and the
-    mean score over responses."""
-    s = sessions.agg(F.count_distinct("participant_id").alias("participants"),
-                     F.count_if(F.col("attempts") > 0).alias("attempted_rows"))
+    mean score over responses.  S may be given as its participant_measures."""
+    people = participant_measures(sessions) if people is None else people
+    s = people.agg(F.count_distinct("participant_id").alias("participants"), F.coalesce(F.sum("n"), F.lit(0)).alias("attempted_rows"))
     u = survey.agg(F.struct(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))).scalar()
     return s.select("participants", "attempted_rows", u.getField("responses").alias("responses"),
                     u.getField("mean_sus").alias("mean_sus"))
