@@ -101,7 +101,7 @@ TOLERANCE = 1e-11
 Evaluation = tuple[float, np.ndarray, np.ndarray]
 
 
-def _maximize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def maximize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rates with the highest likelihood, the first staying as it is, and their information matrix.
 
     The likelihoods here are concave.  A Newton step that lowers one is halved."""
@@ -228,7 +228,7 @@ def attempts_factor_model(sessions: DataFrame, work_dir: str, design: Design = D
         return float(y @ rates - row[0]), (y - expected)[1:], (np.diag(expected) - matrix(row[k + 1:]))[1:, 1:]
 
     start = np.log(y / n)
-    rates, information = _maximize(evaluate, start - start[0])
+    rates, information = maximize(evaluate, start - start[0])
     each, total = weights(rates)
     means = F.array(*[F.col("y") / total * float(np.exp(r)) for r in rates])
     fitted = exercises.select(F.col("problem_name").alias("name"), means.alias("means"), *[(w / total).alias(p) for w, p in zip(each, shares)])
@@ -280,7 +280,7 @@ def solve_factor_model(sessions: DataFrame, work_dir: str, design: Design = DEFA
                      *[F.sum(w) for w in spreads], *sums).first()
         return float(row[0]), np.array(row[2:k + 1]), (np.diag(row[k + 1:2 * k + 1]) - matrix(row[2 * k + 1:]))[1:, 1:]
 
-    rates, information = _maximize(evaluate, np.zeros(k))
+    rates, information = maximize(evaluate, np.zeros(k))
     fitted = chances(rates).select(F.col("problem_name").alias("name"), F.array(*[f"c{i}" for i in range(k)]).alias("means"),
                                    *[(F.col(w) / total).alias(f"p{i}") for i, w in enumerate(spreads)])
     return _effect_rows(rows, fitted, rates, information, "odds_ratio", design)

@@ -19,7 +19,7 @@ from factorlab.plans.build import build_study_results
 from factorlab.sources.exports import clean_exports, scan_exports
 from factorlab.storage import job_folder, run_folder, table_version, write_table
 from factorlab.operators.treatment import participant_treatment
-from factorlab.plans import cells, cohorts, distributions, exercises, inference, learning, monthly, overview, participants, survey
+from factorlab.plans import cells, cohorts, difficulty, distributions, exercises, inference, learning, monthly, overview, participants, survey
 from factorlab.plans.master import merge_sources
 from factorlab.sources.catalog import load_catalog
 from factorlab.sources.sessions import clean_sessions, sessions_both_dialects
@@ -350,6 +350,14 @@ def solve_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.solve_factor_model(sessions_table(spark, data_dir), run_folder(spark, "solve_factor_model"))
 
 
+def exercise_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return difficulty.exercise_difficulty(sessions_table(spark, data_dir), run_folder(spark, "exercise_difficulty"))
+
+
+def attempts_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return difficulty.attempts_variance_shares(sessions_table(spark, data_dir), run_folder(spark, "attempts_variance_shares"))
+
+
 def sus_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.sus_factorial_anova(survey_table(spark, data_dir))
 
