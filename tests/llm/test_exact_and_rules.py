@@ -35,6 +35,15 @@ def test_texts_that_share_a_key_stay_apart(spark, scratch_dir):
     assert sorted(r.chain for r in got) == [0, 1]
 
 
+def test_the_directory_assigns_texts_to_buckets_of_its_capacity(make_docs, scratch_dir):
+    rows = exact_dedup.keyed(make_docs([f"text {i % 700}" for i in range(900)]))
+    index = exact_dedup.build_index(rows, scratch_dir, capacity=50).collect()
+    held = Counter((r.bucket, r.depth) for r in index)
+    assert len(index) == 700 and max(held.values()) <= 50 and len(held) > 700 / 50
+    for r in index:  # a bucket's number is the leading bits of its keys
+        assert r.bucket == (r.key % 2**64) >> (64 - r.depth)
+
+
 def test_empty_tables(make_docs):
     none = make_docs(["x"]).limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
