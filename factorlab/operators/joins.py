@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def partitioned(df: DataFrame) -> DataFrame:
+    """df, to be joined by a shuffle on the keys of both sides.
+
+    For tables that grow with the participants: their compressed files look small enough
+    for Spark to gather them on the driver and send them whole to every task."""
+    return df.hint("merge")
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 small_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup only when its

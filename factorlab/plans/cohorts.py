@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Z95, Design
+from factorlab.operators.joins import partitioned
 from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 
 # Browser date text: "Fri Jun 05 2026 00:02:24 GMT+0000 (zone name in any language)".
@@ -54,7 +55,7 @@ def attempts_by_roster(sessions: DataFrame, enrollments: DataFrame, group: str)
     the exact sums.
     """
     per_person = _participant_moments(sessions, ["cell", "cell_order"])
-    joined = per_person.join(enrollments.select("participant_id", group), "participant_id", "left")
+    joined = per_person.join(partitioned(enrollments.select("participant_id", group)), "participant_id", "left")
     return _pooled_by(joined, [group, "cell", "cell_order"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Design
 from factorlab.functions.cells import cell_order
+from factorlab.operators.joins import partitioned
 from factorlab.operators.stats import pooled_mean_ci, rank_column, value_of_key
 from factorlab.operators.treatment import participant_treatment
 from factorlab.storage import write_table
@@ -80,7 +81,7 @@ def attempts_sensitivity(sessions: DataFrame, work_dir: str, design: Design = DE
         F.sum(weight).alias("n"), F.sum(weight * attempts).alias("s"), F.sum(weight * attempts * attempts).alias("ss"),
         F.min("cell").alias("only"), (F.min("cell") == F.max("cell")).alias("one"))
     treatment = participant_treatment(rows, design, F.col("copies")).select("participant_id", "cell", "cell_order")
-    people = totals.where("n > 0").join(treatment, "participant_id")
+    people = totals.where("n > 0").join(partitioned(treatment), "participant_id")
     single = people.where("one").groupBy(F.col("only").alias("cell")).agg(*[F.sum(c).alias(c) for c in ("n", "s", "ss")])
     ways = [moments(rows.where(tried), "all", F.col("copies")), moments(rows.where(tried), "no_repeats", F.lit(1)),
             moments(latest, "latest", F.lit(1)), moments(people, "participants", F.lit(1), F.col("s") / F.col("n")),

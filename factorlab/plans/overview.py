@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlab.functions.scoring import sus_band
+from factorlab.operators.joins import partitioned
 from factorlab.plans.cells import measures_of, participant_measures
 from factorlab.plans.survey import sus_cells
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
@@ -47,7 +48,7 @@ def sample_sizes(sessions: DataFrame | None, survey: DataFrame, people: DataFram
     attempters = (in_sessions.where((F.col("population") == "attempted") & F.col("participant_id").isNotNull())
                   .select("participant_id", F.lit(True).alias("_attempter")).distinct())
     responders = (survey.groupBy("cell", "participant_id").agg(F.count(F.lit(1)).alias("rows"))
-                  .join(attempters, "participant_id", "left"))
+                  .join(partitioned(attempters), "participant_id", "left"))
     surveyed = F.array(F.struct(F.lit("surveyed").alias("population"), F.col("rows").alias("rows")),
                        F.struct(F.lit("surveyed_with_attempts").alias("population"),
                                 F.when(F.col("_attempter"), F.col("rows")).otherwise(F.lit(0)).alias("rows")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from factorlab.design import DEFAULT_DESIGN, Design
 from factorlab.functions.cells import cell_label, cell_order
+from factorlab.operators.joins import partitioned
 from factorlab.operators.stats import linear_fit, trend_line
 
 
@@ -48,7 +49,7 @@ def participant_totals(sessions: DataFrame, design: Design = DEFAULT_DESIGN) ->
 
 def _points(survey: DataFrame, metrics: DataFrame, x: str) -> DataFrame:
     m = metrics.select("participant_id", F.col(x).alias("x"))
-    return survey.select("participant_id", "cell", "sus").join(m, "participant_id", "inner")
+    return survey.select("participant_id", "cell", "sus").join(partitioned(m), "participant_id", "inner")
 
 
 def metrics_of(sessions: DataFrame | None, metrics: DataFrame | None) -> DataFrame:
@@ -107,7 +108,7 @@ def sus_trend_panels(sessions: DataFrame | None, survey: DataFrame, metrics: Dat
     intercept per panel, and the largest x over both panels."""
     metrics = metrics_of(sessions, metrics).select("participant_id", "mean_attempts", "attempts_per_solve",
                                                    "solved_n")
-    pts = survey.select("participant_id", "sus").join(metrics, "participant_id", "inner")
+    pts = survey.select("participant_id", "sus").join(partitioned(metrics), "participant_id", "inner")
     panels = F.array(
         F.struct(F.lit("mean_attempts").alias("metric"), F.col("mean_attempts").alias("x")),
         F.struct(F.lit("attempts_per_solve").alias("metric"),
@@ -130,7 +131,7 @@ def participant_profile(people: DataFrame, survey: DataFrame) -> DataFrame:
     """One row per participant in S, from their totals: majority cell, effort over D (0 or NULL
     when nothing was attempted) and survey responses with their mean score."""
     s = survey.groupBy("participant_id").agg(F.count(F.lit(1)).alias("responses"), F.avg("sus").alias("mean_sus"))
-    out = people.join(s, "participant_id", "left")
+    out = people.join(partitioned(s), "participant_id", "left")
     return out.select("participant_id", "cell", "attempted",
                       "mean_attempts", "attempts_per_solve",
                       F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"), "mean_sus")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 from factorlab.functions.parsing import parse_decimal
 from factorlab.functions.scoring import sus_score
+from factorlab.operators.joins import partitioned
 from factorlab.operators.treatment import participant_treatment
 from factorlab.sources.tables import require_columns
 
@@ -48,7 +49,7 @@ def load_survey(raw: DataFrame, sessions: DataFrame | None, design: Design = DEF
     """
     treatment = participant_treatment(sessions, design) if treatment is None else treatment
     scored = parse_items(raw, scale).dropna(subset=list(scale.items))
-    out = scored.join(treatment.select("participant_id", *design.factors, "cell", "cell_order"),
+    out = scored.join(partitioned(treatment.select("participant_id", *design.factors, "cell", "cell_order")),
                       "participant_id", "inner")
     return out.select("participant_id", *PASS_THROUGH, *scale.items, "sus", *design.factors,
                       "cell", "cell_order")
@@ -69,7 +70,7 @@ def survey_quarantine(raw: DataFrame, sessions: DataFrame, design: Design = DEFA
     parsed = parsed.withColumn("bad_items", bad)
     incomplete = parsed.where(F.size("bad_items") > 0).withColumn("reason", F.lit("incomplete"))
     complete = parsed.where(F.size("bad_items") == 0)
-    orphans = (complete.join(treatment.select("participant_id"), "participant_id", "left_anti")
+    orphans = (complete.join(partitioned(treatment.select("participant_id")), "participant_id", "left_anti")
                .withColumn("reason", F.lit("no_sessions")))
     cols = ["participant_id", "grupo", "entry_time", "reason", "bad_items"]
     return incomplete.select(*cols).unionByName(orphans.select(*cols))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from factorlab.design import DEFAULT_DESIGN, DEFAULT_SCALE, Design, Scale
 from factorlab.functions.cells import cell_label, cell_order
+from factorlab.operators.joins import partitioned
 from factorlab.sources.sessions import clean_sessions
 from factorlab.sources.survey import parse_items
 from factorlab.storage import read_if_exists, write_table
@@ -47,7 +48,7 @@ def publish_scores(spark: SparkSession, state: str, design: Design = DEFAULT_DES
     treatment = live_treatment(spark, state, design)
     if treatment is None:
         treatment = spark.createDataFrame([], "participant_id bigint, cell string, cell_order int")
-    joined = responses.join(treatment, "participant_id", "left")
+    joined = responses.join(partitioned(treatment), "participant_id", "left")
     complete, known = F.size("bad_items") == 0, F.col("cell").isNotNull()
     write_table(joined.where(complete & known).select("participant_id", "grupo", "entry_time", "sus", "cell", "cell_order"),
                 f"{state}/scored")

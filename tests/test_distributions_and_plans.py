@@ -13,6 +13,7 @@ from factorlab.operators.stats import box_stats, kernel_density, value_counts
 from factorlab.plans import jobs
 from factorlab.plans.distributions import attempts_quartiles_approx
 from factorlab.plans.overview import cell_participants, participants_by_cell_approx
+from factorlab.storage import write_table
 
 
 def _values(seed=3):
@@ -215,3 +216,19 @@ def test_plans_avoid_row_copies_cross_joins_and_repeated_scans(spark, test_data_
 
     assert session_scans(cell_participants(jobs.sessions_table(spark, data_dir, names=False))) == 1
     assert session_scans(jobs.sample_sizes(spark, data_dir)) == 0
+
+
+def test_tables_of_participants_are_never_gathered_on_the_driver(spark, scratch_dir):
+    from factorlab.plans import participants
+    from factorlab.sources.survey import load_survey
+    items = {f"q{i}": "3" for i in range(1, 11)}
+    raw = spark.createDataFrame([{"user": 1} | items, {"user": 2} | items])
+    people = spark.createDataFrame([(1, True, False, False, "H", 1, 2.0, 1, 2.0)], (
+        "participant_id long, hide_tests boolean, show_tries boolean, try_timer boolean, cell string, cell_order int, "
+        "mean_attempts double, solved_n long, attempts_per_solve double"))
+    people = write_table(people, f"{scratch_dir}/people")
+    u = load_survey(raw, None, treatment=people)
+    for df in (u, participants.attempts_points(None, u, people), participants.sus_trend_panels(None, u, people)):
+        assert df.count()
+        joins = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "participant_id" in line and "Join" in line]
+        assert joins and not any("Broadcast" in line for line in joins)
