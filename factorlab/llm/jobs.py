@@ -87,8 +87,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best segmentations of every document, by digest."""
-    return segmentation.segment_documents(documents(spark, data_dir), tokenizer_file(PIECE_MODEL), with_ids=False)
+    """The three best segmentations of every document, with their piece ids."""
+    return segmentation.segment_documents(documents(spark, data_dir), tokenizer_file(PIECE_MODEL))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

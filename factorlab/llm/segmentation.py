@@ -20,14 +20,17 @@ from itertools import count
 from math import inf
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorlab.llm.batches import map_batches, result_schema, worker_cache
 
 SPACE = "▁"
-SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-#: Segments a worker keeps.
+#: Segments of a text with plain blanks, which take less memory than the model's.
+SEGMENTS = re.compile(" +[^ \n]*|[^ \n]+|\n")
+#: Segments a worker keeps, and segments of which it keeps the n best paths.
 MAX_SEGMENTS = 700_000
+MAX_SEARCHED = 50_000
 #: How far below the worst piece a character without one scores.
 UNKNOWN_PENALTY = 10.0
 #: Models give pieces that encoding should avoid a score of about -1e9.
@@ -41,7 +44,8 @@ class PieceLattice(dict):
         """pieces, scores: by id.  byte_ids: the piece of each byte value.  plain: ids that match text."""
         super().__init__()
         self.byte_ids = byte_ids
-        self.text_of = [p.encode("utf-8") for p in pieces]
+        self.text_of = [p.replace(SPACE, " ").encode("utf-8") for p in pieces]
+        self.searched: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
         for value, i in byte_ids.items():
             self.text_of[i] = bytes([value])
         self.unknown = min((scores[i] for i in plain if scores[i] > NEVER), default=0.0) - UNKNOWN_PENALTY
@@ -107,15 +111,15 @@ class PieceLattice(dict):
                     best[end], last[end] = first + score, (at, ids)
         return best, second[-1], last
 
-    def __missing__(self, text: str) -> tuple[float, float, bytes]:
+    def __missing__(self, segment: str) -> tuple[float, float, bytes]:
         if len(self) > MAX_SEGMENTS:
             self.clear()
-        best, second, last = self.forward(text)
-        path, at = [], len(text)
+        best, second, last = self.forward(segment.replace(" ", SPACE))
+        path, at = [], len(segment)
         while at:
             at, ids = last[at]
             path.append(ids)
-        self[text] = found = (best[-1], best[-1] - second, b"".join(reversed(path)))
+        self[segment] = found = (best[-1], best[-1] - second, b"".join(reversed(path)))
         return found
 
     def search(self, text: str, n: int) -> list[tuple[float, bytes]]:
@@ -141,17 +145,31 @@ class PieceLattice(dict):
                 heap = nsmallest(n - len(found), heap)
         return found
 
+    def options(self, segment: str, n: int) -> list[tuple[float, bytes]]:
+        """`search` for a segment with plain blanks; the closest runners-up are often the same words."""
+        found = self.searched.get((segment, n))
+        if found is None:
+            found = self.search(segment.replace(" ", SPACE), n)
+            if len(segment) <= 100:
+                if len(self.searched) >= MAX_SEARCHED:
+                    self.searched.clear()
+                self.searched[segment, n] = found
+        return found
+
     def n_best(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The n best segmentations of a whole text as (score, ids), best first."""
         if not text:
             return [(0.0, b"")]
-        segments = SEGMENTS.findall(SPACE + text.replace(" ", SPACE))
+        segments = SEGMENTS.findall(" " + text.replace(SPACE, " "))
         scores, losses, best = zip(*map(self.__getitem__, segments))
-        paths, total = list(best), sum(scores)
+        paths, total, losses = list(best), sum(scores), list(losses)
         combined: list[tuple[float, dict]] = [(0.0, {})]
-        for loss, at in nsmallest(n - 1, zip(losses, count())):
+        for _ in range(min(n - 1, len(segments))):
+            loss = min(losses)
             if loss < inf:
-                options = self.search(segments[at], n)
+                at = losses.index(loss)
+                losses[at] = inf
+                options = self.options(segments[at], n)
                 combined = nsmallest(n, ((a + b, chosen | {at: ids}) for a, chosen in combined for b, ids in options),
                                      key=lambda x: x[0])
         out = []
@@ -182,10 +200,10 @@ def piece_lattice(model: bytes) -> PieceLattice:
     return PieceLattice(pieces, [sp.get_score(i) for i in every], byte_ids, plain)
 
 
-def segment_documents(docs: DataFrame, model: bytes, n: int = 3, with_ids: bool = True,
+def segment_documents(docs: DataFrame, model: bytes, n: int = 3,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document and segmentation, best first: its id, rank (from 1), score,
-    n_pieces, ids_crc32, round_trip (the ids decode to the text) and, with_ids, ids.
+    n_pieces, ids_crc32, round_trip (the ids decode to the text) and ids.
 
     The best segmentation has the highest sum of piece scores.  For a model trained by merging
     pairs that need not be the library's encoding, which merges the best pair again and again.
@@ -200,10 +218,10 @@ def segment_documents(docs: DataFrame, model: bytes, n: int = 3, with_ids: bool
                 rows = [(doc, rank, score, len(ids) // 4, zlib.crc32(ids), lattice.decode(ids) == (text or ""), ids)
                         for doc, text in zip(all_ids[k:k + 500], all_texts[k:k + 500])
                         for rank, (score, ids) in enumerate(lattice.n_best(text or "", n), 1)]
-                table = dict(zip((id_col, "rank", "score", "n_pieces", "ids_crc32", "round_trip"), map(list, zip(*rows))))
-                if with_ids:
-                    table["ids"] = [np.frombuffer(r[-1], "<u4").tolist() for r in rows]
-                yield table
+                *columns, paths = map(list, zip(*rows))
+                table = dict(zip((id_col, "rank", "score", "n_pieces", "ids_crc32", "round_trip"), columns))
+                ends = np.cumsum([0, *table["n_pieces"]], dtype="int32")
+                yield table | {"ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(paths), "<i4"))}
 
-    columns = "rank int, score double, n_pieces long, ids_crc32 long, round_trip boolean" + ", ids array<int>" * with_ids
+    columns = "rank int, score double, n_pieces long, ids_crc32 long, round_trip boolean, ids array<int>"
     return map_batches(docs, [id_col, text_col], run, result_schema(docs, columns, id_col))

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from factorlab.llm import packing, segmentation, token_counts
+from factorlab.llm import jobs, packing, segmentation, token_counts
 
 
 def test_token_counts_match_the_library(make_docs, piece_model, odd_rows, odd_texts):
@@ -79,6 +79,15 @@ def test_segmentations_decode_to_the_text(make_docs, piece_model, odd_rows, odd_
             assert library.decode(r.ids) == text.replace("▁", " ")
 
 
+def test_every_segmentation_is_returned_with_its_pieces(spark, make_docs, scratch_dir, piece_model, odd_rows):
+    make_docs(odd_rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+    rows = jobs.piece_segmentations(spark, scratch_dir).collect()
+    assert {r.doc_id for r in rows} == set(range(len(odd_rows)))
+    assert all(library.decode(r.ids) == (odd_rows[r.doc_id] or "").replace("▁", " ") for r in rows if "\x00" not in (odd_rows[r.doc_id] or ""))
+    assert len({(r.doc_id, *r.ids) for r in rows}) == len(rows)
+
+
 @pytest.fixture(scope="module")
 def word_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
