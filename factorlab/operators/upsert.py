@@ -42,8 +42,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                    versions: str = "versions") -> DataFrame:
     """One row per non-null key: the row greatest in `order` (NULL sorts first), with
     the number of input versions behind it.  Rows that already carry a `versions`
-    count (a stored table) add theirs.  max_by combines partially on each task,
-    so a hot key is reduced before the shuffle.
+    count (a stored table) add theirs.  The maximum combines partially on each task,
+    so a hot key is reduced before the shuffle, and each value is shuffled once.
     """
     value_cols = [c for c in rows.columns if c not in keys and c != versions]
     weight: Column = F.col(versions) if versions in rows.columns else F.lit(1)
@@ -51,7 +51,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     rank = F.struct(*[F.col(c) for c in (*order, *tiebreak)])
     kept = rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     agg = kept.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), rank).alias("_row"),
+        F.max(rank).alias("_row"),
         F.sum(weight).cast("bigint").alias(versions),
     )
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols], versions)
@@ -69,10 +69,11 @@ def merge_latest(updates: DataFrame, table: str, batch_id: str, keys: Sequence[s
     version, applied = _latest_version(spark, table)
     if applied is not None and not applied.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
         return spark.read.parquet(f"{table}/data/version={version}")
-    fresh = latest_per_key(updates, keys, order)
     if version is not None:
         old = spark.read.parquet(f"{table}/data/version={version}")
-        fresh = latest_per_key(old.unionByName(fresh), keys, order)
+        weight = F.col("versions") if "versions" in updates.columns else F.lit(1).cast("bigint")
+        updates = old.unionByName(updates.withColumn("versions", weight))
+    fresh = latest_per_key(updates, keys, order)
     nxt = 0 if version is None else version + 1
     fresh.write.mode("overwrite").parquet(f"{table}/data/version={nxt}")
     log = spark.createDataFrame([(batch_id,)], "batch_id string")

@@ -133,3 +133,15 @@ def test_active_participants_follow_the_logs(spark, scratch_dir):
         assert [tuple(r)[1:] for r in active_participants(spark, f"{scratch_dir}/days").orderBy("day").collect()] == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_merge_groups_stored_and_new_rows_at_once(spark, scratch_dir, monkeypatch):
+    from factorlab.operators import upsert
+    grouped = []
+    monkeypatch.setattr(upsert, "latest_per_key", lambda *a, **k: grouped.append(1) or latest_per_key(*a, **k))
+    schema = "k long, at long, v string"
+    merge_latest(spark.createDataFrame([(1, 1, "old"), (2, 5, "kept"), (None, 9, "x")], schema), f"{scratch_dir}/t", "a", ["k"], ["at"])
+    new = spark.createDataFrame([(1, 2, "new"), (1, 2, "newer"), (2, 4, "late"), (3, None, None)], schema)
+    rows = merge_latest(new, f"{scratch_dir}/t", "b", ["k"], ["at"]).collect()
+    assert sorted(map(tuple, rows)) == [(1, 2, "newer", 3), (2, 5, "kept", 2), (3, None, None, 1)]
+    assert len(grouped) == 2
