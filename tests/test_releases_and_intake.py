@@ -59,3 +59,17 @@ def test_signups_are_numbered_once_and_balanced(spark, scratch_dir):
         assert r.cell == DEFAULT_DESIGN.cells[r.number % 8] and r.problem_id == f"{topic}{r.variant}"
         blocks[topic, r.number // (4 if topic == "a" else 3)].append(r.variant)
     assert all(len(set(v)) == len(v) for v in blocks.values())
+
+
+def test_each_batch_looks_up_once_who_is_new(spark, scratch_dir, monkeypatch):
+    from factorlab.streaming import intake
+    kept, number = [], intake.arrival_index
+    monkeypatch.setattr(intake, "arrival_index", lambda batch, order: kept.append(batch.storageLevel.useDisk) or number(batch, order))
+    people = spark.createDataFrame([(7,), (8,), (7,)], "participant_id long").selectExpr("*", "timestamp'2026-03-01' AS arrival_at")
+    people.write.parquet(f"{scratch_dir}/in")
+    variants = spark.createDataFrame([("t", 1, "a"), ("t", 2, "b")], "topic string, variant int, problem_id string")
+    intake.assign_signups(spark, f"{scratch_dir}/in", people.schema, variants, f"{scratch_dir}/store", f"{scratch_dir}/checkpoint",
+                          files_per_trigger=9).awaitTermination()
+    rows = intake.assigned_signups(spark, f"{scratch_dir}/store").collect()
+    assert sorted((r.participant_id, r.number) for r in rows) == [(7, 0), (8, 1)] and {r.variant for r in rows} == {1, 2}
+    assert kept == [True]
