@@ -36,19 +36,22 @@ def parse_flag(c: Column | str) -> Column:
 
     A plain cast is not used: Spark reads "y" as true, which is not a true text here.
     """
-    folded = F.lower(F.translate(_col(c).cast("string"), WHITE_SPACE, ""))
-    return F.coalesce(folded.isin(*TRUE_TEXTS), F.lit(False))
+    text = _col(c).cast("string")
+    folded = F.lower(F.translate(text, WHITE_SPACE, ""))
+    # Most exports spell nearly all flags in these two ways, which need no folding.
+    return F.when(text == "true", True).when(text == "false", False).otherwise(F.coalesce(folded.isin(*TRUE_TEXTS), F.lit(False)))
 
 
 def _decimal_double(c: Column | str) -> Column:
     text = strip_text(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
 
 
 def parse_decimal(c: Column | str) -> Column:
     """The stripped text as a double if it is a finite decimal literal, else NULL."""
-    value = _decimal_double(c)
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    # The remainder by infinity is the number itself, and NaN for an infinite one.  Unlike a comparison
+    # it names the parsed text once, so Spark doesn't parse it twice.
+    return F.nanvl(_decimal_double(c) % F.lit(float("inf")), F.lit(None).cast("double"))
 
 
 def truncated_count(c: Column | str) -> Column:

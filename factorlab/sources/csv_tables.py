@@ -29,15 +29,18 @@ def _file_needs(spark: SparkSession, path: str) -> DataFrame:
     A file is UTF-8 when all its lines are valid UTF-8 (no character of it contains the byte
     of a line break), else Latin-1.  An odd number of quotes in a line tells that a quoted
     field may go on in the next.  Quotes are paired when their number is even in the file and
-    none stands between two ordinary characters."""
+    none stands between two ordinary characters.
+
+    The encoding comes from a set, not from bool_and: with a set among them, Spark keeps the
+    aggregates of each file in a hash table, where the header's text would make it sort all lines."""
     lines = spark.read.text(path).select(
         "value", F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"))
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     stray = F.col("value").contains('"') & F.col("value").rlike(r'[^",\r]"[^",\r]')
     files = lines.groupBy("file").agg(
         F.min_by("value", "place").alias("header"),
-        F.when(F.bool_and(F.is_valid_utf8("value")), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
+        F.when(F.size(F.collect_set(F.when(~F.is_valid_utf8("value"), True))) == 0, "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
         F.bool_or(quotes % 2 == 1).alias("multi_line"),
         ((F.sum(quotes) % 2 == 0) & ~F.bool_or(stray)).alias("paired"))
     return files.groupBy("header", "encoding", "multi_line", "paired").agg(F.sort_array(F.collect_list("file")).alias("files"))
