@@ -16,7 +16,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, nsmallest
-from itertools import count
+from itertools import count, islice
 from math import inf
 
 import numpy as np
@@ -28,8 +28,10 @@ from factorlab.llm.batches import map_batches, result_schema, worker_cache
 SPACE = "▁"
 #: Segments of a text with plain blanks, which take less memory than the model's.
 SEGMENTS = re.compile(" +[^ \n]*|[^ \n]+|\n")
-#: Segments a worker keeps, and segments of which it keeps the n best paths.
+#: Segments a worker keeps, how many of the first ones stay when these are full (frequent words come early),
+#: and segments of which it keeps the n best paths.
 MAX_SEGMENTS = 700_000
+LASTING_SEGMENTS = 450_000
 MAX_SEARCHED = 50_000
 #: How far below the worst piece a character without one scores.
 UNKNOWN_PENALTY = 10.0
@@ -37,6 +39,13 @@ UNKNOWN_PENALTY = 10.0
 NEVER = -1e8
 
 
+def split_segments(text: str) -> list[str]:
+    """SEGMENTS of a text; without runs of blanks plain splitting finds them faster, with empty ones between."""
+    if "  " in text or "\0" in text:
+        return SEGMENTS.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 class PieceLattice(dict):
     """Best path by segment: (score, loss of the runner-up, ids as 4-byte little-endian integers)."""
 
@@ -44,10 +53,11 @@ class PieceLattice(dict):
         """pieces, scores: by id.  byte_ids: the piece of each byte value.  plain: ids that match text."""
         super().__init__()
         self.byte_ids = byte_ids
-        self.text_of = [p.replace(SPACE, " ").encode("utf-8") for p in pieces]
+        text_of = [p.replace(SPACE, " ").encode("utf-8") for p in pieces]
         self.searched: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
         for value, i in byte_ids.items():
-            self.text_of[i] = bytes([value])
+            text_of[i] = bytes([value])
+        self.text_of = pa.array(text_of, pa.large_binary())
         self.unknown = min((scores[i] for i in plain if scores[i] > NEVER), default=0.0) - UNKNOWN_PENALTY
         #: Pieces as a tree of characters; the key "" holds a piece's (score, ids).
         self.tree: dict = {}
@@ -58,6 +68,8 @@ class PieceLattice(dict):
             node[""] = (scores[i], i.to_bytes(4, "little"))
         self.piece = {pieces[i]: (scores[i], i.to_bytes(4, "little")) for i in plain}
         self.longest = max(map(len, self.piece), default=1)
+        #: Neighbouring characters within pieces; between any others a segment can be cut.
+        self.joined = {piece[k:k + 2] for piece in self.piece for k in range(len(piece) - 1)}
 
     def edges(self, text: str, at: int) -> list[tuple[int, float, bytes]]:
         """(end, score, ids) of each piece starting at `at`; a character without one becomes its bytes."""
@@ -113,13 +125,21 @@ class PieceLattice(dict):
 
     def __missing__(self, segment: str) -> tuple[float, float, bytes]:
         if len(self) > MAX_SEGMENTS:
-            self.clear()
-        best, second, last = self.forward(segment.replace(" ", SPACE))
-        path, at = [], len(segment)
-        while at:
-            at, ids = last[at]
-            path.append(ids)
-        self[segment] = found = (best[-1], best[-1] - second, b"".join(reversed(path)))
+            for late in list(islice(self, LASTING_SEGMENTS, None)):
+                del self[late]
+        text = segment.replace(" ", SPACE)
+        word = self.get(segment[:-1]) if text[-2:] not in self.joined else None
+        if word:  # a known word and a mark after it
+            _, score, ids = self.edges(text, len(text) - 1)[0]
+            found = (word[0] + score, word[1], word[2] + ids)
+        else:
+            best, second, last = self.forward(text)
+            path, at = [], len(text)
+            while at:
+                at, ids = last[at]
+                path.append(ids)
+            found = (best[-1], best[-1] - second, b"".join(reversed(path)))
+        self[segment] = found
         return found
 
     def search(self, text: str, n: int) -> list[tuple[float, bytes]]:
@@ -160,9 +180,10 @@ class PieceLattice(dict):
         """The n best segmentations of a whole text as (score, ids), best first."""
         if not text:
             return [(0.0, b"")]
-        segments = SEGMENTS.findall(" " + text.replace(SPACE, " "))
-        scores, losses, best = zip(*map(self.__getitem__, segments))
-        paths, total, losses = list(best), sum(scores), list(losses)
+        segments = split_segments(" " + text.replace(SPACE, " "))
+        found = list(map(self.__getitem__, segments))
+        total, losses, best = sum([f[0] for f in found]), [f[1] for f in found], [f[2] for f in found]
+        paths = best.copy()
         combined: list[tuple[float, dict]] = [(0.0, {})]
         for _ in range(min(n - 1, len(segments))):
             loss = min(losses)
@@ -183,8 +204,9 @@ class PieceLattice(dict):
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation, without the blank that encoding adds in front."""
-        raw = b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        pieces = self.text_of.take(pa.array(np.frombuffer(ids, "<u4")))
+        raw = pieces.buffers()[2]  # Arrow keeps the pieces' bytes one after the other
+        return str(raw, "utf-8", "replace").replace(SPACE, " ")[1:] if raw else ""
 
 
 @worker_cache

@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 from functools import reduce
 
@@ -66,6 +67,41 @@ def test_n_best_matches_enumeration(lattice):
             assert all(lattice.decode(ids) == text for _, ids in found)
 
 
+def test_decoding_costs_less_than_a_python_step_for_each_piece(lattice):
+    text = "ab ba " * 20_000
+    ids = lattice.n_best(text, 1)[0][1]
+    pieces = {int.from_bytes(number, "little"): piece.replace("▁", " ") for piece, (_, number) in lattice.piece.items()}
+
+    def piece_by_piece():
+        return "".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:]
+
+    def seconds(decode):
+        start = time.process_time()
+        assert decode() == text
+        return time.process_time() - start
+
+    fast, slow = (min(seconds(f) for _ in range(7)) for f in (lambda: lattice.decode(ids), piece_by_piece))
+    assert fast < 0.7 * slow
+
+
+def test_texts_split_alike_with_and_without_runs_of_blanks():
+    for letters in itertools.product("a \n\0", repeat=6):
+        text = "".join(letters)
+        assert [s for s in segmentation.split_segments(text) if s] == segmentation.SEGMENTS.findall(text)
+
+
+def test_full_worker_keeps_early_segments_and_the_same_results(lattice, monkeypatch):
+    texts = ["".join(letters) for letters in itertools.product("ab z", repeat=5)]
+    lattice.clear()
+    want = [lattice.n_best(text, 3) for text in texts]
+    early = list(lattice)[:20]
+    monkeypatch.setattr(segmentation, "MAX_SEGMENTS", 30)
+    monkeypatch.setattr(segmentation, "LASTING_SEGMENTS", 20)
+    lattice.clear()
+    assert [lattice.n_best(text, 3) for text in texts] == want
+    assert list(lattice)[:20] == early and len(lattice) <= 31
+
+
 def test_segmentations_decode_to_the_text(make_docs, piece_model, odd_rows, odd_texts):
     texts = odd_rows + odd_texts[:60]
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
