@@ -7,6 +7,9 @@ position (and the runner-up's at the end); those scores are exact heuristics for
 backward A* search, which therefore yields a segment's paths in order of score.  The
 document's n best paths differ from its best only in the n - 1 segments with the closest
 runner-up, so only those are searched.
+
+Most of the time goes into words not met before.  Those of a block of documents take the
+forward pass together, by length; rare lengths take it one by one, with the same result.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorlab.llm.batches import map_batches, result_schema, worker_cache
+from factorlab.llm.piece_columns import MAX_CHARS, MIN_SEGMENTS, PieceColumns
 
 SPACE = "▁"
 #: Segments of a text with plain blanks, which take less memory than the model's.
@@ -33,6 +37,8 @@ SEGMENTS = re.compile(" +[^ \n]*|[^ \n]+|\n")
 MAX_SEGMENTS = 700_000
 LASTING_SEGMENTS = 450_000
 MAX_SEARCHED = 50_000
+#: Characters of texts whose segments are looked up together.
+MAX_BLOCK_CHARS = 4_000_000
 #: How far below the worst piece a character without one scores.
 UNKNOWN_PENALTY = 10.0
 #: Models give pieces that encoding should avoid a score of about -1e9.
@@ -68,6 +74,7 @@ class PieceLattice(dict):
             node[""] = (scores[i], i.to_bytes(4, "little"))
         self.piece = {pieces[i]: (scores[i], i.to_bytes(4, "little")) for i in plain}
         self.longest = max(map(len, self.piece), default=1)
+        self.columns = PieceColumns({pieces[i]: (scores[i], i) for i in plain})
         #: Neighbouring characters within pieces; between any others a segment can be cut.
         self.joined = {piece[k:k + 2] for piece in self.piece for k in range(len(piece) - 1)}
 
@@ -123,10 +130,31 @@ class PieceLattice(dict):
                     best[end], last[end] = first + score, (at, ids)
         return best, second[-1], last
 
-    def __missing__(self, segment: str) -> tuple[float, float, bytes]:
+    def make_room(self) -> None:
         if len(self) > MAX_SEGMENTS:
             for late in list(islice(self, LASTING_SEGMENTS, None)):
                 del self[late]
+
+    def best_of_each(self, segments: list[str]) -> list[tuple[float, float, bytes]]:
+        """The best path of each of distinct segments; new ones are searched many of one length at a time."""
+        self.make_room()
+        found = list(map(self.get, segments))
+        by_length: dict[int, list[int]] = {}
+        for i, known in enumerate(found):
+            if known is None:
+                by_length.setdefault(len(segments[i]), []).append(i)
+        for size, new in by_length.items():
+            step = MAX_CHARS // max(size, 1)
+            if size and min(step, len(new)) >= MIN_SEGMENTS:
+                for k in range(0, len(new), step):
+                    some = new[k:k + step]
+                    columns, *paths = self.columns.best_paths([segments[i].replace(" ", SPACE) for i in some])
+                    for column, path in zip(columns, zip(*paths)):
+                        found[some[column]] = self[segments[some[column]]] = path
+        return [known or self[segment] for known, segment in zip(found, segments)]
+
+    def __missing__(self, segment: str) -> tuple[float, float, bytes]:
+        self.make_room()
         text = segment.replace(" ", SPACE)
         word = self.get(segment[:-1]) if text[-2:] not in self.joined else None
         if word:  # a known word and a mark after it
@@ -178,29 +206,47 @@ class PieceLattice(dict):
 
     def n_best(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The n best segmentations of a whole text as (score, ids), best first."""
-        if not text:
-            return [(0.0, b"")]
-        segments = split_segments(" " + text.replace(SPACE, " "))
-        found = list(map(self.__getitem__, segments))
-        total, losses, best = sum([f[0] for f in found]), [f[1] for f in found], [f[2] for f in found]
-        paths = best.copy()
-        combined: list[tuple[float, dict]] = [(0.0, {})]
-        for _ in range(min(n - 1, len(segments))):
-            loss = min(losses)
-            if loss < inf:
-                at = losses.index(loss)
-                losses[at] = inf
-                options = self.options(segments[at], n)
-                combined = nsmallest(n, ((a + b, chosen | {at: ids}) for a, chosen in combined for b, ids in options),
-                                     key=lambda x: x[0])
-        out = []
-        for loss, chosen in combined:
-            for at, ids in chosen.items():
-                paths[at] = ids
-            out.append((total - loss, b"".join(paths)))
-            for at in chosen:
-                paths[at] = best[at]
-        return out
+        return next(self.n_best_of_each([text], n))
+
+    def n_best_of_each(self, texts: list[str], n: int) -> Iterator[list[tuple[float, bytes]]]:
+        """`n_best` of each text; a segment that occurs in many places is looked up once."""
+        if len(texts) > 1 and sum(map(len, texts)) > MAX_BLOCK_CHARS:
+            half = len(texts) // 2
+            yield from self.n_best_of_each(texts[:half], n)
+            yield from self.n_best_of_each(texts[half:], n)
+            return
+        parts = [pa.array(split_segments(" " + text.replace(SPACE, " ")) if text else [], pa.large_string()) for text in texts]
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        segments = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes ten times as long
+        codes = coded.indices.to_numpy()
+        best_scores, runner_up_losses, best_paths = zip(*self.best_of_each(segments)) if segments else ((), (), ())
+        scores, losses, paths = np.array(best_scores), np.array(runner_up_losses), pa.array(best_paths, pa.large_binary())
+        stop = 0
+        for part in parts:
+            start, stop = stop, stop + len(part)
+            if start == stop:
+                yield [(0.0, b"")]
+                continue
+            here = codes[start:stop]
+            best = paths.take(pa.array(here))
+            ends, ids = np.frombuffer(best.buffers()[1], "<i8"), best.buffers()[2].to_pybytes()
+            total, left = float(scores[here].sum()), losses[here]
+            combined: list[tuple[float, dict]] = [(0.0, {})]
+            for _ in range(min(n - 1, len(here))):
+                at = int(left.argmin())
+                if left[at] < inf:
+                    left[at] = inf
+                    options = self.options(segments[here[at]], n)
+                    combined = nsmallest(n, ((a + b, chosen | {at: path}) for a, chosen in combined for b, path in options),
+                                         key=lambda x: x[0])
+            out = []
+            for loss, chosen in combined:
+                joined, done = [], 0
+                for at in sorted(chosen):
+                    joined += ids[done:ends[at]], chosen[at]
+                    done = ends[at + 1]
+                out.append((total - loss, b"".join([*joined, ids[done:ends[len(here)]]])))
+            yield out
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation, without the blank that encoding adds in front."""
@@ -237,9 +283,10 @@ def segment_documents(docs: DataFrame, model: bytes, n: int = 3,
         lattice = piece_lattice(model)
         for all_ids, all_texts in batches:
             for k in range(0, len(all_ids), 500):
-                rows = [(doc, rank, score, len(ids) // 4, zlib.crc32(ids), lattice.decode(ids) == (text or ""), ids)
-                        for doc, text in zip(all_ids[k:k + 500], all_texts[k:k + 500])
-                        for rank, (score, ids) in enumerate(lattice.n_best(text or "", n), 1)]
+                texts = [text or "" for text in all_texts[k:k + 500]]
+                rows = [(doc, rank, score, len(ids) // 4, zlib.crc32(ids), lattice.decode(ids) == text, ids)
+                        for doc, text, found in zip(all_ids[k:k + 500], texts, lattice.n_best_of_each(texts, n))
+                        for rank, (score, ids) in enumerate(found, 1)]
                 *columns, paths = map(list, zip(*rows))
                 table = dict(zip((id_col, "rank", "score", "n_pieces", "ids_crc32", "round_trip"), columns))
                 ends = np.cumsum([0, *table["n_pieces"]], dtype="int32")

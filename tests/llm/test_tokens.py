@@ -102,6 +102,26 @@ def test_full_worker_keeps_early_segments_and_the_same_results(lattice, monkeypa
     assert list(lattice)[:20] == early and len(lattice) <= 31
 
 
+def test_new_words_are_searched_together_with_the_same_paths(lattice, monkeypatch):
+    words = ["".join(letters) for size in (3, 6) for letters in itertools.product("ab" if size == 6 else "abz", repeat=size)]
+    lattice.clear()
+    want = {" " + word: lattice[" " + word] for word in words}
+    lattice.clear()
+    alone, forward = [], lattice.forward
+    monkeypatch.setattr(lattice, "forward", lambda text: alone.append(text) or forward(text))
+    lattice.n_best(" ".join(words), 1)
+    assert all("z" in text for text in alone if text)  # no piece has this letter
+    assert {segment: lattice[segment] for segment in want} == want
+
+
+def test_texts_of_any_total_length_are_segmented_alike(lattice, monkeypatch):
+    texts = ["", "ab ba", "", "a  b\nz", "ab " * 50, "ba"]
+    want = [lattice.n_best(text, 3) for text in texts]
+    assert list(lattice.n_best_of_each(texts, 3)) == want
+    monkeypatch.setattr(segmentation, "MAX_BLOCK_CHARS", 8)
+    assert list(lattice.n_best_of_each(texts, 3)) == want
+
+
 def test_segmentations_decode_to_the_text(make_docs, piece_model, odd_rows, odd_texts):
     texts = odd_rows + odd_texts[:60]
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
